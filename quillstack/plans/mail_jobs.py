@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillstack.functions import mail as M
 from quillstack.functions.time import utc_instant
 from quillstack.operators import mail as ML
 from quillstack.plans.inputs import mail_messages, read_table, store_root
@@ -31,12 +32,44 @@ def email_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ML.email_upsert(ML.normalized(parsed(spark, tables_dir)))
 
 
+def read_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched messages with their arrival rank and the service's receive time."""
+    raw = mail_messages(spark, tables_dir)
+    return ML.with_arrival_seq(raw).select(
+        "fetch_seq", "seq", "fetched_at", F.col("id").alias("message_id"), "threadId", "labelIds",
+        M.epoch_millis_text_to_instant(F.col("internalDate")).alias("internal_ts"), "payload")
+
+
+# The header picks in DuckDB SQL over ``mail_messages``.
+EMAIL_HEADERS_SQL = """
+SELECT fetch_seq, id AS message_id,
+       coalesce(list_filter(payload.headers, lambda h: h.name = 'Subject')[1].value, 'No Subject') AS subject,
+       coalesce(list_filter(payload.headers, lambda h: h.name = 'From')[1].value, 'Unknown Sender') AS sender,
+       list_filter(payload.headers, lambda h: h.name = 'To')[1].value AS to_header,
+       list_filter(payload.headers, lambda h: h.name = 'Date')[1].value AS date_text
+FROM mail_messages
+"""
+
+
 def email_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subject, sender, To and Date header of every fetch, with defaults."""
     return ML.headers(mail_messages(spark, tables_dir)).select(
         "fetch_seq", F.col("id").alias("message_id"), "subject", "sender", "to_header", "date_text")
 
 
+# The recipient split in DuckDB SQL over ``mail_messages``.
+EMAIL_RECIPIENTS_SQL = """
+WITH h AS (
+    SELECT fetch_seq, id AS message_id, list_filter(payload.headers, lambda x: x.name = 'To')[1].value AS to_header
+    FROM mail_messages
+)
+SELECT fetch_seq, message_id,
+       CASE WHEN to_header IS NULL OR to_header = '' THEN []::VARCHAR[]
+            ELSE string_split(to_header, ', ') END AS recipient
+FROM h
+"""
+
+
 def email_recipients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The To header of every fetch split into a recipient list."""
     return parsed(spark, tables_dir).select("fetch_seq", "message_id", "recipient")

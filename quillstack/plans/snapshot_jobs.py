@@ -30,6 +30,19 @@ def store(spark: SparkSession, tables_dir: str) -> TabStore:
 
 # --- scans and shapes -------------------------------------------------------
 
+# Eligible files and their arrival rank in DuckDB SQL over ``tab_snapshots``.
+SCAN_SNAPSHOT_FILES_SQL = r"""
+WITH f AS (
+    SELECT DISTINCT file_id, path, modified_at, content
+    FROM tab_snapshots
+    WHERE regexp_matches(path, '^/landing/tabs/tabs[^/]*\.json$')
+)
+SELECT file_id, path, regexp_extract(path, '[^/]*$') AS file_name, modified_at, content,
+       row_number() OVER (ORDER BY modified_at, path, file_id) AS seq
+FROM f
+"""
+
+
 def scan_snapshot_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eligible landed snapshot files, once each, with their arrival rank."""
     return scan_snapshot_files(snapshot_records(spark, tables_dir))
@@ -70,6 +83,24 @@ def snapshot_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SH.rejected(store(spark, tables_dir).parsed).select("file_id", "path", "reason")
 
 
+# Envelope URLs in file order in DuckDB SQL over ``tab_snapshots``.
+SNAPSHOT_URLS_SQL = r"""
+WITH f AS (
+    SELECT DISTINCT file_id, content
+    FROM tab_snapshots
+    WHERE regexp_matches(path, '^/landing/tabs/tabs[^/]*\.json$')
+),
+e AS (
+    SELECT file_id, CAST(content AS JSON) AS j
+    FROM f
+    WHERE json_valid(content) AND json_type(content) = 'OBJECT' AND json_type(content, '$.tabs') = 'ARRAY'
+)
+SELECT file_id, CAST(i AS INTEGER) AS position,
+       json_extract_string(j, '$.tabs[' || i || '].url') AS url
+FROM e, range(CAST(json_array_length(j, '$.tabs') AS BIGINT)) AS r(i)
+"""
+
+
 def snapshot_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every envelope's URLs in file order, repeats included, nothing stored."""
     parsed = store(spark, tables_dir).parsed

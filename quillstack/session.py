@@ -39,17 +39,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs cut lineage with ``DataFrame.checkpoint()``, which writes there. The
-    folder is taken from ``spark.checkpoint.dir``; it must be set by whoever
-    runs the job (a shared, fault-tolerant path on a cluster).
+    folder is taken from ``spark.checkpoint.dir``; when that is unset, a
+    folder under the session's warehouse (itself shared storage on a cluster)
+    is used.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "before running jobs that checkpoint")
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "quillstack-checkpoints")
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 

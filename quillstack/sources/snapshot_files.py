@@ -57,21 +57,40 @@ def read_landing_folder(spark: SparkSession, folder: str,
                         name_glob: str = DEFAULT_NAME_GLOB) -> DataFrame:
     """Landed file records from a real folder, without recursion.
 
-    ``path`` is the file's full path, ``modified_at`` its modification time,
-    and ``file_id`` a 64-bit hash of (path, modification time), so a file
-    re-landed under a used name gets a new id.
+    Read with the ``binaryFile`` source, which keeps empty files (a whole-text
+    read drops them). ``path`` is the file's full path, ``modified_at`` its
+    modification time, and ``file_id`` a 64-bit hash of (path, modification
+    time), so a file re-landed under a used name gets a new id.
     """
-    df = spark.read.text(folder, wholetext=True, pathGlobFilter=name_glob,
-                         recursiveFileLookup=False)
-    return landing_records(df)
+    df = (spark.read.format("binaryFile").option("pathGlobFilter", name_glob)
+          .option("recursiveFileLookup", "false").load(folder))
+    return landing_records(df).unionByName(_empty_files(spark, folder, name_glob))
 
 
-def landing_records(text_df: DataFrame) -> DataFrame:
-    """Turn a whole-text file read (batch or stream) into landed file records."""
-    path = F.regexp_replace(F.try_url_decode(F.col("_metadata.file_path")), "^file:(//)?", "")
-    modified = F.col("_metadata.file_modification_time")
-    return text_df.select(
+def _empty_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
+    """Zero-length files of the folder, which Spark's file scans skip.
+
+    Found from the folder's listing (file-system metadata read on the driver,
+    as Spark lists folders), so an empty landed file is still ingested.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + name_glob)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    rows = [(st.getPath().toUri().getPath(), st.getModificationTime())
+            for st in statuses if st.isFile() and st.getLen() == 0]
+    listed = spark.createDataFrame(rows, "path string, millis long")
+    modified = F.timestamp_millis(F.col("millis"))
+    return listed.select(F.xxhash64(F.col("path"), modified).alias("file_id"), "path",
+                         modified.alias("modified_at"), F.lit("").alias("content"))
+
+
+def landing_records(binary_df: DataFrame) -> DataFrame:
+    """Turn a ``binaryFile`` read (batch or stream) into landed file records."""
+    path = F.regexp_replace(F.try_url_decode(F.col("path")), "^file:(//)?", "")
+    modified = F.col("modificationTime")
+    return binary_df.select(
         F.xxhash64(path, modified).alias("file_id"),
         path.alias("path"),
         modified.alias("modified_at"),
-        F.col("value").alias("content"))
+        F.col("content").cast("string").alias("content"))

@@ -28,8 +28,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder holds a committed write."""
-    return exists(spark, os.path.join(path, "_SUCCESS"))
+    """Whether a Parquet folder holds a committed batch write or a streaming file sink."""
+    return (exists(spark, os.path.join(path, "_SUCCESS"))
+            or exists(spark, os.path.join(path, "_spark_metadata")))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
