@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions import mail as M
+from quillstack.functions.columns import computed_once
 from quillstack.functions.fingerprint import content_id
-from quillstack.functions.time import utc_instant
 from quillstack.operators.ranking import arrival_rank
 
 EMAIL_FIELDS = ["sender", "recipient", "subject", "body", "date", "labels"]
@@ -28,32 +28,40 @@ MESSAGE_ARRIVAL = ("fetched_at", "fetch_seq")
 MAX_BROADCAST_PARAMS = 10_000
 
 
+def _header_columns() -> dict[str, Column]:
+    h = F.col("payload.headers")
+    return {
+        "subject": F.coalesce(M.header(h, "Subject"), F.lit(M.NO_SUBJECT)),
+        "sender": F.coalesce(M.header(h, "From"), F.lit(M.UNKNOWN_SENDER)),
+        "to_header": M.header(h, "To"),
+        "date_text": M.header(h, "Date"),
+    }
+
+
 def headers(raw: DataFrame) -> DataFrame:
     """The archive's header picks, with defaults for missing headers."""
-    h = F.col("payload.headers")
-    return raw.select(
-        "*",
-        F.coalesce(M.header(h, "Subject"), F.lit(M.NO_SUBJECT)).alias("subject"),
-        F.coalesce(M.header(h, "From"), F.lit(M.UNKNOWN_SENDER)).alias("sender"),
-        M.header(h, "To").alias("to_header"),
-        M.header(h, "Date").alias("date_text"),
-    )
+    return raw.select("*", *[c.alias(n) for n, c in _header_columns().items()])
 
 
 def parsed_messages(raw: DataFrame) -> DataFrame:
-    """Every fetch with all normalised fields and the two readability flags."""
-    with_headers = headers(raw)
-    date, date_ok = M.parse_rfc2822(F.col("date_text"))
+    """Every fetch with all normalised fields and the two readability flags.
+
+    All derived fields come out of one generator over the raw columns, so each
+    is computed once per fetch however its consumers filter (see
+    ``computed_once``).
+    """
+    hdr = _header_columns()
+    date, date_ok = M.parse_rfc2822(hdr["date_text"])
     body, body_ok = M.body_of(F.col("payload"))
-    return with_headers.select(
-        "*",
+    return computed_once(raw, list(raw.columns), [
+        *[c.alias(n) for n, c in hdr.items()],
         F.col("id").alias("message_id"),
-        M.recipients(F.col("to_header")).alias("recipient"),
+        M.recipients(hdr["to_header"]).alias("recipient"),
         date.alias("date"), date_ok.alias("date_ok"),
         body.alias("body"), body_ok.alias("body_ok"),
         F.coalesce(F.col("labelIds"), F.array().cast("array<string>")).alias("labels"),
         M.epoch_millis_text_to_instant(F.col("internalDate")).alias("internal_ts"),
-    )
+    ])
 
 
 def normalized(parsed: DataFrame) -> DataFrame:

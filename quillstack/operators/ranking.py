@@ -5,14 +5,17 @@ holding a third of the rows) puts all of those rows in one task. These
 operators rank by range-partitioning on the ordering keys instead, so a hot
 key is spread over many tasks:
 
-1. ``repartitionByRange`` on (partition keys, order keys) and sort within each
-   range partition;
+1. project the ranking keys only, ``repartitionByRange`` on them and sort
+   within each range partition;
 2. ``monotonically_increasing_id`` then encodes (partition index, index within
    the partition);
-3. a small per-(partition, key) count table gives each key's offset in the
-   earlier range partitions; it has at most one row per (range partition,
-   key) boundary, so its size is bounded by partitions + keys and it joins
-   back on the key only where keys are present.
+3. a small count table per range partition (or per range partition and key)
+   gives each row's offset in the earlier range partitions;
+4. the ranks join back to the full rows on the unique ranking keys.
+
+Every branch of step 1-3 reads the same keys-only projection, so Spark plans
+one range exchange and reuses it: the partition indexes of the count table
+and of the rows are the same by construction.
 """
 
 from __future__ import annotations
@@ -33,63 +36,65 @@ def _range_partitions(df: DataFrame, requested: int | None) -> int:
 
 def arrival_rank(df: DataFrame, order: Sequence[str], out: str = "seq",
                  num_partitions: int | None = None, drop_copies: bool = False) -> DataFrame:
-    """Add ``out``: the 1-based rank of each row under ``order`` (keys unique).
+    """Add ``out``: the 1-based rank of each row under ``order`` (ascending).
 
-    The ranking rows are spread over ``num_partitions`` range partitions; the
-    only single-partition step is a cumulative sum over one count per range
-    partition, broadcast back (its size is the number of partitions). With
-    ``drop_copies`` rows equal in every ``order`` column count once; the range
-    partitioning already clusters them, so this adds no shuffle.
+    ``order`` must be unique per row; with ``drop_copies`` rows equal in every
+    ``order`` column count once (the first is kept). The only single-partition
+    step is a cumulative sum over one count per range partition, which is
+    broadcast back (its size is the number of partitions).
     """
-    order_cols = [F.col(c) for c in order]
-    n = _range_partitions(df, num_partitions)
-    clustered = df.repartitionByRange(n, *order_cols)
+    cols = list(order)
+    base = df.dropDuplicates(cols) if drop_copies else df
+    keys = base.select(*cols)
     if drop_copies:
-        clustered = clustered.dropDuplicates(list(order))
-    ranged = (clustered.sortWithinPartitions(*order_cols)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-                .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        keys = keys.distinct()
+    n = _range_partitions(df, num_partitions)
+    ranged = (keys.repartitionByRange(n, *[F.col(c) for c in cols])
+                  .sortWithinPartitions(*cols)
+                  .withColumn("_mid", F.monotonically_increasing_id()))
+    counts = ranged.groupBy(F.shiftright("_mid", 33).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
-        F.coalesce(F.sum("_n").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-                  .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
-                  .drop("_mid", "_part", "_local", "_offset"))
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    ranks = (ranged.withColumn("_part", F.shiftright("_mid", 33))
+                   .join(F.broadcast(offsets), "_part")
+                   .select(*cols, (F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)) + 1)
+                           .cast("bigint").alias(out)))
+    return base.join(ranks, cols)
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                out: str = "rank", count_out: str | None = None,
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], order_columns: Sequence[str],
+                row_id: str, out: str = "rank", count_out: str | None = None,
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based rank of each row among rows with equal ``keys``.
 
-    ``order`` must make rows within a key unique. A key holding a large share
-    of the rows is split over several range partitions rather than ranked by
-    one task. With ``count_out`` the number of rows of each key is added too.
+    ``order`` must make rows within a key unique and ``row_id`` must be unique
+    per row; ``order_columns`` names the columns ``order`` reads. A key holding
+    a large share of the rows is split over several range partitions rather
+    than ranked by one task. With ``count_out`` the number of rows of each key
+    is added too.
     """
-    key_cols = [F.col(k) for k in keys]
+    extra = [c for c in dict.fromkeys(order_columns) if c not in keys and c != row_id]
+    slim = df.select(row_id, *keys, *extra)
     n = _range_partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *key_cols, *order)
-                .sortWithinPartitions(*key_cols, *order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
+    ranged = (slim.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+                  .sortWithinPartitions(*[F.col(k) for k in keys], *order)
+                  .withColumn("_mid", F.monotonically_increasing_id())
+                  .withColumn("_part", F.shiftright("_mid", 33)))
     # Rows of one key inside one range partition are contiguous, so their
-    # local rank is the distance from the first such row.
-    firsts = ranged.groupBy("_part", *keys).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # rank there is the distance from the first such row.
+    firsts = ranged.groupBy("_part", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy("_part")
+    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
     offsets = firsts.select(
-        "_part", *keys, "_first",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding,
-                                       Window.unboundedFollowing)).alias("_total"))
-    joined = ranged.join(offsets, ["_part", *keys])
-    result = joined.withColumn(
-        out, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int"))
-    if count_out:
-        result = result.withColumn(count_out, F.col("_total").cast("bigint"))
-    return result.drop("_mid", "_part", "_first", "_offset", "_total")
+        F.col("_part").alias("_opart"), *[F.col(k).alias(v) for k, v in renamed.items()], "_first",
+        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
+    cond = [F.col("_part") == F.col("_opart")] + [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
+    ranks = ranged.join(offsets, cond).select(
+        row_id,
+        (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(out),
+        *([F.col("_total").cast("bigint").alias(count_out)] if count_out else []))
+    return df.join(ranks, row_id)
+

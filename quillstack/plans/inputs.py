@@ -12,14 +12,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table read as fewer splits than the cluster has cores.
+
+    Parsing snapshot files and messages is CPU-bound per row. A large table
+    arrives in many splits and is left alone; a small one stored as one or two
+    splits is spread round-robin so every core parses.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def snapshot_records(spark: SparkSession, folder: str) -> DataFrame:
     """Landed snapshot file records (``tab_snapshots``)."""
-    return read_table(spark, folder, "tab_snapshots").select("file_id", "path", "modified_at", "content")
+    return spread(read_table(spark, folder, "tab_snapshots").select("file_id", "path", "modified_at", "content"))
 
 
 def mail_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Fetched mail messages (``mail_messages``)."""
-    return read_table(spark, folder, "mail_messages")
+    return spread(read_table(spark, folder, "mail_messages"))
 
 
 def store_root(spark: SparkSession, tables_dir: str, job: str) -> str:

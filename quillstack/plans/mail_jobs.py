@@ -86,10 +86,9 @@ def email_body_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def email_normalize_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One flat archive row per readable fetch, with its arrival rank."""
-    readable = ML.normalized(parsed(spark, tables_dir))
-    return ML.with_arrival_seq(readable.select("fetch_seq", "fetched_at", "message_id", *ML.EMAIL_FIELDS)) \
-             .select("fetch_seq", "seq", "message_id", *ML.EMAIL_FIELDS)
+    """One flat archive row per readable fetch, with its arrival rank among all fetches."""
+    ranked = ML.with_arrival_seq(mail_messages(spark, tables_dir))
+    return ML.normalized(ML.parsed_messages(ranked)).select("fetch_seq", "seq", "message_id", *ML.EMAIL_FIELDS)
 
 
 def email_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

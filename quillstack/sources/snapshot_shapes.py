@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillstack.functions.columns import computed_once
 from quillstack.functions.time import iso_to_utc_wall_clock, utc_wall_clock
 
 ENVELOPE = "envelope"
@@ -79,23 +80,30 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     first = F.substring(F.regexp_replace(content, _LEADING_SPACE, ""), 1, 1)
-    json_like = first.isin("{", "[")
-    v = F.when(json_like, F.try_parse_json(content))
-    is_object = json_like & (first == "{") & v.isNotNull()
-    is_array = json_like & (first == "[") & v.isNotNull()
-
-    raw_tabs = F.try_variant_get(v, "$.tabs", "array<variant>")
-    raw_groups = F.try_variant_get(v, "$.groups", "array<variant>")
-    elements = F.try_variant_get(v, "$", "array<variant>")
+    # Staged projections: each expensive value (the parsed JSON, the variant
+    # arrays, the shape) is computed once per row and then referenced.
+    stage1 = files.select("*", first.alias("_first"))
+    stage1 = stage1.select("*", F.when(F.col("_first").isin("{", "["), F.try_parse_json(content)).alias("_v"))
+    v = F.col("_v")
+    json_like = F.col("_first").isin("{", "[")
+    stage2 = stage1.select(
+        "*",
+        F.try_variant_get(v, "$.tabs", "array<variant>").alias("_raw_tabs"),
+        F.try_variant_get(v, "$.groups", "array<variant>").alias("_raw_groups"),
+        F.when(F.col("_first") == "[", F.try_variant_get(v, "$", "array<variant>")).alias("_elements"))
+    raw_tabs, raw_groups, elements = F.col("_raw_tabs"), F.col("_raw_groups"), F.col("_elements")
+    is_object = json_like & (F.col("_first") == "{") & v.isNotNull()
+    is_array = json_like & (F.col("_first") == "[") & v.isNotNull()
     kinds = F.transform(elements, _kind)
     all_strings = F.forall(kinds, lambda k: F.coalesce(k == "STRING", F.lit(False)))
     all_objects = (F.size(elements) > 0) & F.forall(
         kinds, lambda k: F.coalesce(k.startswith("OBJECT"), F.lit(False)))
-
     shape = (F.when(~json_like, F.lit(URL_LINES))
               .when(is_object & raw_tabs.isNotNull(), F.lit(ENVELOPE))
               .when(is_array & all_strings, F.lit(URL_ARRAY))
               .when(is_array & all_objects, F.lit(TAB_ARRAY)))
+    stage3 = stage2.select("*", shape.alias("shape"))
+    shape = F.col("shape")
 
     reason = (F.when(json_like & v.isNull(), F.lit("invalid_json"))
                .when(is_object & raw_tabs.isNull(), F.lit("no_tabs"))
@@ -104,12 +112,18 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
                .when(shape == TAB_ARRAY, F.when(~_tabs_complete(elements), F.lit("missing_field")))
                .when(is_array & shape.isNull(), F.lit("missing_field")))
 
-    env_tabs = F.try_variant_get(v, "$.tabs", _TAB_TYPE)
+    env_tabs = F.when(shape == ENVELOPE, F.try_variant_get(v, "$.tabs", _TAB_TYPE))
     groups = F.transform(
         F.coalesce(F.try_variant_get(v, "$.groups", _GROUP_TYPE), F.array().cast(_GROUP_TYPE)),
         lambda g: F.struct(g["name"].alias("name"),
                            F.coalesce(g["tags"], F.array().cast("array<string>")).alias("tags")))
     saved_at = iso_to_utc_wall_clock(F.try_variant_get(v, "$.timestamp", "string"))
+    stage4 = stage3.select(
+        "*",
+        reason.alias("reason"),
+        F.when(shape == ENVELOPE, saved_at).alias("saved_at"),
+        F.when(shape == ENVELOPE, groups).alias("groups"),
+        env_tabs.alias("env_tabs"))
 
     def from_tab_objects(tabs: Column) -> Column:
         return F.transform(tabs, lambda t: F.struct(
@@ -124,21 +138,15 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
 
     lines = F.filter(F.split(F.regexp_replace(content, _OUTER_SPACE, ""), _LINE_BREAK, -1),
                      lambda line: line.rlike(r"\S"))
-    tabs = (F.when(shape == ENVELOPE, from_tab_objects(env_tabs))
+    tabs = (F.when(shape == ENVELOPE, from_tab_objects(F.col("env_tabs")))
              .when(shape == TAB_ARRAY, from_tab_objects(F.try_variant_get(v, "$", _TAB_TYPE)))
              .when(shape == URL_ARRAY, from_urls(F.try_variant_get(v, "$", "array<string>")))
              .when(shape == URL_LINES, from_urls(lines)))
 
-    return files.select(
-        "*",
-        utc_wall_clock(F.col("modified_at")).alias("ingest_ts"),
-        shape.alias("shape"),
-        reason.alias("reason"),
-        F.when(shape == ENVELOPE, saved_at).alias("saved_at"),
-        F.when(shape == ENVELOPE, groups).alias("groups"),
-        F.when(shape == ENVELOPE, env_tabs).alias("env_tabs"),
-        tabs.alias("tabs"),
-    )
+    keep = list(files.columns)
+    return computed_once(stage4, keep, [
+        utc_wall_clock(F.col("modified_at")).alias("ingest_ts"), shape.alias("shape"), F.col("reason"),
+        F.col("saved_at"), F.col("groups"), F.col("env_tabs"), tabs.alias("tabs")])
 
 
 def usable(parsed: DataFrame) -> DataFrame:

@@ -43,8 +43,10 @@ def test_normalize_rejects_upsert(spark, case):
     cols = ["fetch_seq", "message_id", "sender", "recipient", "subject", "body", "date", "labels"]
     assert_same(rows_of(J.email_normalize_job(spark, folder), cols), dicts_as_rows(readable, cols))
     seqs = J.email_normalize_job(spark, folder).select("fetch_seq", "seq").collect()
-    order = sorted(readable, key=lambda f: (f["fetched_at"], f["fetch_seq"]))
-    assert {r["fetch_seq"]: r["seq"] for r in seqs} == {f["fetch_seq"]: i + 1 for i, f in enumerate(order)}
+    order = [f for f in sorted(fetches, key=lambda f: (f["fetched_at"], f["fetch_seq"]))]
+    readable_ids = {f["fetch_seq"] for f in readable}
+    assert {r["fetch_seq"]: r["seq"] for r in seqs} == {
+        f["fetch_seq"]: i + 1 for i, f in enumerate(order) if f["fetch_seq"] in readable_ids}
     rejected = [dict(fetch_seq=f["fetch_seq"], message_id=f["message_id"],
                      reason="bad_date" if not f["date_ok"] else "bad_body")
                 for f in fetches if not (f["date_ok"] and f["body_ok"])]
