@@ -23,46 +23,82 @@ def surrogate_ids(tab: DataFrame, tab_group: DataFrame, email: DataFrame) -> Dat
     ])
 
 
-def _rule(table: str, rule: str, count) -> DataFrame:
-    return count.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        F.col("violations").cast("bigint").alias("violations"))
-
-
-def _not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _rule(table, f"not_null({column})",
-                 df.agg(F.count_if(F.col(column).isNull()).alias("violations")))
-
-
-def _unique(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """Rows whose key occurs more than once (NULL keys are not compared)."""
-    keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
-    per_key = keyed.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-    return _rule(table, f"unique({','.join(columns)})",
-                 per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("violations")))
-
-
-def _foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
-    orphans = child.where(F.col(column).isNotNull()).join(
-        parent.select(F.col("id").alias(column)).distinct(), column, "left_anti")
-    return _rule(table, f"foreign_key({column})", orphans.agg(F.count(F.lit(1)).alias("violations")))
+# The store's rules: (table, rule, kind, columns). ``kind`` is not_null,
+# unique, or foreign_key (the referencing column; the parent is named apart).
+RULES = [
+    ("tab", "not_null", ["title"]), ("tab", "not_null", ["url"]),
+    ("tab", "unique", ["url"]), ("tab", "unique", ["id"]),
+    ("tab_group", "not_null", ["name"]), ("tab_group", "not_null", ["url_hash"]),
+    ("tab_group", "unique", ["url_hash"]), ("tab_group", "unique", ["id"]),
+    ("tab_group_tab", "not_null", ["tab_id"]), ("tab_group_tab", "not_null", ["group_id"]),
+    ("tab_group_tab", "unique", ["tab_id", "group_id"]), ("tab_group_tab", "unique", ["id"]),
+    ("tab_group_tab", "foreign_key", ["tab_id"]), ("tab_group_tab", "foreign_key", ["group_id"]),
+    ("email", "not_null", ["message_id"]), ("email", "unique", ["message_id"]), ("email", "unique", ["id"]),
+]
+# Parent table of each foreign key.
+PARENTS = {"tab_id": "tab", "group_id": "tab_group"}
+
+
+def _rule_name(kind: str, columns: list[str]) -> str:
+    return f"{kind}({','.join(columns)})"
+
+
+def _facts(name: str, df: DataFrame) -> DataFrame:
+    """One fact row per (row, rule) of a table, from a single pass over it.
+
+    A fact has the rule it belongs to, a key (the UNIQUE or foreign-key
+    value, NULL for NOT NULL rules), whether it is a violation by itself (a
+    NULL in a NOT NULL column), and whether the row is a referencing child or
+    a referenced parent of a foreign key.
+    """
+    facts = []
+    for table, kind, cols in RULES:
+        rule = _rule_name(kind, cols)
+        if table == name:
+            if kind == "not_null":
+                facts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                                      F.lit(None).cast("string").alias("key"),
+                                      F.col(cols[0]).isNull().alias("null_value"), F.lit("row").alias("role")))
+            else:
+                present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+                key = F.when(present, F.to_json(F.array(*[F.col(c) for c in cols])))
+                role = F.lit("child") if kind == "foreign_key" else F.lit("row")
+                facts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                                      key.alias("key"), F.lit(False).alias("null_value"), role.alias("role")))
+        if kind == "foreign_key" and PARENTS[cols[0]] == name:
+            facts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                                  F.to_json(F.array(F.col("id"))).alias("key"),
+                                  F.lit(False).alias("null_value"), F.lit("parent").alias("role")))
+    return df.select(F.explode(F.array(*facts)).alias("f")).select("f.*")
 
 
 def constraint_violations(tab: DataFrame, tab_group: DataFrame, links: DataFrame,
                           email: DataFrame) -> DataFrame:
-    """One row per NOT NULL, UNIQUE and foreign-key rule of the store, zero counts included."""
-    checks = [
-        _not_null(tab, "tab", "title"), _not_null(tab, "tab", "url"),
-        _unique(tab, "tab", ["url"]), _unique(tab, "tab", ["id"]),
-        _not_null(tab_group, "tab_group", "name"), _not_null(tab_group, "tab_group", "url_hash"),
-        _unique(tab_group, "tab_group", ["url_hash"]), _unique(tab_group, "tab_group", ["id"]),
-        _not_null(links, "tab_group_tab", "tab_id"), _not_null(links, "tab_group_tab", "group_id"),
-        _unique(links, "tab_group_tab", ["tab_id", "group_id"]), _unique(links, "tab_group_tab", ["id"]),
-        _foreign_key(links, "tab_group_tab", "tab_id", tab),
-        _foreign_key(links, "tab_group_tab", "group_id", tab_group),
-        _not_null(email, "email", "message_id"),
-        _unique(email, "email", ["message_id"]), _unique(email, "email", ["id"]),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    """One row per NOT NULL, UNIQUE and foreign-key rule of the store, zero counts included.
+
+    Every table is read once: its rows become rule facts, and one partial
+    aggregate over (rule, key) counts them. A NOT NULL rule has a single NULL
+    key (reduced map-side), a UNIQUE violation is every row of a key seen more
+    than once, and a foreign-key violation is every child row of a key with
+    no parent row.
+    """
+    facts = reduce(DataFrame.unionByName, [_facts("tab", tab), _facts("tab_group", tab_group),
+                                           _facts("tab_group_tab", links), _facts("email", email)])
+    per_key = facts.groupBy("table_name", "rule", "key").agg(
+        F.count_if(F.col("role") == "row").alias("rows"),
+        F.count_if(F.col("role") == "child").alias("children"),
+        F.count_if(F.col("role") == "parent").alias("parents"),
+        F.count_if(F.col("null_value")).alias("nulls"))
+    violations = (F.when(F.col("rule").startswith("not_null"), F.col("nulls"))
+                   .when(F.col("key").isNull(), F.lit(0))
+                   .when(F.col("rule").startswith("unique"), F.when(F.col("rows") > 1, F.col("rows")).otherwise(0))
+                   .otherwise(F.when(F.col("parents") == 0, F.col("children")).otherwise(0)))
+    counted = per_key.groupBy("table_name", "rule").agg(F.sum(violations).cast("bigint").alias("violations"))
+    spark = tab.sparkSession
+    all_rules = spark.createDataFrame([(t, _rule_name(k, c)) for t, k, c in RULES],
+                                      "table_name string, rule string")
+    return (all_rules.join(F.broadcast(counted), ["table_name", "rule"], "left")
+            .select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
 
 
 def cascade_delete(tab: DataFrame, tab_group: DataFrame, links: DataFrame,

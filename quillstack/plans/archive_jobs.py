@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import register_group_hash
+from quillstack.functions.time import utc_wall_clock
 from quillstack.operators import integrity as I
 from quillstack.operators import mail as ML
 from quillstack.operators.size import table_size
@@ -33,7 +34,8 @@ def _tab_store(spark: SparkSession, tables_dir: str) -> TabStore:
     return TabStore.from_records(snapshot_records(spark, tables_dir))
 
 
-def _all_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four stored tables derived straight from the input tables."""
     s = _tab_store(spark, tables_dir)
     tables = s.tables()
     tables["email"] = mail_jobs.email_table(spark, tables_dir)
@@ -64,10 +66,12 @@ def read_snapshot_log(spark: SparkSession, *log_dirs: str) -> DataFrame:
     """Parsed files from one or more logs, once each, ranked by arrival."""
     present = [d for d in log_dirs if store_io.committed(spark, d)]
     logs = [spark.read.parquet(d).select(*LOG_COLUMNS) for d in present]
-    union = reduce(DataFrame.unionByName, logs)
-    return arrival_rank(union, ARRIVAL_ORDER, out="seq", drop_copies=True) \
-        .withColumn("ingest_ts", F.timestamp_add("MICROSECOND", F.unix_micros("modified_at"),
-                                                  F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    return _rank_log(reduce(DataFrame.unionByName, logs))
+
+
+def _rank_log(log_rows: DataFrame) -> DataFrame:
+    ranked = arrival_rank(log_rows.select(*LOG_COLUMNS), ARRIVAL_ORDER, out="seq", drop_copies=True)
+    return ranked.withColumn("ingest_ts", utc_wall_clock(F.col("modified_at")))
 
 
 def ingest_snapshot_records(records: DataFrame, root: str) -> DataFrame:
@@ -100,7 +104,7 @@ def ingest_snapshots_job(spark: SparkSession, tables_dir: str, store_dir: str |
 def persist_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the four typed tables, read them back, and list their columns."""
     root = store_dir or store_root(spark, tables_dir, "persist_store")
-    store_io.write_store(_all_tables(spark, tables_dir), root)
+    store_io.write_store(stored_tables(spark, tables_dir), root)
     return store_io.schema_listing(spark, store_io.read_store(spark, root))
 
 
@@ -110,7 +114,7 @@ def compact_archive_job(spark: SparkSession, tables_dir: str, store_dir: str | N
     The logs are first brought up to date from the input tables. The new base
     goes to a fresh folder together with the list of sources it absorbed; a
     pointer file then names it. Readers use the base plus any log rows it has
-    not absorbed (see ``read_archive``).
+    not absorbed (``read_archive``).
     """
     root = store_dir or store_root(spark, tables_dir, "compact_archive")
     snap_log = os.path.join(root, "snapshot_log")
@@ -118,17 +122,32 @@ def compact_archive_job(spark: SparkSession, tables_dir: str, store_dir: str | N
     append_to_snapshot_log(snapshot_records(spark, tables_dir), snap_log)
     _append_messages(read_table(spark, tables_dir, "mail_messages"), mail_log)
 
+    return compact_logs(spark, root)
+
+
+def compact_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Write a new base from every logged source and point ``current`` at it."""
+    snap_log = os.path.join(root, "snapshot_log")
+    mail_log = os.path.join(root, "message_log")
     base = os.path.join(root, f"base-{uuid.uuid4().hex[:12]}")
-    parsed = read_snapshot_log(spark, snap_log)
-    store = TabStore(parsed)
-    messages = spark.read.parquet(mail_log)
-    tables = store.tables()
+    # The absorbed list is taken first: a source logged while the base is
+    # being written is then simply not absorbed yet.
+    absorbed_dir = os.path.join(base, "absorbed")
+    absorbed = (spark.read.parquet(snap_log).select(F.lit("snapshot").alias("source"),
+                                                     F.col("file_id").alias("source_id"))
+                .unionByName(spark.read.parquet(mail_log).select(F.lit("message").alias("source"),
+                                                                 F.col("fetch_seq").alias("source_id")))
+                .distinct())
+    store_io.write_table(absorbed, absorbed_dir)
+    taken = spark.read.parquet(absorbed_dir)
+    snapshots = spark.read.parquet(snap_log).join(
+        taken.where("source = 'snapshot'").select(F.col("source_id").alias("file_id")), "file_id", "left_semi")
+    parsed = _rank_log(snapshots)
+    messages = spark.read.parquet(mail_log).join(
+        taken.where("source = 'message'").select(F.col("source_id").alias("fetch_seq")), "fetch_seq", "left_semi")
+    tables = TabStore(parsed).tables()
     tables["email"] = ML.email_upsert(messages.where("date_ok AND body_ok"))
     store_io.write_store(tables, os.path.join(base, "tables"))
-    absorbed = (parsed.select(F.lit("snapshot").alias("source"), F.col("file_id").alias("source_id"))
-                .unionByName(messages.select(F.lit("message").alias("source"),
-                                             F.col("fetch_seq").alias("source_id"))))
-    store_io.write_table(absorbed, os.path.join(base, "absorbed"))
     store_io.write_table(spark.createDataFrame([(base,)], "base string"), os.path.join(root, "current"))
     written = store_io.read_store(spark, os.path.join(base, "tables"))
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
@@ -136,6 +155,39 @@ def compact_archive_job(spark: SparkSession, tables_dir: str, store_dir: str | N
     return reduce(DataFrame.unionByName, counts)
 
 
+def read_archive(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four stored tables: the newest base plus any log rows it has not absorbed.
+
+    When every logged source is in the base's absorbed list, the base tables
+    are read as they are. Otherwise the tables are derived again from the
+    logs, which hold every source once, so a late source with an old
+    modification time lands in arrival order and nothing is counted twice.
+    """
+    snap_log = os.path.join(root, "snapshot_log")
+    mail_log = os.path.join(root, "message_log")
+    pointer = os.path.join(root, "current")
+    if store_io.committed(spark, pointer):
+        base = spark.read.parquet(pointer).first()["base"]
+        absorbed = spark.read.parquet(os.path.join(base, "absorbed"))
+        pending = []
+        if store_io.committed(spark, snap_log):
+            pending.append(spark.read.parquet(snap_log).select(F.col("file_id").alias("source_id"))
+                           .join(absorbed.where("source = 'snapshot'"), "source_id", "left_anti"))
+        if store_io.committed(spark, mail_log):
+            pending.append(spark.read.parquet(mail_log).select(F.col("fetch_seq").alias("source_id"))
+                           .join(absorbed.where("source = 'message'"), "source_id", "left_anti"))
+        if all(p.isEmpty() for p in pending):
+            return store_io.read_store(spark, os.path.join(base, "tables"))
+    return _tables_from_logs(spark, snap_log, mail_log)
+
+
+def _tables_from_logs(spark: SparkSession, snap_log: str, mail_log: str) -> dict[str, DataFrame]:
+    tables = TabStore(read_snapshot_log(spark, snap_log)).tables()
+    messages = spark.read.parquet(mail_log)
+    tables["email"] = ML.email_upsert(messages.where("date_ok AND body_ok"))
+    return tables
+
+
 def _append_messages(raw: DataFrame, log_dir: str) -> None:
     """Append parsed fetches not yet logged (by fetch_seq) to the message log."""
     spark = raw.sparkSession
@@ -183,7 +235,7 @@ def group_rehash_job(spark: SparkSession, tables_dir: str, store_dir: str | None
 
 def table_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and payload size of each stored table."""
-    sizes = [table_size(name, df) for name, df in _all_tables(spark, tables_dir).items()]
+    sizes = [table_size(name, df) for name, df in stored_tables(spark, tables_dir).items()]
     return reduce(DataFrame.unionByName, sizes)
 
 
@@ -238,4 +290,4 @@ WHERE lower(g.name) = lower(:name)
 def sql_query_job(spark: SparkSession, tables_dir: str, sql: str = GROUP_URLS_BY_NAME_SQL,
                   args: dict | None = None) -> DataFrame:
     """A parameterised read over the stored tables (default: URLs of a named group)."""
-    return sql_query(spark, _all_tables(spark, tables_dir), sql, args or {"name": "reading list"})
+    return sql_query(spark, stored_tables(spark, tables_dir), sql, args or {"name": "reading list"})
