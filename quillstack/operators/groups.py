@@ -136,6 +136,41 @@ def latest_group_urls(latest: DataFrame, links: DataFrame, name: str | None = No
             .select("name_key", "group_id", "name", "position", "url"))
 
 
+def newest_version_urls(first_decls: DataFrame, name: str | None = None) -> DataFrame:
+    """``latest_group_urls`` straight from the first declarations, without a join.
+
+    A stored group's links ride in its first declaration, so the newest
+    version of each name key is one partial aggregate of an ordering struct
+    (the order of ``latest_group``) that carries them; the winner's links are
+    then exploded in place. Columns as ``latest_group_urls``.
+    """
+    groups = first_decls.select(name_key(F.col("name")).alias("name_key"), "name", "saved_at",
+                                "ingest_ts", "url_hash", "links")
+    if name is not None:
+        groups = groups.where(F.col("name_key") == name_key(F.lit(name)))
+    newest = F.max(F.struct(F.col("saved_at").isNotNull().alias("dated"), "saved_at",
+                            F.col("ingest_ts").alias("created_at"), F.col("url_hash").alias("id"),
+                            "name", "links"))
+    return (groups.groupBy("name_key").agg(newest.alias("v"))
+            .select("name_key", F.col("v.id").alias("group_id"), "v.name", F.explode("v.links").alias("l"))
+            .select("name_key", "group_id", "name", F.col("l.position").cast("int").alias("position"),
+                    F.col("l.url").alias("url")))
+
+
+def group_links(first_decls: DataFrame) -> DataFrame:
+    """Every link with its group's name and tags, exploded from the first declarations.
+
+    The same rows as ``membership_insert`` joined to ``group_insert`` on the
+    group id, without the join. Columns: tab_id, group_id, position, url,
+    name, tags.
+    """
+    return (first_decls.select(F.col("url_hash").alias("group_id"), "name", "tags",
+                               F.explode("links").alias("l"))
+            .select(content_id(F.col("l.url")).alias("tab_id"), "group_id",
+                    F.col("l.position").cast("int").alias("position"), F.col("l.url").alias("url"),
+                    "name", "tags"))
+
+
 def merged_group_urls(tab_group: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """URLs of every stored version of ``name``, one row per link."""
     matching = groups_by_name(tab_group, name).select(F.col("id").alias("group_id"))
@@ -143,17 +178,17 @@ def merged_group_urls(tab_group: DataFrame, links: DataFrame, name: str) -> Data
             .select("group_id", "position", "url"))
 
 
-def tabs_with_groups(tab: DataFrame, tab_group: DataFrame, links: DataFrame) -> DataFrame:
+def tabs_with_groups(tab: DataFrame, links_with_groups: DataFrame) -> DataFrame:
     """Every link joined to its tab and group, plus each unlinked tab once.
 
-    Written as an inner join plus an anti join on the distinct linked tab ids
-    (instead of an outer join), so a URL in very many groups can be split by
-    skew-join handling and the anti side is pre-aggregated.
+    ``links_with_groups`` carries each link's group name and tags
+    (``group_links``), so only the tab is joined. Written as an inner join
+    plus an anti join on the distinct linked tab ids (instead of an outer
+    join), so a URL in very many groups can be split by skew-join handling
+    and the anti side is pre-aggregated.
     """
-    groups = tab_group.select(F.col("id").alias("group_id"), "name", "tags")
-    linked = (links.select("tab_id", "group_id")
-              .join(tab.select(F.col("id").alias("tab_id"), "title", "url", "favicon_url"), "tab_id")
-              .join(groups, "group_id")
+    links = links_with_groups.select("tab_id", "group_id", "name", "tags")
+    linked = (links.join(tab.select(F.col("id").alias("tab_id"), "title", "url", "favicon_url"), "tab_id")
               .select(F.col("tab_id").alias("id"), "title", "url", "favicon_url",
                       "group_id", "name", "tags"))
     linked_ids = links.select(F.col("tab_id").alias("id")).distinct()

@@ -30,13 +30,16 @@ from quillstack.sources.snapshot_shapes import parse_snapshots
 from quillstack.operators.ranking import arrival_rank
 
 
-def _tab_store(spark: SparkSession, tables_dir: str) -> TabStore:
-    return TabStore.from_records(snapshot_records(spark, tables_dir))
+def _tab_store(spark: SparkSession, tables_dir: str, shared: bool = False) -> TabStore:
+    """The tab archive from ``tab_snapshots``; ``shared`` parses the files once
+    for jobs that read several of its frames (``TabStore.materialized``)."""
+    s = TabStore.from_records(snapshot_records(spark, tables_dir))
+    return s.materialized() if shared else s
 
 
 def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four stored tables derived straight from the input tables."""
-    s = _tab_store(spark, tables_dir)
+    s = _tab_store(spark, tables_dir, shared=True)
     tables = s.tables()
     tables["email"] = mail_jobs.email_table(spark, tables_dir)
     return tables
@@ -202,20 +205,20 @@ def _append_messages(raw: DataFrame, log_dir: str) -> None:
 
 def surrogate_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content ids of every stored tab, group and message."""
-    s = _tab_store(spark, tables_dir)
+    s = _tab_store(spark, tables_dir, shared=True)
     return I.surrogate_ids(s.tab, s.tab_group, mail_jobs.email_table(spark, tables_dir))
 
 
 def constraint_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations of every NOT NULL, UNIQUE and foreign-key rule."""
-    s = _tab_store(spark, tables_dir)
+    s = _tab_store(spark, tables_dir, shared=True)
     return I.constraint_violations(s.tab, s.tab_group, s.tab_group_tab, mail_jobs.email_table(spark, tables_dir))
 
 
 def cascade_delete_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the delete requests; write the tables and return the remaining links."""
     root = store_dir or store_root(spark, tables_dir, "cascade_delete")
-    s = _tab_store(spark, tables_dir)
+    s = _tab_store(spark, tables_dir, shared=True)
     edits = read_table(spark, tables_dir, "archive_edits")
     tab, group, links = I.cascade_delete(s.tab, s.tab_group, s.tab_group_tab, s.first_declarations, edits)
     store_io.write_store({"tab": tab, "tab_group": group, "tab_group_tab": links}, root)
@@ -225,7 +228,7 @@ def cascade_delete_job(spark: SparkSession, tables_dir: str, store_dir: str | No
 def group_rehash_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the URL-list replacements in order; write the changed tables; report."""
     root = store_dir or store_root(spark, tables_dir, "group_rehash")
-    s = _tab_store(spark, tables_dir)
+    s = _tab_store(spark, tables_dir, shared=True)
     edits = read_table(spark, tables_dir, "archive_edits")
     report, group, links = I.group_rehash(s.tab_group, s.tab_group_tab, s.first_declarations, edits)
     store_io.write_store({"tab_group": group, "tab_group_tab": links}, root)
@@ -249,8 +252,8 @@ def export_snapshots_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def open_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answer every row of ``open_requests``."""
-    s = _tab_store(spark, tables_dir)
-    return open_groups(read_table(spark, tables_dir, "open_requests"), s.tab_group, s.links, s.latest)
+    s = _tab_store(spark, tables_dir, shared=True)
+    return open_groups(read_table(spark, tables_dir, "open_requests"), s.first_declarations)
 
 
 # --- SQL ------------------------------------------------------------------------

@@ -7,7 +7,7 @@ Each request row picks one mode:
 * ``latest`` - otherwise: links of the newest version of the lower-cased name.
 
 All three are equi-joins of the (size-checked, broadcast) request table with
-the store, so many requests cost one pass instead of one query each.
+the stored groups, so many requests cost one pass instead of one query each.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstack.operators.groups import name_key
-from quillstack.operators.tags import url_tag_pairs
+from quillstack.operators.groups import group_links, name_key, newest_version_urls
+from quillstack.operators.tags import link_tag_pairs
 
 # Request tables up to this many rows are broadcast; larger ones are shuffled.
 MAX_BROADCAST_REQUESTS = 100_000
@@ -26,9 +26,14 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_REQUESTS else df
 
 
-def open_groups(requests: DataFrame, tab_group: DataFrame, links: DataFrame,
-                latest: DataFrame) -> DataFrame:
-    """One row per returned URL: request_id, mode, group_id, position, url."""
+def open_groups(requests: DataFrame, first_decls: DataFrame) -> DataFrame:
+    """One row per returned URL: request_id, mode, group_id, position, url.
+
+    Every mode reads the stored groups' first declarations, which carry the
+    links: tag pairs and version links are exploded in place and the newest
+    version is a partial aggregate per name key, so no mode joins groups to
+    links.
+    """
     n = requests.count()
     has_tags = F.col("tags").isNotNull() & (F.size("tags") > 0)
     merge = F.coalesce(F.col("merge"), F.lit(False))
@@ -38,7 +43,7 @@ def open_groups(requests: DataFrame, tab_group: DataFrame, links: DataFrame,
     # tags: a URL qualifies when it carries every distinct wanted tag.
     wanted = by_tags.select("request_id", F.explode(F.array_distinct("tags")).alias("tag"))
     need = by_tags.select("request_id", F.size(F.array_distinct("tags")).alias("need"))
-    carried = url_tag_pairs(tab_group, links).select("url", "tag")
+    carried = link_tag_pairs(group_links(first_decls)).select("url", "tag")
     tag_hits = (carried.join(_small(wanted, wanted.count()), "tag")
                 .groupBy("request_id", "url").agg(F.count(F.lit(1)).alias("have"))
                 .join(_small(need, n), "request_id")
@@ -48,12 +53,13 @@ def open_groups(requests: DataFrame, tab_group: DataFrame, links: DataFrame,
                         F.lit(None).cast("int").alias("position"), "url"))
 
     keyed = by_name.select("request_id", merge.alias("merge"), name_key(F.col("group_name")).alias("name_key"))
-    merged_groups = (tab_group.select(F.col("id").alias("group_id"), name_key(F.col("name")).alias("name_key"))
-                     .join(_small(keyed.where("merge"), n), "name_key"))
-    newest = (latest.select(F.col("id").alias("group_id"), "name_key")
-              .join(_small(keyed.where(~F.col("merge")), n), "name_key"))
-    by_group = (merged_groups.withColumn("mode", F.lit("merge"))
-                .unionByName(newest.withColumn("mode", F.lit("latest")))
-                .join(links.select("group_id", "position", "url"), "group_id")
+    every_version = (group_links(first_decls).select("group_id", name_key(F.col("name")).alias("name_key"),
+                                                     "position", "url")
+                     .join(_small(keyed.where("merge"), n), "name_key")
+                     .withColumn("mode", F.lit("merge")))
+    newest = (newest_version_urls(first_decls)
+              .join(_small(keyed.where(~F.col("merge")), n), "name_key")
+              .withColumn("mode", F.lit("latest")))
+    by_group = (every_version.unionByName(newest, allowMissingColumns=True)
                 .select("request_id", "mode", "group_id", "position", "url"))
     return tag_hits.unionByName(by_group).orderBy("request_id", "position", "url")

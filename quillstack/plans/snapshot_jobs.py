@@ -24,8 +24,14 @@ READING_LIST = "reading list"
 VIDEO_PATTERN = "%youtube.com/watch%"
 
 
-def store(spark: SparkSession, tables_dir: str) -> TabStore:
-    return TabStore.from_records(snapshot_records(spark, tables_dir))
+def store(spark: SparkSession, tables_dir: str, shared: bool = False) -> TabStore:
+    """The tab archive derived from ``tab_snapshots``.
+
+    ``shared`` writes the parsed files once for jobs that read several frames
+    of the store (see ``TabStore.materialized``).
+    """
+    s = TabStore.from_records(snapshot_records(spark, tables_dir))
+    return s.materialized() if shared else s
 
 
 # --- scans and shapes -------------------------------------------------------
@@ -177,8 +183,7 @@ def latest_group_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_group_urls_job(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
     """URLs of the newest version of every (or one) group name, by position."""
-    s = store(spark, tables_dir)
-    return G.latest_group_urls(s.latest, s.links, name)
+    return G.newest_version_urls(store(spark, tables_dir).first_declarations, name)
 
 
 def merged_group_urls_job(spark: SparkSession, tables_dir: str, name: str = READING_LIST) -> DataFrame:
@@ -194,8 +199,8 @@ def group_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tabs_with_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored tab with each of its groups; unlinked tabs once."""
-    s = store(spark, tables_dir)
-    return G.tabs_with_groups(s.tab, s.tab_group, s.links)
+    s = store(spark, tables_dir, shared=True)
+    return G.tabs_with_groups(s.tab, s.group_links)
 
 
 def distinct_group_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,21 +250,23 @@ def distinct_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TG.distinct_tags(store(spark, tables_dir).tab_group)
 
 
+def _url_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each linked tab's combined tags, from links carrying their group (no join)."""
+    return TG.combine_url_tags(TG.link_tag_pairs(store(spark, tables_dir).group_links))
+
+
 def url_combined_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each linked tab's union of its groups' combined tags."""
-    s = store(spark, tables_dir)
-    return TG.url_combined_tags(s.tab_group, s.links)
+    return _url_tags(spark, tables_dir)
 
 
 def urls_by_tags_job(spark: SparkSession, tables_dir: str,
                      tags: tuple[str, ...] = ("reading", "list")) -> DataFrame:
     """URLs carrying all the given tags (case-sensitive)."""
-    s = store(spark, tables_dir)
-    return TG.urls_by_tags(TG.url_combined_tags(s.tab_group, s.links), list(tags))
+    return TG.urls_by_tags(_url_tags(spark, tables_dir), list(tags))
 
 
 def urls_by_tags_ignore_case_job(spark: SparkSession, tables_dir: str,
                                  tags: tuple[str, ...] = ("READING", "list")) -> DataFrame:
     """URLs carrying all the given tags, ignoring case."""
-    s = store(spark, tables_dir)
-    return TG.urls_by_tags(TG.url_combined_tags(s.tab_group, s.links), list(tags), ignore_case=True)
+    return TG.urls_by_tags(_url_tags(spark, tables_dir), list(tags), ignore_case=True)

@@ -6,8 +6,8 @@ a whole (column pruning reaches the Parquet scan of the landed files).
 
 Data flow (shuffles in brackets)::
 
-    landed files -> eligible, ranked by arrival [range on arrival order]
-                 -> parsed shapes (narrow)
+    landed files -> eligible, parsed shapes (narrow)
+                 -> copies dropped, ranked by arrival [file key; range on arrival order]
                  -> entries (narrow)      -> tab sightings [url]    -> tab
                  -> declarations (narrow) -> first per url_hash [url_hash]
                                           -> tab_group, links (narrow)
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from quillstack.operators import groups as G
 from quillstack.operators import tabs as TB
+from quillstack.operators.ranking import arrival_rank
+from quillstack.session import checkpoint_dir, fresh_subdir
 from quillstack.sources import snapshot_shapes as SH
-from quillstack.sources.snapshot_files import DEFAULT_LANDING, scan_snapshot_files
+from quillstack.sources.snapshot_files import ARRIVAL_ORDER, DEFAULT_LANDING, eligible_files, file_name
 
 
 class TabStore:
@@ -34,8 +36,15 @@ class TabStore:
 
     @classmethod
     def from_records(cls, records: DataFrame, landing: str = DEFAULT_LANDING) -> "TabStore":
-        """From landed file records (file_id, path, modified_at, content)."""
-        return cls(SH.parse_snapshots(scan_snapshot_files(records, landing)))
+        """From landed file records (file_id, path, modified_at, content).
+
+        Each eligible file is parsed where it is read, before the shuffle that
+        drops copies and ranks arrival order: the parse runs at the scan's
+        parallelism, and the shuffle moves parsed fields instead of raw JSON.
+        """
+        parsed = SH.parse_snapshots(eligible_files(records, landing)).drop("content")
+        ranked = arrival_rank(parsed, ARRIVAL_ORDER, out="seq", drop_copies=True)
+        return cls(ranked.withColumn("file_name", file_name(F.col("path"))))
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -79,6 +88,25 @@ class TabStore:
     def latest(self) -> DataFrame:
         return G.latest_group(self.tab_group)
 
+    @cached_property
+    def group_links(self) -> DataFrame:
+        """Links with the group's name and tags (``tab_group_tab`` joined to ``tab_group``)."""
+        return G.group_links(self.first_declarations)
+
+    def materialized(self) -> "TabStore":
+        """The same store over a written copy of the parsed, ranked files.
+
+        For jobs that read several derived frames (tabs and groups, or groups
+        in several modes): the files are parsed and ranked once, written as
+        Parquet to a new folder under the shared checkpoint folder, and every
+        branch reads only the columns it needs from there instead of parsing
+        the JSON again.
+        """
+        spark = self.parsed.sparkSession
+        folder = fresh_subdir(checkpoint_dir(spark), "parsed-snapshots")
+        self.parsed.write.parquet(folder)
+        return TabStore(spark.read.parquet(folder))
+
     def tables(self) -> dict[str, DataFrame]:
         return {"tab": self.tab, "tab_group": self.tab_group, "tab_group_tab": self.tab_group_tab}
 
