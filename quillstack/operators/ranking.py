@@ -35,17 +35,23 @@ def _range_partitions(df: DataFrame, requested: int | None) -> int:
 
 
 def arrival_rank(df: DataFrame, order: Sequence[str], out: str = "seq",
-                 num_partitions: int | None = None, drop_copies: bool = False) -> DataFrame:
+                 num_partitions: int | None = None, drop_copies: bool = False,
+                 keys_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the 1-based rank of each row under ``order`` (ascending).
 
     ``order`` must be unique per row; with ``drop_copies`` rows equal in every
     ``order`` column count once (the first is kept). The only single-partition
     step is a cumulative sum over one count per range partition, which is
     broadcast back (its size is the number of partitions).
+
+    ``keys_from`` may give the rows of ``df`` as they were before a row-wise
+    step (one row in, one row out, ``order`` columns unchanged), such as
+    parsing; the ranking then reads the keys there and the costly step runs
+    only once, for the rows themselves.
     """
     cols = list(order)
     base = df.dropDuplicates(cols) if drop_copies else df
-    keys = base.select(*cols)
+    keys = (keys_from if keys_from is not None else base).select(*cols)
     if drop_copies:
         keys = keys.distinct()
     n = _range_partitions(df, num_partitions)

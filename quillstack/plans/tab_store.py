@@ -42,8 +42,9 @@ class TabStore:
         drops copies and ranks arrival order: the parse runs at the scan's
         parallelism, and the shuffle moves parsed fields instead of raw JSON.
         """
-        parsed = SH.parse_snapshots(eligible_files(records, landing)).drop("content")
-        ranked = arrival_rank(parsed, ARRIVAL_ORDER, out="seq", drop_copies=True)
+        eligible = eligible_files(records, landing)
+        parsed = SH.parse_snapshots(eligible).drop("content")
+        ranked = arrival_rank(parsed, ARRIVAL_ORDER, out="seq", drop_copies=True, keys_from=eligible)
         return cls(ranked.withColumn("file_name", file_name(F.col("path"))))
 
     @cached_property
