@@ -74,6 +74,36 @@ def read_url_array_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tab_rows(spark, tables_dir, SH.URL_ARRAY)
 
 
+# Plain-text files as tab rows in DuckDB SQL over ``tab_snapshots``. White
+# space is the parser's class (space, tab, LF, VT, FF, CR), spelled out.
+READ_URL_LINES_SQL = r"""
+WITH f AS (
+    SELECT file_id, content,
+           row_number() OVER (ORDER BY modified_at, path, file_id) AS seq
+    FROM (SELECT DISTINCT file_id, path, modified_at, content FROM tab_snapshots
+          WHERE regexp_matches(path, '^/landing/tabs/tabs[^/]*\.json$'))
+),
+t AS (
+    SELECT file_id, seq,
+           regexp_replace(content, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g') AS body
+    FROM f
+    WHERE NOT regexp_matches(content, '^[ \t\n\x0B\f\r]*[\[{]')
+),
+l AS (
+    SELECT file_id, seq,
+           unnest(regexp_split_to_array(body, '\r\n|\r|\n')) AS line,
+           generate_subscripts(regexp_split_to_array(body, '\r\n|\r|\n'), 1) AS idx
+    FROM t
+)
+SELECT file_id, seq,
+       CAST(row_number() OVER (PARTITION BY file_id ORDER BY idx) - 1 AS INTEGER) AS position,
+       line AS title, line AS url,
+       CAST(NULL AS VARCHAR) AS favicon_url, CAST(NULL AS VARCHAR) AS group_name
+FROM l
+WHERE regexp_matches(line, '[^ \t\n\x0B\f\r]')
+"""
+
+
 def read_url_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plain-text files, one row per non-blank line."""
     return _tab_rows(spark, tables_dir, SH.URL_LINES)

@@ -13,6 +13,7 @@ CASES = [
     (mail_jobs.email_recipients_job, mail_jobs.EMAIL_RECIPIENTS_SQL, ["mail_messages"]),
     (snapshot_jobs.scan_snapshot_files_job, snapshot_jobs.SCAN_SNAPSHOT_FILES_SQL, ["tab_snapshots"]),
     (snapshot_jobs.snapshot_urls_job, snapshot_jobs.SNAPSHOT_URLS_SQL, ["tab_snapshots"]),
+    (snapshot_jobs.read_url_lines_job, snapshot_jobs.READ_URL_LINES_SQL, ["tab_snapshots"]),
 ]
 
 
