@@ -69,6 +69,29 @@ def _tab_rows(spark: SparkSession, tables_dir: str, shape: str) -> DataFrame:
                     "t.title", "t.url", "t.favicon_url", "t.group_name"))
 
 
+# Files holding a JSON array of strings as tab rows, in DuckDB SQL over
+# ``tab_snapshots``.
+READ_URL_ARRAY_SQL = r"""
+WITH f AS (
+    SELECT file_id, content,
+           row_number() OVER (ORDER BY modified_at, path, file_id) AS seq
+    FROM (SELECT DISTINCT file_id, path, modified_at, content FROM tab_snapshots
+          WHERE regexp_matches(path, '^/landing/tabs/tabs[^/]*\.json$'))
+),
+a AS (
+    SELECT file_id, seq, CAST(content AS JSON) AS j
+    FROM f
+    WHERE json_valid(content) AND json_type(content) = 'ARRAY'
+)
+SELECT file_id, seq, CAST(i AS INTEGER) AS position,
+       json_extract_string(j, '$[' || i || ']') AS title,
+       json_extract_string(j, '$[' || i || ']') AS url,
+       CAST(NULL AS VARCHAR) AS favicon_url, CAST(NULL AS VARCHAR) AS group_name
+FROM a, range(CAST(json_array_length(j) AS BIGINT)) AS r(i)
+WHERE list_bool_and(list_transform(json_type(j, '$[*]'), lambda x: x = 'VARCHAR'))
+"""
+
+
 def read_url_array_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files holding a JSON array of URL strings, one row per URL."""
     return _tab_rows(spark, tables_dir, SH.URL_ARRAY)
