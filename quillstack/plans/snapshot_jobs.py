@@ -132,6 +132,30 @@ def read_url_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tab_rows(spark, tables_dir, SH.URL_LINES)
 
 
+# Files holding a bare JSON array of tab objects as tab rows, in DuckDB SQL
+# over ``tab_snapshots``.
+READ_TAB_ARRAY_SQL = r"""
+WITH f AS (
+    SELECT file_id, content,
+           row_number() OVER (ORDER BY modified_at, path, file_id) AS seq
+    FROM (SELECT DISTINCT file_id, path, modified_at, content FROM tab_snapshots
+          WHERE regexp_matches(path, '^/landing/tabs/tabs[^/]*\.json$'))
+),
+a AS (
+    SELECT file_id, seq, CAST(content AS JSON) AS j
+    FROM f
+    WHERE json_valid(content) AND json_type(content) = 'ARRAY' AND json_array_length(content) > 0
+)
+SELECT file_id, seq, CAST(i AS INTEGER) AS position,
+       json_extract_string(j, '$[' || i || '].title') AS title,
+       json_extract_string(j, '$[' || i || '].url') AS url,
+       json_extract_string(j, '$[' || i || '].favIconUrl') AS favicon_url,
+       json_extract_string(j, '$[' || i || '].group') AS group_name
+FROM a, range(CAST(json_array_length(j) AS BIGINT)) AS r(i)
+WHERE list_bool_and(list_transform(json_type(j, '$[*]'), lambda x: x = 'OBJECT'))
+"""
+
+
 def read_tab_array_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files holding a bare array of tab objects, one row per tab."""
     return _tab_rows(spark, tables_dir, SH.TAB_ARRAY)

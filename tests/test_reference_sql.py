@@ -15,6 +15,7 @@ CASES = [
     (snapshot_jobs.snapshot_urls_job, snapshot_jobs.SNAPSHOT_URLS_SQL, ["tab_snapshots"]),
     (snapshot_jobs.read_url_lines_job, snapshot_jobs.READ_URL_LINES_SQL, ["tab_snapshots"]),
     (snapshot_jobs.read_url_array_job, snapshot_jobs.READ_URL_ARRAY_SQL, ["tab_snapshots"]),
+    (snapshot_jobs.read_tab_array_job, snapshot_jobs.READ_TAB_ARRAY_SQL, ["tab_snapshots"]),
 ]
 
 
