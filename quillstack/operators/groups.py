@@ -115,7 +115,7 @@ def group_versions(tab_group: DataFrame) -> DataFrame:
     keyed = tab_group.select(name_key(F.col("name")).alias("name_key"), "id", "name",
                              "saved_at", "created_at")
     ranked = rank_within(keyed, ["name_key"], _newest_first(keyed), ["saved_at", "created_at", "id"],
-                         row_id="id", out="version", count_out="versions")
+                         row_id="id", out="version", count_out="versions", carry_all=True)
     return ranked.select("name_key", "id", "name", "saved_at", "created_at",
                          "version", "versions")
 

@@ -72,16 +72,21 @@ def arrival_rank(df: DataFrame, order: Sequence[str], out: str = "seq",
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], order_columns: Sequence[str],
                 row_id: str, out: str = "rank", count_out: str | None = None,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, carry_all: bool = False) -> DataFrame:
     """Add ``out``: the 1-based rank of each row among rows with equal ``keys``.
 
     ``order`` must make rows within a key unique and ``row_id`` must be unique
     per row; ``order_columns`` names the columns ``order`` reads. A key holding
     a large share of the rows is split over several range partitions rather
     than ranked by one task. With ``count_out`` the number of rows of each key
-    is added too.
+    is added too. With ``carry_all`` every column of ``df`` is carried through
+    the range shuffle instead of joined back by ``row_id`` (for narrow rows).
     """
     extra = [c for c in dict.fromkeys(order_columns) if c not in keys and c != row_id]
+    if carry_all:
+        # Narrow rows ride through the ranking whole: no join back to ``df``,
+        # which is then derived once.
+        extra += [c for c in df.columns if c not in extra and c not in keys and c != row_id]
     slim = df.select(row_id, *keys, *extra)
     n = _range_partitions(df, num_partitions)
     ranged = (slim.repartitionByRange(n, *[F.col(k) for k in keys], *order)
@@ -99,8 +104,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ord
         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
     cond = [F.col("_part") == F.col("_opart")] + [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()]
     ranks = ranged.join(offsets, cond).select(
-        row_id,
+        *([*df.columns] if carry_all else [row_id]),
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int").alias(out),
         *([F.col("_total").cast("bigint").alias(count_out)] if count_out else []))
-    return df.join(ranks, row_id)
+    return ranks if carry_all else df.join(ranks, row_id)
 
