@@ -42,6 +42,8 @@ def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     here, null where the stretch ends before. A row listed twice counts once.
     """
     repeated = lines.groupBy("id", "check").agg(F.count("*").alias("n")).where("n > 1").select("id", "check")
+    # Read back, the counts leave the join free to split a line that a large share of the documents has.
+    repeated = stored(repeated, "repeated")
     doc = Window.partitionBy("doc_id", "copy").orderBy("place")
     stretch = Window.partitionBy("doc_id", "copy", "stretch")
     before = stretch.orderBy("before")
