@@ -100,6 +100,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     interval = ["need", "first", "last"]
     originals = keyed.groupBy(*interval).agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "copy", "place")).alias("original")).where("n > 1")
+    originals = stored(originals, "originals")  # as with the lines, for a passage that very many documents have
     later = keyed.join(originals, interval).where(F.struct("doc_id", "copy", "place") != F.col("original"))
     return _runs(positions, later.select(*at, "need"))
 

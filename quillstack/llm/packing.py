@@ -26,7 +26,7 @@ END_OF_DOCUMENT = 1
 GROUP_DOCUMENTS = 4096
 
 #: Words whose ids a worker remembers (the first it meets, so the frequent ones), and the longest such word.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 400_000
 KNOWN_WORD_CHARS = 40
 
 class WordTokenizer:

@@ -46,7 +46,7 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _KIND = {term: kind for kind in IDENTITY_TERMS for term in kind}
 
 #: Blank-separated words whose features a worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 
 
 def word_features(word: str) -> list[str]:
