@@ -28,9 +28,18 @@ def contains_pattern(term: Column) -> Column:
     return F.concat(F.lit("%"), like_term(term), F.lit("%"))
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case each character on its own.
+
+    ``lower`` makes two characters of a dotted capital I and picks a capital
+    sigma's form by its place in the word; here each has one counterpart.
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def ilike_contains(text: Column, term: Column) -> Column:
     """Case-insensitive "text contains term", with LIKE wildcards in the term."""
-    return F.ilike(text, contains_pattern(term))
+    return F.like(lower_case(text), lower_case(contains_pattern(term)))
 
 
 def split_name_words(name: Column) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# An ISO-8601 string that names its own offset ends in Z or +HH[:]MM.
-_HAS_ZONE = r"(?i)(z|[+-]\d{2}:?\d{2})$"
+# An ISO-8601 string that names its own offset ends in Z, +HH[:]MM or, after a time, +HH.
+_HAS_ZONE = r"(?i)(z|[+-]\d{2}:?\d{2}|:\d{2}(?:\.\d+)?[+-]\d{2})$"
 
 
 def utc_wall_clock(instant: Column) -> Column:

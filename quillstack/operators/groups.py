@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import content_id, group_hash
+from quillstack.functions.text import lower_case
 from quillstack.operators.ranking import rank_within
 
 
@@ -84,7 +85,7 @@ def membership_insert(first_decls: DataFrame) -> DataFrame:
 
 def name_key(name: Column) -> Column:
     """Names compare by lower-casing the whole name, without trimming."""
-    return F.lower(name)
+    return lower_case(name)
 
 
 def _newest_first(df: DataFrame) -> list[Column]:
@@ -171,10 +172,9 @@ def group_links(first_decls: DataFrame) -> DataFrame:
                     "name", "tags"))
 
 
-def merged_group_urls(tab_group: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """URLs of every stored version of ``name``, one row per link."""
-    matching = groups_by_name(tab_group, name).select(F.col("id").alias("group_id"))
-    return (links.join(F.broadcast(matching), "group_id", "left_semi")
+def merged_group_urls(links_with_groups: DataFrame, name: str) -> DataFrame:
+    """URLs of every stored version of ``name``, one row per link (``group_links``)."""
+    return (links_with_groups.where(name_key(F.col("name")) == name_key(F.lit(name)))
             .select("group_id", "position", "url"))
 
 

@@ -126,7 +126,7 @@ def cascade_delete(tab: DataFrame, tab_group: DataFrame, links: DataFrame,
 
 
 def group_rehash(tab_group: DataFrame, links: DataFrame, first_decls: DataFrame,
-                 edits: DataFrame, max_rounds: int = 64) -> tuple[DataFrame, DataFrame, DataFrame]:
+                 edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply ``replace_urls`` requests in (requested_at, edit_id) order.
 
     Each request targets the stored group first declared in its file with
@@ -156,7 +156,7 @@ def group_rehash(tab_group: DataFrame, links: DataFrame, first_decls: DataFrame,
               .select("edit_id", "k", "gid", "new_hash", "requested_at", F.lit(True).alias("applied")))
     originals = tab_group.select(F.col("id").alias("gid"), F.col("url_hash").alias("hash"),
                                  F.lit(0).cast("bigint").alias("start"))
-    for _ in range(max_rounds):
+    while True:
         events = originals.unionByName(
             cand.where("applied").select("gid", F.col("new_hash").alias("hash"), F.col("k").alias("start")))
         intervals = events.withColumn("end", F.lead("start").over(Window.partitionBy("gid").orderBy("start")))
@@ -174,11 +174,11 @@ def group_rehash(tab_group: DataFrame, links: DataFrame, first_decls: DataFrame,
         cand = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("group rehash did not settle")
 
     # Old fingerprint of each request: the last applied fingerprint before it.
-    seq_w = Window.partitionBy("gid").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    # Requests without a group have none, and are spread by their own id.
+    alone = F.when(F.col("gid").isNull(), F.col("edit_id"))
+    seq_w = Window.partitionBy("gid", alone).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     timeline = (ranked.join(cand.select("edit_id", "applied"), "edit_id", "left")
                 .withColumn("applied", F.coalesce("applied", F.lit(False)))
                 .withColumn("prev", F.last(F.when(F.col("applied"), F.col("new_hash")), ignorenulls=True).over(seq_w))

@@ -13,9 +13,9 @@ key is spread over many tasks:
    gives each row's offset in the earlier range partitions;
 4. the ranks join back to the full rows on the unique ranking keys.
 
-Every branch of step 1-3 reads the same keys-only projection, so Spark plans
-one range exchange and reuses it: the partition indexes of the count table
-and of the rows are the same by construction.
+Range boundaries come from a sample, so two runs of step 1 may cut the rows
+differently. The encoded rows are therefore written once, and the count table
+and the ranks both read that copy.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstack.session import stored_copy
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -58,6 +60,7 @@ def arrival_rank(df: DataFrame, order: Sequence[str], out: str = "seq",
     ranged = (keys.repartitionByRange(n, *[F.col(c) for c in cols])
                   .sortWithinPartitions(*cols)
                   .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = stored_copy(ranged, "ranks")
     counts = ranged.groupBy(F.shiftright("_mid", 33).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -93,6 +96,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], ord
                   .sortWithinPartitions(*[F.col(k) for k in keys], *order)
                   .withColumn("_mid", F.monotonically_increasing_id())
                   .withColumn("_part", F.shiftright("_mid", 33)))
+    ranged = stored_copy(ranged, "ranks")
     # Rows of one key inside one range partition are contiguous, so their
     # rank there is the distance from the first such row.
     firsts = ranged.groupBy("_part", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -49,8 +49,11 @@ def merge_tabs(existing: DataFrame, batch_entries: DataFrame) -> DataFrame:
 
 
 def tabs_by_url_pattern(tab: DataFrame, pattern: str) -> DataFrame:
-    """Stored tabs whose whole URL matches a case-sensitive LIKE pattern."""
-    return tab.where(F.col("url").like(pattern))
+    """Stored tabs whose whole URL matches a case-sensitive LIKE pattern.
+
+    ``%`` and ``_`` are wildcards; everything else, backslashes too, matches itself.
+    """
+    return tab.where(F.col("url").like(pattern.replace("\\", "\\\\")))
 
 
 def recent_tabs(tab: DataFrame, n: int = 10) -> DataFrame:

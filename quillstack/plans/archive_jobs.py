@@ -18,7 +18,7 @@ from quillstack.functions.time import utc_wall_clock
 from quillstack.operators import integrity as I
 from quillstack.operators import mail as ML
 from quillstack.operators.size import table_size
-from quillstack.operators.tags import combined_tags
+from quillstack.operators.tags import combined_tags, url_combined_tags
 from quillstack.plans import mail_jobs
 from quillstack.plans.inputs import read_table, snapshot_records, store_root
 from quillstack.plans.open_groups import open_groups
@@ -264,21 +264,20 @@ def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
     group_tags = tables["tab_group"].select("id", combined_tags(F.col("tags"), F.col("name")).alias("tags"))
     group_tags.createOrReplaceTempView("tab_group_with_combined_tags")
-    spark.sql("""
-        SELECT t.id, t.url, array_sort(collect_set(tag)) AS tags
-        FROM tab t
-        JOIN tab_group_tab tgt ON t.id = tgt.tab_id
-        JOIN tab_group_with_combined_tags g ON tgt.group_id = g.id
-        LATERAL VIEW explode(g.tags) e AS tag
-        GROUP BY t.id, t.url
-    """).createOrReplaceTempView("combined_tags_per_url")
+    links = tables["tab_group_tab"].join(tables["tab"].select(F.col("id").alias("tab_id"), "url"), "tab_id")
+    url_combined_tags(tables["tab_group"], links).createOrReplaceTempView("combined_tags_per_url")
     register_group_hash(spark)
 
 
 def sql_query(spark: SparkSession, tables: dict[str, DataFrame], sql: str, args: dict | None = None) -> DataFrame:
-    """Run read-only Spark SQL over the stored tables, views and hash function."""
+    """Run read-only Spark SQL over the stored tables, views and hash function.
+
+    The text runs as a subquery, which only a query can be: statements that
+    change data or settings are refused as syntax errors.
+    """
     register_views(spark, tables)
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    query = f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)"
+    return spark.sql(query, args=args) if args else spark.sql(query)
 
 
 GROUP_URLS_BY_NAME_SQL = """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstack.functions import mail as M
+from quillstack.functions.columns import computed_once
 from quillstack.functions.time import utc_instant
 from quillstack.operators import mail as ML
 from quillstack.plans.inputs import mail_messages, read_table, store_root
@@ -72,12 +73,16 @@ FROM h
 
 def email_recipients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The To header of every fetch split into a recipient list."""
-    return parsed(spark, tables_dir).select("fetch_seq", "message_id", "recipient")
+    picked = ML.headers(mail_messages(spark, tables_dir))
+    return picked.select("fetch_seq", F.col("id").alias("message_id"), M.recipients(F.col("to_header")).alias("recipient"))
 
 
 def email_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Date header of every fetch as an instant, with a readability flag."""
-    return parsed(spark, tables_dir).select("fetch_seq", "message_id", "date", "date_ok")
+    date, date_ok = M.parse_rfc2822(F.col("date_text"))
+    return computed_once(ML.headers(mail_messages(spark, tables_dir)).select(
+        "fetch_seq", F.col("id").alias("message_id"), "date_text"), ["fetch_seq", "message_id"],
+        [date.alias("date"), date_ok.alias("date_ok")])
 
 
 def email_body_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -265,8 +265,7 @@ def latest_group_urls_job(spark: SparkSession, tables_dir: str, name: str | None
 
 def merged_group_urls_job(spark: SparkSession, tables_dir: str, name: str = READING_LIST) -> DataFrame:
     """URLs of all stored versions of a group name together."""
-    s = store(spark, tables_dir)
-    return G.merged_group_urls(s.tab_group, s.links, name)
+    return G.merged_group_urls(store(spark, tables_dir).group_links, name)
 
 
 def group_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

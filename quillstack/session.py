@@ -20,11 +20,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "quillstack",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the archive's jobs."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session configured for the archive's jobs.
+
+    The number of shuffle partitions is the cluster's own unless given.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
@@ -39,15 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs cut lineage with ``DataFrame.checkpoint()``, which writes there. The
-    folder is taken from ``spark.checkpoint.dir``; when that is unset, a
-    folder under the session's warehouse (itself shared storage on a cluster)
-    is used.
+    folder is taken from ``spark.checkpoint.dir``. Only a session on one machine
+    may leave that unset; it uses a folder under its warehouse.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "quillstack-checkpoints")
     spark.sparkContext.setCheckpointDir(configured)
     return configured
@@ -74,6 +79,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_copy(df: DataFrame, prefix: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder and read back.
+
+    Every reader of the copy sees the same rows in the same partitions' ids,
+    whatever columns it needs and however often it runs.
+    """
+    spark = df.sparkSession
+    folder = fresh_subdir(checkpoint_dir(spark), prefix)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def fresh_subdir(root: str, prefix: str) -> str:
     """A new, unused folder name under ``root`` (used for new store versions)."""
     return os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:12]}")

@@ -87,7 +87,7 @@ def _empty_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
 
 def landing_records(binary_df: DataFrame) -> DataFrame:
     """Turn a ``binaryFile`` read (batch or stream) into landed file records."""
-    path = F.regexp_replace(F.try_url_decode(F.col("path")), "^file:(//)?", "")
+    path = F.regexp_replace("path", "^file:(//)?", "")
     modified = F.col("modificationTime")
     return binary_df.select(
         F.xxhash64(path, modified).alias("file_id"),

@@ -64,6 +64,26 @@ def _groups_complete(groups: Column) -> Column:
     return F.coalesce(F.forall(groups, lambda g: _has_string_field(g, "name")), F.lit(True))
 
 
+def _with_json(files: DataFrame, content: Column, when: Column) -> DataFrame:
+    """Add ``_v``, the JSON value of ``content``, NULL if it is not valid JSON.
+
+    Spark's parser stops after the first value, so the text is parsed inside
+    an object with a member after it: text that goes on after its value breaks
+    that object. Of a repeated key the last value counts.
+    """
+    spark, setting = files.sparkSession, "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")  # read when the expression is resolved
+    try:
+        wrapped = files.select("*", F.when(when, F.try_parse_json(
+            F.concat(F.lit('{"value":'), content, F.lit(',"end":1}')))).alias("_wrapped"))
+    finally:
+        spark.conf.set(setting, before)
+    whole = F.try_variant_get("_wrapped", "$.end", "int").isNotNull()
+    return wrapped.select("*", F.when(whole, F.try_variant_get("_wrapped", "$.value", "variant")).alias("_v")).drop(
+        "_wrapped")
+
+
 def parse_snapshots(files: DataFrame) -> DataFrame:
     """Classify and parse every file row.
 
@@ -83,7 +103,7 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     # Staged projections: each expensive value (the parsed JSON, the variant
     # arrays, the shape) is computed once per row and then referenced.
     stage1 = files.select("*", first.alias("_first"))
-    stage1 = stage1.select("*", F.when(F.col("_first").isin("{", "["), F.try_parse_json(content)).alias("_v"))
+    stage1 = _with_json(stage1, content, F.col("_first").isin("{", "["))
     v = F.col("_v")
     json_like = F.col("_first").isin("{", "[")
     stage2 = stage1.select(
