@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstack.llm import decontaminate, jobs, line_dedup, packing, simhash, toxicity
-from quillstack.llm.batches import stored
 from quillstack.plans.inputs import read_table
+from quillstack.session import stored_copy
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = stored_copy(stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs

@@ -1,8 +1,7 @@
-"""Helpers the text operators share: streaming rows through Python, and stored steps."""
+"""Helpers the text operators share: streaming rows through Python, and sampling."""
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quillstack.session import checkpoint_dir, fresh_subdir
-
 #: Texts handed to a row function at once. A slice is what a task holds as
 #: Python strings besides the Arrow batch it came from.
 SLICE_ROWS = 256
@@ -39,18 +36,6 @@ def map_slices(frame: DataFrame, schema: str, rows: Callable[[list[list]], Itera
     return frame.mapInArrow(run, struct)
 
 
-def stored(frame: DataFrame, step: str) -> DataFrame:
-    """Write ``frame`` to the shared checkpoint folder and read it back.
-
-    The result no longer depends on the executors that computed it. Like
-    Spark's own checkpoints the files stay until the folder's owner clears it.
-    """
-    spark = frame.sparkSession
-    path = fresh_subdir(os.path.join(checkpoint_dir(spark), "quillstack-llm"), step)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def hashed_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``frame`` (all, if it has no more), chosen by a hash of ``key``."""
     share = rows / max(frame.count(), 1)

@@ -26,6 +26,7 @@ from quillstack.llm import (
     toxicity,
 )
 from quillstack.plans.inputs import read_table
+from quillstack.session import stored_copy
 
 
 def vocabulary(name: str) -> str:
@@ -106,7 +107,7 @@ def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality counts, and whether the fixed and the learned rules keep it."""
-    described = quality.stored(quality.describe(read_table(spark, tables_dir, "documents")), "described")
+    described = stored_copy(quality.describe(read_table(spark, tables_dir, "documents")), "described")
     rules = quality.learn_rules(described, read_table(spark, tables_dir, "labels"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return described.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

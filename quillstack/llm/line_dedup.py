@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstack.llm.batches import stored
+from quillstack.session import stored_copy
 
 MIN_WORDS = 50
 
@@ -43,7 +43,7 @@ def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """
     repeated = lines.groupBy("id", "check").agg(F.count("*").alias("n")).where("n > 1").select("id", "check")
     # Read back, the counts leave the join free to split a line that a large share of the documents has.
-    repeated = stored(repeated, "repeated")
+    repeated = stored_copy(repeated, "repeated")
     doc = Window.partitionBy("doc_id", "copy").orderBy("place")
     stretch = Window.partitionBy("doc_id", "copy", "stretch")
     before = stretch.orderBy("before")
@@ -63,7 +63,7 @@ def _ranked(rows: DataFrame, *keys: str) -> DataFrame:
     Keys that only one row has are dropped, with their row: nothing repeats there.
     """
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
-    order = stored(repeated.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()), "order")
+    order = stored_copy(repeated.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()), "order")
     return rows.join(order, list(keys)).drop(*keys)
 
 
@@ -74,11 +74,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     order. Documents come in the order of their ids.
     """
     at = ["doc_id", "copy", "stretch", "place"]
-    positions = stored(_stretches(stored(_line_table(docs), "lines"), min_words), "positions")
+    positions = stored_copy(_stretches(stored_copy(_line_table(docs), "lines"), min_words), "positions")
     # A passage of n lines is known by the ranks of its first and last 2^k lines, 2^k <= n < 2^(k+1).
     passages = positions.where("need is not null").select(*at, "need")
     longest = passages.agg(F.max("need")).first()[0] or 0
-    ranks = stored(_ranked(positions.select(*at, "id", "check"), "id", "check"), "ranks")
+    ranks = stored_copy(_ranked(positions.select(*at, "id", "check"), "id", "check"), "ranks")
     following = Window.partitionBy("doc_id", "copy", "stretch").orderBy("place")
     keyed, width = None, 1
     while width <= longest:
@@ -93,14 +93,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             # The rank of the lines that follow the first half, if they are still in the stretch.
             ahead = F.first(F.struct("place", "rank")).over(following.rangeBetween(width // 2, width // 2))
             pairs = ranks.withColumn("next", ahead["rank"]).where("next is not null").withColumnRenamed("rank", "here")
-            ranks = stored(_ranked(pairs, "here", "next"), "ranks")
+            ranks = stored_copy(_ranked(pairs, "here", "next"), "ranks")
     if keyed is None:
         keyed = passages.select(*at, "need", F.lit(0).alias("first"), F.lit(0).alias("last"))
-    keyed = stored(keyed, "passages")
+    keyed = stored_copy(keyed, "passages")
     interval = ["need", "first", "last"]
     originals = keyed.groupBy(*interval).agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "copy", "place")).alias("original")).where("n > 1")
-    originals = stored(originals, "originals")  # as with the lines, for a passage that very many documents have
+    originals = stored_copy(originals, "originals")  # as with the lines, for a passage that very many documents have
     later = keyed.join(originals, interval).where(F.struct("doc_id", "copy", "place") != F.col("original"))
     return _runs(positions, later.select(*at, "need"))
 

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstack.llm.batches import stored
+from quillstack.session import stored_copy
 
 #: What rules may test.
 FEATURES = ("n_words", "word_length", "symbol_share", "duplicate_line_share", "repeat_share", "upper_share",
@@ -141,7 +141,7 @@ def learn_rules(described: DataFrame, labels: DataFrame) -> list[list[Condition]
 
     No labels of low quality, or none of high quality, give no rules.
     """
-    rows = stored(labels.where("quality is not null").select(
+    rows = stored_copy(labels.where("quality is not null").select(
         F.col("doc_id").cast("long"), (F.col("quality") == 0).cast("int").alias("bad"))
         .join(described.select("doc_id", *FEATURES), "doc_id")
         .withColumn("prune", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "labelled")

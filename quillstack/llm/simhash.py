@@ -24,7 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstack.llm.batches import map_slices, stored
+from quillstack.llm.batches import map_slices
+from quillstack.session import stored_copy
 
 SHINGLE_WORDS = 3
 SEED = 42
@@ -195,18 +196,18 @@ def components(links: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(node, F.lit(len(rounds))).alias("place"), F.col(node).alias("node"))
 
 
-    links = stored(links.where("a <> b").distinct(), "links")
+    links = stored_copy(links.where("a <> b").distinct(), "links")
     rounds = []
     while not links.isEmpty():
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        points = stored(both.groupBy("a").agg(F.min(placed("b")).alias("next"))
+        points = stored_copy(both.groupBy("a").agg(F.min(placed("b")).alias("next"))
                         .select(F.col("a").alias("node"), F.least("next", placed("a"))["node"].alias("root")),
                         "pointers")
         rounds.append(points)
         moved = (links.join(points.toDF("a", "a_root"), "a").join(points.toDF("b", "b_root"), "b")
                  .where("a_root <> b_root")
                  .select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b")))
-        links = stored(moved.distinct(), "links")
+        links = stored_copy(moved.distinct(), "links")
     if not rounds:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     found = rounds[0]
@@ -223,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = SHINGLE_WORD
     are linked like any others. Repeated rows stay repeated, in one group. A
     null ``doc_id`` is never the smallest one of a group, unless all are null.
     """
-    marked = stored(fingerprints(docs, words_per_shingle), "fingerprints")
+    marked = stored_copy(fingerprints(docs, words_per_shingle), "fingerprints")
     smallest = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     joined = components(near_links(smallest.select("fp")))
     grouped = smallest.join(joined.withColumnRenamed("node", "fp"), "fp", "left")

@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstack.llm.batches import hashed_sample, keep_rows, map_slices, stored
+from quillstack.llm.batches import hashed_sample, keep_rows, map_slices
+from quillstack.session import stored_copy
 
 #: Terms that name groups of people, by kind; terms are swapped within a kind.
 IDENTITY_TERMS = (
@@ -62,7 +63,7 @@ def _training_rows(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     labels = labels.where("doc_id is not null and toxic is not null")
     labels = hashed_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id", most)
     # At most about ``most`` pairs of numbers, so the texts need not be shuffled.
-    return stored(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic"),
+    return stored_copy(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic"),
                   "toxicity-sample")
 
 
