@@ -31,8 +31,3 @@ def utc_instant(year: int, month: int = 1, day: int = 1) -> Column:
     """The instant of 00:00 UTC on the given date."""
     return F.make_timestamp(F.lit(year), F.lit(month), F.lit(day),
                             F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-
-
-def utc_midnight(year: Column, month: Column, day: Column) -> Column:
-    """The instant of 00:00 UTC on a date given as columns (NULL if impossible)."""
-    return F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))

@@ -126,19 +126,8 @@ def groups_by_name(tab_group: DataFrame, name: str) -> DataFrame:
     return tab_group.where(name_key(F.col("name")) == name_key(F.lit(name)))
 
 
-def latest_group_urls(latest: DataFrame, links: DataFrame, name: str | None = None) -> DataFrame:
-    """URLs of the newest version of every (or one) name key, by position.
-
-    ``latest`` has one row per name key; it joins the links on the group id.
-    """
-    chosen = latest if name is None else latest.where(F.col("name_key") == name_key(F.lit(name)))
-    return (chosen.select("name_key", F.col("id").alias("group_id"), "name")
-            .join(links.select("group_id", "position", "url"), "group_id")
-            .select("name_key", "group_id", "name", "position", "url"))
-
-
 def newest_version_urls(first_decls: DataFrame, name: str | None = None) -> DataFrame:
-    """``latest_group_urls`` straight from the first declarations, without a join.
+    """URLs of the newest version of every (or one) name key, without a join.
 
     A stored group's links ride in its first declaration, so the newest
     version of each name key is one partial aggregate of an ordering struct

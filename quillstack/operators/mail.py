@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from quillstack.functions import mail as M
 from quillstack.functions.columns import computed_once
 from quillstack.functions.fingerprint import content_id
+from quillstack.functions.time import utc_wall_clock
 from quillstack.operators.ranking import arrival_rank
 
 EMAIL_FIELDS = ["sender", "recipient", "subject", "body", "date", "labels"]
 MESSAGE_ARRIVAL = ("fetched_at", "fetch_seq")
 
-# Largest parameter table joined by broadcast in one pass.
+# Largest parameter table joined by broadcast.
 MAX_BROADCAST_PARAMS = 10_000
 
 
@@ -81,12 +82,16 @@ def with_arrival_seq(df: DataFrame) -> DataFrame:
     return arrival_rank(df, MESSAGE_ARRIVAL, out="seq")
 
 
-def email_upsert(normalized_fetches: DataFrame) -> DataFrame:
-    """The stored email table: each message id from its last readable fetch."""
+def last_fetches(normalized_fetches: DataFrame) -> DataFrame:
+    """Each message id from its last readable fetch, with that fetch's place in arrival order."""
     last = F.max(F.struct(*MESSAGE_ARRIVAL, *EMAIL_FIELDS))
     return (normalized_fetches.groupBy("message_id").agg(last.alias("e"))
-            .select(content_id(F.col("message_id")).alias("id"), "message_id",
-                    *[F.col(f"e.{c}").alias(c) for c in EMAIL_FIELDS]))
+            .select(content_id(F.col("message_id")).alias("id"), "message_id", "e.*"))
+
+
+def email_upsert(normalized_fetches: DataFrame) -> DataFrame:
+    """The stored email table: each message id from its last readable fetch."""
+    return last_fetches(normalized_fetches).drop(*MESSAGE_ARRIVAL)
 
 
 def upsert_counts(existing: DataFrame, batch_fetches: DataFrame) -> DataFrame:
@@ -98,10 +103,14 @@ def upsert_counts(existing: DataFrame, batch_fetches: DataFrame) -> DataFrame:
                       F.count_if(F.col("_known").isNotNull()).cast("bigint").alias("updated"))
 
 
-def merge_emails(existing: DataFrame, batch_fetches: DataFrame) -> DataFrame:
-    """Merge later readable fetches into an existing email table by message id."""
-    batch = email_upsert(batch_fetches)
-    return existing.join(batch.select("message_id"), "message_id", "left_anti").unionByName(batch)
+def merge_emails(existing: DataFrame | None, batch_fetches: DataFrame) -> DataFrame:
+    """The email table (``last_fetches``) after a batch of readable fetches, merged by message id.
+
+    A stored row counts as the fetch it was made from, so an older fetch never
+    replaces a newer one, whatever the order of the batches.
+    """
+    fetches = batch_fetches.select("message_id", *MESSAGE_ARRIVAL, *EMAIL_FIELDS)
+    return last_fetches(fetches if existing is None else fetches.unionByName(existing.select(*fetches.columns)))
 
 
 def received_since(normalized_fetches: DataFrame, since_midnight: Column) -> DataFrame:
@@ -177,34 +186,19 @@ def search(email: DataFrame, term: str, year: int, full_year: bool = False,
 def search_params(email: DataFrame, params: DataFrame) -> DataFrame:
     """Run the per-domain newest-match search for every (term, year) parameter row.
 
-    Term matching has no equality key, so parameters are joined by broadcast
-    with the match as the join condition. The parameter table's size is
-    checked first; a larger one is joined in broadcast-sized slices.
+    A message can only match searches of its own UTC year, so the join is on
+    the year and each message is compared with that year's terms alone. The
+    parameter table is broadcast after a check of its size; a larger one is
+    joined by a shuffle on the year.
     """
     valid = params.where(F.col("term").isNotNull() & F.col("target_year").isNotNull()) \
                   .select("search_id", "term", "target_year")
-    n = valid.count()
-    if n <= MAX_BROADCAST_PARAMS:
-        slices = [valid]
-    else:
-        ranked = arrival_rank(valid, ["search_id"], out="_slice_rank")
-        slices = [ranked.where((F.col("_slice_rank") > lo) & (F.col("_slice_rank") <= lo + MAX_BROADCAST_PARAMS))
-                        .drop("_slice_rank")
-                  for lo in range(0, n, MAX_BROADCAST_PARAMS)]
-    text = email.select("message_id", "date", "sender",
-                        F.concat_ws("", "subject", "body").alias("_text"))
-    results = None
-    for part in slices:
-        p = part.withColumn("_pattern", _pattern(F.col("term")))
-        hits = text.join(F.broadcast(p), F.ilike(F.col("_text"), F.col("_pattern"))
-                         & in_year(F.col("date"), F.col("target_year")))
-        hits = hits.select("search_id", "target_year", "message_id", "date",
-                           M.sender_domain(F.col("sender")).alias("sender_domain"))
-        best = newest_per_domain(hits, ["search_id", "target_year", "sender_domain"])
-        results = best if results is None else results.unionByName(best)
-    return results.select("search_id", "target_year", "sender_domain", "message_id", "date")
-
-
-def _pattern(term: Column) -> Column:
-    from quillstack.functions.text import contains_pattern
-    return contains_pattern(term)
+    searches = F.broadcast(valid) if valid.count() <= MAX_BROADCAST_PARAMS else valid
+    dated = email.withColumn("_year", F.year(utc_wall_clock(F.col("date"))))
+    hits = dated.join(searches, (F.col("_year") == F.col("target_year"))
+                      & in_year(F.col("date"), F.col("target_year"))
+                      & M.text_matches(F.col("subject"), F.col("body"), F.col("term")))
+    hits = hits.select("search_id", "target_year", "message_id", "date",
+                       M.sender_domain(F.col("sender")).alias("sender_domain"))
+    return (newest_per_domain(hits, ["search_id", "target_year", "sender_domain"])
+            .select("search_id", "target_year", "sender_domain", "message_id", "date"))

@@ -31,21 +31,28 @@ def tab_upsert(sightings: DataFrame) -> DataFrame:
                             "created_at", "updated_at")
 
 
-def merge_tabs(existing: DataFrame, batch_entries: DataFrame) -> DataFrame:
-    """Upsert the entries of later files into an existing ``tab`` table.
+def _as_sightings(entries: DataFrame) -> DataFrame:
+    """Entries in the columns of the ``tab`` table, with ``last_seen``, their place in arrival order."""
+    return entries.select("url", "title", "favicon_url",
+                          F.struct("modified_at", "path", "file_id", "position").alias("last_seen"),
+                          F.col("ingest_ts").alias("created_at"), F.col("ingest_ts").alias("updated_at"))
 
-    New sightings replace title and icon; ``created_at`` keeps the first
-    sighting and ``updated_at`` moves to the batch's last one.
+
+def merge_tabs(existing: DataFrame | None, batch_entries: DataFrame) -> DataFrame:
+    """The ``tab`` table after the entries of a batch of files, merged by URL.
+
+    A stored row counts as the sighting it was made from (``last_seen``), so
+    the result does not depend on how files are split into batches, on the
+    order of the batches, or on a batch that comes twice.
     """
-    batch = tab_upsert(tab_sightings(batch_entries))
-    e, b = existing.alias("e"), batch.alias("b")
-    joined = e.join(b, F.col("e.url") == F.col("b.url"), "full_outer")
-    pick = lambda c: F.when(F.col("b.url").isNotNull(), F.col(f"b.{c}")).otherwise(F.col(f"e.{c}"))
-    return joined.select(
-        pick("id").alias("id"), pick("title").alias("title"), pick("url").alias("url"),
-        pick("favicon_url").alias("favicon_url"),
-        F.coalesce(F.col("e.created_at"), F.col("b.created_at")).alias("created_at"),
-        pick("updated_at").alias("updated_at"))
+    seen = _as_sightings(batch_entries)
+    if existing is not None:
+        seen = seen.unionByName(existing.select(*seen.columns))
+    last = F.max(F.struct("last_seen", "title", "favicon_url"))
+    return (seen.groupBy("url")
+            .agg(last.alias("last"), F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"))
+            .select(content_id(F.col("url")).alias("id"), "last.title", "url", "last.favicon_url",
+                    "created_at", "updated_at", "last.last_seen"))
 
 
 def tabs_by_url_pattern(tab: DataFrame, pattern: str) -> DataFrame:

@@ -25,7 +25,7 @@ from quillstack.plans.open_groups import open_groups
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import store_io
 from quillstack.sources.export import export_envelopes, write_exports
-from quillstack.sources.snapshot_files import ARRIVAL_ORDER, eligible_files
+from quillstack.sources.snapshot_files import ARRIVAL_ORDER, DEFAULT_LANDING, eligible_files
 from quillstack.sources.snapshot_shapes import parse_snapshots
 from quillstack.operators.ranking import arrival_rank
 
@@ -50,14 +50,14 @@ def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 LOG_COLUMNS = ["file_id", "path", "modified_at", "shape", "reason", "saved_at", "groups", "env_tabs", "tabs"]
 
 
-def append_to_snapshot_log(records: DataFrame, log_dir: str) -> None:
+def append_to_snapshot_log(records: DataFrame, log_dir: str, landing: str = DEFAULT_LANDING) -> None:
     """Parse eligible landed files not yet in the log and append them, one row each.
 
     A file is already ingested when the log has its path and modification
     time; each file is one row, so it is visible whole or not at all.
     """
     spark = records.sparkSession
-    eligible = eligible_files(records)
+    eligible = eligible_files(records, landing)
     if store_io.committed(spark, log_dir):
         seen = spark.read.parquet(log_dir).select("path", "modified_at")
         eligible = eligible.join(seen, ["path", "modified_at"], "left_anti")

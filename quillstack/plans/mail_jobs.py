@@ -18,7 +18,8 @@ from quillstack.functions.columns import computed_once
 from quillstack.functions.time import utc_instant
 from quillstack.operators import mail as ML
 from quillstack.plans.inputs import mail_messages, read_table, store_root
-from quillstack.sources.store_io import write_table
+from quillstack.plans.stored_tables import new_store, upsert_emails
+from quillstack.sources.store_io import read_store_table, write_table
 
 BLACK_FRIDAY = ("black friday", 2024)
 DEFAULT_SINCE = dt.date(2024, 11, 1)
@@ -104,9 +105,10 @@ def email_rejects_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(target)
 
 
-def email_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored email table."""
-    return email_table(spark, tables_dir)
+def email_upsert_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge every readable fetch into the email table under ``store_dir`` (default: a new store)."""
+    return upsert_emails(ML.normalized(parsed(spark, tables_dir)),
+                         store_dir or new_store(spark, tables_dir, "email_upsert"))
 
 
 def email_upsert_counts_job(spark: SparkSession, tables_dir: str,
@@ -142,28 +144,10 @@ def ingest_emails_job(spark: SparkSession, tables_dir: str, since: dt.date | Non
     readable = ML.normalized(all_fetches)
     midnight = utc_instant(since.year, since.month, since.day)
     taken = ML.received_since(readable, midnight)
-    batch_table = ML.email_upsert(taken)
-    quarantined = ML.rejects(all_fetches)
-    write_table(quarantined, os.path.join(root, "email_rejects"))
-    email_path = os.path.join(root, "email")
-    existing = _read_if_present(spark, email_path)
-    if existing is not None:
-        counts = ML.upsert_counts(existing, taken)
-        merged = ML.merge_emails(existing, taken)
-    else:
-        counts = ML.upsert_counts(batch_table.limit(0), taken)
-        merged = batch_table
-    # Materialise the new table beside the old one before replacing it.
-    staged = email_path + ".next"
-    write_table(merged, staged)
-    write_table(counts, os.path.join(root, "email_upsert_counts"))
-    write_table(spark.read.parquet(staged), email_path)
-    return batch_table
-
-
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    from quillstack.sources.store_io import exists
-    return spark.read.parquet(path) if exists(spark, path) else None
+    write_table(ML.rejects(all_fetches), os.path.join(root, "email_rejects"))
+    write_table(ML.upsert_counts(read_store_table(spark, root, "email"), taken),
+                os.path.join(root, "email_upsert_counts"))
+    return upsert_emails(taken, root)
 
 
 def email_text_match_job(spark: SparkSession, tables_dir: str, term: str = BLACK_FRIDAY[0]) -> DataFrame:

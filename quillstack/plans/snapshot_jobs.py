@@ -16,9 +16,11 @@ from quillstack.operators import groups as G
 from quillstack.operators import tabs as TB
 from quillstack.operators import tags as TG
 from quillstack.plans.inputs import read_table, snapshot_records
+from quillstack.plans.stored_tables import add_groups, new_store, upsert_tabs
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import snapshot_shapes as SH
 from quillstack.sources.snapshot_files import scan_snapshot_files
+from quillstack.sources.store_io import read_store_table
 
 READING_LIST = "reading list"
 VIDEO_PATTERN = "%youtube.com/watch%"
@@ -220,9 +222,9 @@ def sql_group_hash_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- stored tables ----------------------------------------------------------
 
-def tab_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored tab table."""
-    return store(spark, tables_dir).tab
+def tab_upsert_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge every tab into the tab table under ``store_dir`` (default: a new store)."""
+    return upsert_tabs(store(spark, tables_dir).entries, store_dir or new_store(spark, tables_dir, "tab_upsert"))
 
 
 def tab_audit_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,20 +232,24 @@ def tab_audit_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store(spark, tables_dir).sightings.select("url", "created_at", "updated_at", "sightings")
 
 
-def group_insert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored tab_group table."""
-    return store(spark, tables_dir).tab_group
+def group_insert_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add groups with new fingerprints to the tab_group table under ``store_dir`` (default: a new store)."""
+    root = store_dir or new_store(spark, tables_dir, "group_insert")
+    add_groups(store(spark, tables_dir, shared=True).first_declarations, root)
+    return read_store_table(spark, root, "tab_group")
 
 
 def group_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declarations whose URL multiset an earlier declaration already stored."""
-    return store(spark, tables_dir).duplicates.select(
+    return store(spark, tables_dir, shared=True).duplicates.select(
         "file_id", "group_index", "name", "url_hash", "kept_file_id", "kept_name")
 
 
-def membership_insert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored tab_group_tab table."""
-    return store(spark, tables_dir).tab_group_tab
+def membership_insert_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Add the links of new groups to the tab_group_tab table under ``store_dir`` (default: a new store)."""
+    root = store_dir or new_store(spark, tables_dir, "membership_insert")
+    add_groups(store(spark, tables_dir, shared=True).first_declarations, root)
+    return read_store_table(spark, root, "tab_group_tab")
 
 
 # --- groups -------------------------------------------------------------------

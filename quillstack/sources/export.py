@@ -8,7 +8,10 @@ file row with ``to_json``; nothing is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quillstack.functions.text import strip_outer_space
@@ -37,6 +40,23 @@ def export_envelopes(parsed: DataFrame) -> DataFrame:
 
 
 def write_exports(exports: DataFrame, folder: str) -> None:
-    """Write one text file per snapshot, under ``file_id=<id>/`` in ``folder``."""
-    (exports.select("file_id", "json").repartition("file_id")
-            .write.mode("overwrite").partitionBy("file_id").text(folder))
+    """Write each snapshot as one text file in ``folder``, named after its group.
+
+    Names repeat, so the file's id follows the name, as in ``tabs_trip (17).json``.
+    On disk ``/`` becomes ``_`` and long names are cut, as file systems ask.
+    Tasks write their own rows; a task that runs again writes the same files.
+    """
+    stem = F.left(F.regexp_replace(F.regexp_replace("file_name", r"\.json$", ""), r"[/\x00]", "_"), F.lit(50))
+    on_disk = F.concat(stem, F.lit(" ("), F.col("file_id").cast("string"), F.lit(").json"))
+    exports.select(on_disk.alias("name"), "json").foreachPartition(_file_writer(folder))
+
+
+def _file_writer(folder: str) -> Callable[[Iterator[Row]], None]:
+    def write(rows: Iterator[Row]) -> None:
+        files, base = FileSystem.from_uri(folder)
+        files.create_dir(base)
+        for row in rows:
+            with files.open_output_stream(f"{base}/{row['name']}") as out:
+                out.write(row["json"].encode())
+
+    return write

@@ -2,6 +2,10 @@
 
 Paths go through Hadoop's FileSystem API, so the same code works on a local
 disk, HDFS or an object store.
+
+A stored table is a folder of numbered versions, and its newest complete
+version is the table. A write that dies leaves the version before it in place.
+Old versions stay until the store's owner removes them.
 """
 
 from __future__ import annotations
@@ -9,7 +13,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from quillstack.schemas import STORED_TABLES
 
@@ -38,31 +41,50 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folder names of a table's versions, complete or not, oldest first."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name for name in names if name.startswith("version-"))
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Write ``df`` as the next version of the table at ``path``; it may be made from the current one."""
+    earlier = _versions(df.sparkSession, path)
+    number = int(earlier[-1].removeprefix("version-")) + 1 if earlier else 0
+    df.write.parquet(os.path.join(path, f"version-{number:010d}"))
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no version of it is complete."""
+    for name in reversed(_versions(spark, path)):
+        folder = os.path.join(path, name)
+        if committed(spark, folder):
+            return spark.read.parquet(folder)
+    return None
+
+
 def write_store(tables: dict[str, DataFrame], folder: str) -> None:
     """Write the stored tables, each cast to its declared schema."""
     for name, df in tables.items():
         schema = STORED_TABLES[name]
         typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        write_table(typed, os.path.join(folder, name))
+        write_version(typed, os.path.join(folder, name))
 
 
 def read_store_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table with its explicit schema; missing gives an empty table."""
+    """Read the declared columns of one stored table; missing gives an empty table."""
     schema = STORED_TABLES[name]
-    path = os.path.join(folder, name)
-    if not committed(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    stored = read_version(spark, os.path.join(folder, name))
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
 
 
 def read_store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_store_table(spark, folder, name) for name in STORED_TABLES}
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def schema_listing(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of each table: table_name, position, column_name, data_type.
 
