@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quillstack.functions.text import lower_case
+
 
 def with_query_param(url: Column, name: str, value: Column) -> Column:
     """Set query parameter ``name`` of ``url`` to ``value``.
@@ -28,3 +30,8 @@ def with_query_param(url: Column, name: str, value: Column) -> Column:
         lambda p: p.isNotNull())
     new_params = F.when(first > 0, replaced).otherwise(F.array_append(params, setting))
     return F.concat(base, F.lit("?"), F.array_join(new_params, "&"), fragment)
+
+
+def web_domain(url: Column) -> Column:
+    """Lower-case host of a web address with its port, if any; null for other URLs."""
+    return lower_case(F.nullif(F.regexp_extract(url, "^(?i:https?)://([^/?#]+)", 1), F.lit("")))

@@ -121,6 +121,21 @@ def group_versions(tab_group: DataFrame) -> DataFrame:
                          "version", "versions")
 
 
+def tab_weights(versions: DataFrame, links: DataFrame) -> DataFrame:
+    """How steadily each group name holds each of its URLs over its versions.
+
+    ``versions`` are ``group_versions``, ``links`` hold each URL once per group.
+    A URL's weight is the share of versions since its first appearance that
+    hold it, so tabs that later versions dropped weigh less.
+    """
+    held = links.select(F.col("group_id").alias("id"), "url").join(versions.select("id", "name_key", "version"), "id")
+    return (held.groupBy("name_key", "url")
+            .agg(F.max("version").cast("int").alias("first_version"), F.min("version").cast("int").alias("last_version"),
+                 F.count(F.lit(1)).alias("held"))
+            .select("*", (F.col("last_version") > 1).alias("removed"),
+                    (F.col("held") / F.col("first_version")).alias("weight")))
+
+
 def groups_by_name(tab_group: DataFrame, name: str) -> DataFrame:
     """Stored groups whose lower-cased name equals the lower-cased ``name``."""
     return tab_group.where(name_key(F.col("name")) == name_key(F.lit(name)))

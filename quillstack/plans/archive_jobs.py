@@ -10,7 +10,7 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import register_group_hash
@@ -19,6 +19,7 @@ from quillstack.operators import integrity as I
 from quillstack.operators import mail as ML
 from quillstack.operators.size import table_size
 from quillstack.operators.tags import combined_tags, url_combined_tags
+from quillstack.operators.word_search import search_words
 from quillstack.plans import mail_jobs
 from quillstack.plans.inputs import read_table, snapshot_records, store_root
 from quillstack.plans.open_groups import open_groups
@@ -102,6 +103,27 @@ def ingest_snapshots_job(spark: SparkSession, tables_dir: str, store_dir: str |
     return ingest_snapshot_records(snapshot_records(spark, tables_dir), root)
 
 
+def daily_ingest_counts(parsed: DataFrame) -> DataFrame:
+    """What an ingest run at the end of each day meets: new, already ingested and rejected files.
+
+    ``parsed`` has one row per landed file. Files stay in the landing folder,
+    so each run sees those of earlier days again. Runs are days on which a
+    file was modified; the running totals go over one row per day.
+    """
+    days = parsed.groupBy(F.col("ingest_ts").cast("date").alias("run_date")).agg(
+        F.count_if(F.col("reason").isNull()).alias("new_files"), F.count_if(F.col("reason").isNotNull()).alias("bad"))
+    so_far = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("run_date", "new_files", (F.sum("new_files").over(so_far) - F.col("new_files")).alias("already_ingested"),
+                       F.sum("bad").over(so_far).alias("rejected"))
+
+
+def snapshot_ingest_counts_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write and return the counts of every day's ingest run."""
+    path = os.path.join(store_dir or store_root(spark, tables_dir, "snapshot_ingest_counts"), "ingest_counts")
+    store_io.write_version(daily_ingest_counts(_tab_store(spark, tables_dir).parsed), path)
+    return store_io.read_version(spark, path)
+
+
 # --- persistence ----------------------------------------------------------------
 
 def persist_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -256,6 +278,15 @@ def open_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_groups(read_table(spark, tables_dir, "open_requests"), s.first_declarations)
 
 
+def search_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tabs and messages that have all the words of a row of ``mail_searches``."""
+    tabs = _tab_store(spark, tables_dir).tab.select(
+        F.lit("tab").alias("source"), F.col("url").alias("key"), F.concat_ws(" ", "title", "url").alias("text"))
+    mail = mail_jobs.email_table(spark, tables_dir).select(
+        F.lit("email").alias("source"), F.col("message_id").alias("key"), F.concat_ws(" ", "subject", "body").alias("text"))
+    return search_words(tabs.unionByName(mail), read_table(spark, tables_dir, "mail_searches"))
+
+
 # --- SQL ------------------------------------------------------------------------
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

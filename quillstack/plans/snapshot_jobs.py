@@ -16,7 +16,7 @@ from quillstack.operators import groups as G
 from quillstack.operators import tabs as TB
 from quillstack.operators import tags as TG
 from quillstack.plans.inputs import read_table, snapshot_records
-from quillstack.plans.stored_tables import add_groups, new_store, upsert_tabs
+from quillstack.plans.stored_tables import add_groups, merge_snapshots, new_store, upsert_tabs
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import snapshot_shapes as SH
 from quillstack.sources.snapshot_files import scan_snapshot_files
@@ -252,8 +252,26 @@ def membership_insert_job(spark: SparkSession, tables_dir: str, store_dir: str |
     return read_store_table(spark, root, "tab_group_tab")
 
 
+def merge_snapshots_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                        since: str = "2025-01-01") -> DataFrame:
+    """Store the files modified before ``since`` (UTC), then merge all later ones and report what that changed."""
+    root = store_dir or new_store(spark, tables_dir, "merge_snapshots")
+    parsed = store(spark, tables_dir, shared=True).parsed
+    late = F.col("ingest_ts") >= F.lit(since).cast("timestamp_ntz")
+    earlier = TabStore(parsed.where(~late))
+    upsert_tabs(earlier.entries, root)
+    add_groups(earlier.first_declarations, root)
+    return merge_snapshots(TabStore(parsed.where(late)), root)
+
+
 # --- groups -------------------------------------------------------------------
 
+def group_tab_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each group name's URLs, weighed by how many of its versions hold them."""
+    s = store(spark, tables_dir, shared=True)
+    return G.tab_weights(G.group_versions(s.tab_group), s.group_links)
+
+
 def groups_by_name_job(spark: SparkSession, tables_dir: str, name: str = READING_LIST) -> DataFrame:
     """Stored groups whose name matches ``name`` ignoring case."""
     return G.groups_by_name(store(spark, tables_dir).tab_group, name).select("id", "name", "saved_at")
@@ -352,3 +370,9 @@ def urls_by_tags_ignore_case_job(spark: SparkSession, tables_dir: str,
                                  tags: tuple[str, ...] = ("READING", "list")) -> DataFrame:
     """URLs carrying all the given tags, ignoring case."""
     return TG.urls_by_tags(_url_tags(spark, tables_dir), list(tags), ignore_case=True)
+
+
+def auto_tag_tabs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tag for each ungrouped tab: the most common one of its domain."""
+    s = store(spark, tables_dir, shared=True)
+    return TG.suggest_tags(s.tab, s.group_links, TG.link_tag_pairs(s.group_links))

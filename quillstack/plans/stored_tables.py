@@ -8,6 +8,7 @@ readable until then.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from quillstack.operators.groups import group_insert, membership_insert
 from quillstack.operators.mail import merge_emails
 from quillstack.operators.tabs import merge_tabs
 from quillstack.plans.inputs import store_root
+from quillstack.plans.tab_store import TabStore
 from quillstack.session import fresh_subdir
 from quillstack.sources.store_io import read_store_table, read_version, write_version
 
@@ -52,3 +54,26 @@ def add_groups(first_decls: DataFrame, root: str) -> None:
     write_version(settled.unionByName(membership_insert(new).select(*links.columns)),
                   os.path.join(root, "tab_group_tab"))
     write_version(groups.unionByName(group_insert(new)), os.path.join(root, "tab_group"))
+
+
+def merge_snapshots(batch: TabStore, root: str) -> DataFrame:
+    """Merge a batch of snapshot files into the tab tables under ``root``, and count what changed.
+
+    One row per table: rows before, inserted, updated and after. A stored tab
+    counts as updated if the batch has its URL, whether or not its title changed.
+    """
+    spark, names = batch.parsed.sparkSession, ("tab", "tab_group", "tab_group_tab")
+    before = {name: read_store_table(spark, root, name) for name in names}
+    upsert_tabs(batch.entries, root)
+    add_groups(batch.first_declarations, root)
+
+    def counted(name: str, what: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table_name"), F.lit(what).alias("what"), "n")
+
+    counts = [counted(name, "before", before[name]) for name in names]
+    counts += [counted(name, "after", read_store_table(spark, root, name)) for name in names]
+    counts.append(counted("tab", "updated", before["tab"].join(batch.entries.select("url"), "url", "left_semi")))
+    old, updated, new = (F.coalesce(F.sum(F.when(F.col("what") == what, F.col("n"))), F.lit(0).cast("bigint"))
+                         for what in ("before", "updated", "after"))
+    return reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        old.alias("rows_before"), (new - old).alias("inserted"), updated.alias("updated"), new.alias("rows_after"))
