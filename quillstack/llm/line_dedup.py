@@ -6,7 +6,8 @@ follow them: one line first, then two, four and so on, each rank from a pair
 of ranks of the round before. Positions that share the lines of a passage of
 at least ``MIN_WORDS`` words stand together in that order, an interval of
 common prefixes. The first of them is the original; the passages at the
-others are deleted, and overlapping ones add up to whole repeated runs.
+others are deleted. Compared are the shortest passages from each line on and
+up to each line, which together cover every line of a repeated run.
 
 Two things keep the array small. A passage can only repeat if each of its
 lines does, so only stretches of repeated lines with enough words take part.
@@ -39,22 +40,28 @@ def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     """Positions in stretches of repeated lines that are long enough.
 
     ``need`` is the number of lines that make up ``min_words`` words from
-    here, null where the stretch ends before. A row listed twice counts once.
+    here, null where the stretch ends before. ``back`` is the same for the
+    lines up to here, null also where ``need`` of the first of them already
+    names that passage. A row listed twice counts once.
     """
     repeated = lines.groupBy("id", "check").agg(F.count("*").alias("n")).where("n > 1").select("id", "check")
     # Read back, the counts leave the join free to split a line that a large share of the documents has.
     repeated = stored_copy(repeated, "repeated")
     doc = Window.partitionBy("doc_id", "copy").orderBy("place")
     stretch = Window.partitionBy("doc_id", "copy", "stretch")
-    before = stretch.orderBy("before")
     rows = lines.join(repeated, ["id", "check"])
     rows = rows.withColumn("again", F.coalesce(F.lag("place").over(doc) == F.col("place"), F.lit(False))).where("not again")
     rows = rows.withColumn("stretch", F.col("place") - F.row_number().over(doc))
     rows = rows.withColumn("before", F.sum("words").over(stretch.orderBy("place")) - F.col("words"))
     rows = rows.withColumn("total", F.sum("words").over(stretch)).where(F.col("total") >= min_words)
-    need = F.count("*").over(before.rangeBetween(0, min_words - 1))
-    return rows.withColumn("need", F.when(F.col("total") - F.col("before") >= min_words, need)).select(
-        "doc_id", "copy", "stretch", "place", "line", "id", "check", "need")
+    rows = rows.withColumn("after", F.col("total") - F.col("before") - F.col("words"))
+    onward = stretch.orderBy("before").rangeBetween(0, min_words - 1)
+    backward = stretch.orderBy("after").rangeBetween(0, min_words - 1)
+    need = F.when(F.col("total") - F.col("before") >= min_words, F.count("*").over(onward))
+    # Without its last line, the passage up to here still has enough words: no passage from a line on is the same.
+    longer = F.col("before") - F.min("before").over(backward) >= min_words
+    return rows.withColumn("need", need).withColumn("back", F.when(longer, F.count("*").over(backward))).select(
+        "doc_id", "copy", "stretch", "place", "line", "id", "check", "need", "back")
 
 
 def _ranked(rows: DataFrame, *keys: str) -> DataFrame:
@@ -76,7 +83,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     at = ["doc_id", "copy", "stretch", "place"]
     positions = stored_copy(_stretches(stored_copy(_line_table(docs), "lines"), min_words), "positions")
     # A passage of n lines is known by the ranks of its first and last 2^k lines, 2^k <= n < 2^(k+1).
-    passages = positions.where("need is not null").select(*at, "need")
+    up_to_here = F.struct((F.col("place") - F.col("back") + 1).cast("int").alias("place"), F.col("back").alias("need"))
+    passages = positions.select("doc_id", "copy", "stretch", F.inline(F.array(F.struct("place", "need"), up_to_here)))
+    passages = passages.where("need is not null")
     longest = passages.agg(F.max("need")).first()[0] or 0
     ranks = stored_copy(_ranked(positions.select(*at, "id", "check"), "id", "check"), "ranks")
     following = Window.partitionBy("doc_id", "copy", "stretch").orderBy("place")
@@ -109,7 +118,8 @@ def _runs(positions: DataFrame, later: DataFrame) -> DataFrame:
     """Merge overlapping passages into runs of lines, listed per document."""
     so_far = (Window.partitionBy("doc_id", "copy", "stretch").orderBy("place")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    covered = (positions.drop("need").join(later, ["doc_id", "copy", "stretch", "place"], "left")
+    at = ["doc_id", "copy", "stretch", "place"]
+    covered = (positions.drop("need", "back").join(later.groupBy(*at).agg(F.max("need").alias("need")), at, "left")
                .withColumn("upto", F.max(F.col("place") + F.col("need")).over(so_far))
                .where("upto > place"))
     doc = Window.partitionBy("doc_id", "copy").orderBy("place")

@@ -80,20 +80,20 @@ def test_components_of_a_long_chain(spark):
 
 
 def _cut(rows, min_words):
-    """Delete every passage of just enough lines that an earlier position has too."""
-    seen, places = {}, []
+    """Delete every run of lines with enough words that starts at an earlier position too, as far as it goes."""
+    seen, places = set(), []
     for doc, text in sorted({r for r in rows if r[0] is not None and r[1] is not None}):
         lines = [(n, line.strip(" ")) for n, line in enumerate(text.split("\n")) if line.strip(" ")]
         for i in range(len(lines)):
-            words, j = 0, i
-            while j < len(lines) and words < min_words:
-                words += len(re.split(" +", lines[j][1]))
-                j += 1
-            if words >= min_words:
-                passage = tuple(line for _, line in lines[i:j])
-                if passage in seen:
-                    places.append((doc, lines[i][0], lines[j - 1][0]))
-                seen.setdefault(passage, doc)
+            words, run, end = 0, 0, None
+            for n, line in lines[i:]:
+                words += len(re.split(" +", line))
+                run = hash((run, line))
+                if words >= min_words:
+                    end = n if run in seen else end
+                    seen.add(run)
+            if end is not None:
+                places.append((doc, lines[i][0], end))
     out = []
     for doc, text in rows:
         gone = {n for d, a, b in places if d == doc for n in range(a, b + 1)}
@@ -124,6 +124,12 @@ def test_repeated_lines_match_brute_force(spark):
     assert sorted(((r.doc_id, r.text, r.removed_lines) for r in found.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_a_repeated_run_goes_to_its_last_line(spark):
+    run = "\n".join(" ".join(WORDS[at:at + n]) for at, n in ((0, 30), (30, 30), (60, 5)))
+    found = line_dedup.remove_repeated_lines(_docs(spark, [(1, run), (2, f"{run}\nmore")])).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in found) == [(1, run, 0), (2, "more", 3)]
+
+
 def test_nothing_repeats(spark):
     for rows in ([], [(1, "a b c")], [(1, None), (2, "")]):
         found = line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()
