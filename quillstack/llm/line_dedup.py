@@ -23,17 +23,20 @@ from pyspark.sql import functions as F
 from quillstack.session import stored_copy
 
 MIN_WORDS = 50
+#: What separates words.
+_SPACE = " \t\n\v\f\r"
 
 
 def _line_table(docs: DataFrame) -> DataFrame:
     """Lines with a word: document, line number, place among them, id (two hashes) and words."""
     lines = F.filter(
         F.transform(F.split("text", "\n"), lambda line, n: F.struct(n.alias("line"), F.trim(line).alias("text"))),
-        lambda x: x["text"] != "")
+        lambda x: F.trim(x["text"], F.lit(_SPACE)) != "")
     listed = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), F.posexplode(lines).alias("place", "x"))
     return listed.select("doc_id", "copy", "place", "x.line", F.xxhash64("x.text").alias("id"),
-                         F.hash("x.text").alias("check"), F.size(F.split("x.text", " +")).alias("words"))
+                         F.hash("x.text").alias("check"),
+                         F.size(F.split(F.trim("x.text", F.lit(_SPACE)), f"[{_SPACE}]+")).alias("words"))
 
 
 def _stretches(lines: DataFrame, min_words: int) -> DataFrame:

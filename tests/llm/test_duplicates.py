@@ -130,6 +130,12 @@ def test_a_repeated_run_goes_to_its_last_line(spark):
     assert sorted((r.doc_id, r.text, r.removed_lines) for r in found) == [(1, run, 0), (2, "more", 3)]
 
 
+def test_words_between_tabs_count(spark):
+    table = "\t" + "\t".join(WORDS[:60]) + "\r"
+    found = line_dedup.remove_repeated_lines(_docs(spark, [(1, table), (2, f"{table}\n\t\nmore")])).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in found) == [(1, table, 0), (2, "\t\nmore", 1)]
+
+
 def test_nothing_repeats(spark):
     for rows in ([], [(1, "a b c")], [(1, None), (2, "")]):
         found = line_dedup.remove_repeated_lines(_docs(spark, rows)).collect()
