@@ -7,7 +7,8 @@ passages, each a query that retrieves all items scoring at least
 item needs one of its own key terms (the others alone stay below the
 threshold), and a block of items is scored only if its highest weights for the
 passage's terms reach the threshold. A retrieved item counts as leaked if the
-passage also repeats its question and its answer word for word.
+passage also repeats most of its text word for word; where the benchmark has
+answers of their own, most of the text and most of the answer.
 """
 
 from __future__ import annotations
@@ -54,18 +55,6 @@ def split_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "surrogatepass").translate(_ASCII_MARKS).split()
 
 
-def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
-    """An item's words up to its last sentence, and those of its last sentence.
-
-    An item of one sentence is a question without an answer.
-    """
-    parts = re.split(r"(?<=[.!?:])\s+|\n+", text)
-    parts = [words for part in parts if (words := split_words(part))]
-    if len(parts) < 2:
-        return (parts[0] if parts else []), []
-    return [word for part in parts[:-1] for word in part], parts[-1]
-
-
 def _shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[i:] for i in range(size))))
 
@@ -73,8 +62,10 @@ def _shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
 class ItemIndex:
     """BM25 inverted index of benchmark items; picklable, so that tasks carry it along."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        parts = [(item_id, *question_and_answer(text)) for item_id, text in items]
+    def __init__(self, items: list[tuple]):
+        """``items`` are ids with a text, and with an answer (or None) where the text is only the question."""
+        parts = [(item_id, split_words(text), split_words("".join(a or "" for a in answer)))
+                 for item_id, text, *answer in items]
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [p[0] for p in parts]
         self.parts = []
@@ -154,19 +145,23 @@ class ItemIndex:
 
 def _indexes(benchmark: DataFrame, index_chars: int) -> Iterator[ItemIndex]:
     """Indexes of parts of the benchmark, each of about ``index_chars`` characters at most."""
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
-    parts = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // index_chars
+    texts = [c for c in ("text", "answer") if c in benchmark.columns]
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), *texts)
+    parts = 1 + (items.agg(F.sum(F.length(F.concat_ws(" ", *texts)))).first()[0] or 0) // index_chars
     for n in range(parts):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == n)
-        yield ItemIndex([tuple(row) for row in part.orderBy("item_id", "text").collect()])
+        part = items.where(F.pmod(F.xxhash64("item_id", *texts), F.lit(parts)) == n)
+        yield ItemIndex([tuple(row) for row in part.orderBy("item_id", *texts).collect()])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, index_chars: int = INDEX_CHARS) -> DataFrame:
     """One row per document and benchmark item it repeats.
 
     Columns: ``doc_id``, ``item_id``, ``score``, ``question_overlap`` and
-    ``answer_overlap``. Case and punctuation don't matter. Null and empty texts
-    repeat nothing and are not repeated. Repeated items are each reported.
+    ``answer_overlap``. ``benchmark`` has ``item_id``, ``text`` and, if the text
+    is only a question, ``answer``; without one, ``question_overlap`` is that of
+    the whole text and ``answer_overlap`` is 1. Case and punctuation don't
+    matter. Null and empty texts repeat nothing and are not repeated. Repeated
+    items are each reported.
     """
     def search(index: ItemIndex) -> DataFrame:
         return map_slices(

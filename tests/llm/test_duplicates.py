@@ -172,3 +172,13 @@ def test_a_passage_of_common_words_is_no_leak():
     assert [leak.item_id for leak in index.leaks("so the cat sat on the warm mat it was very happy there again")] == [1]
     assert index.leaks("It was very happy there. On the mat sat the cat, the warm cat.") == []
     assert index.leaks("The cat sat on the warm mat. Nobody knows how it was.") == []  # the answer is not there
+
+
+def test_one_changed_word_does_not_hide_an_item():
+    text = "The cat sat on the warm mat all day and watched the rain run down the old window. It was very happy there."
+    near = text.replace("happy", "sad")
+    assert [leak.item_id for leak in decontaminate.ItemIndex([(1, text), (2, "Another item.")]).leaks(near)] == [1]
+    question, answer = text.split(". ")  # an answer of its own has to be there too
+    index = decontaminate.ItemIndex([(1, question, answer), (2, "Another item.", None)])
+    assert index.leaks(near) == []
+    assert [leak.item_id for leak in index.leaks(f"{text} another item")] == [1, 2]
