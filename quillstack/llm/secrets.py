@@ -37,16 +37,20 @@ SENSITIVE = {
 }
 #: Words that make a name harmless: it tells where or what a secret is, not the secret.
 HARMLESS = {"path", "file", "url", "uri", "name", "id", "length", "type", "count", "public", "label", "field"}
-PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|<.*>|\$\{.*\}|%\(.*\)s|changeme|example|placeholder|todo|none|null|"
+PLACEHOLDER = re.compile(r"(?i)^(?:<.*>|\$\{.*\}|%\(.*\)s|changeme|example|placeholder|todo|none|null|"
                          r"true|false|your[-_ ].*)$")
 MIN_SCORE = 0.6
 
-_NAME = r"[A-Za-z_][A-Za-z0-9_.-]{0,79}"
+# Quantifiers are possessive and names start where no other character of a name stands before, so that time is linear.
+_NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
 # name = value, name: value, "name": value, name := value, name => value, at most one per statement
-_STATEMENT = re.compile(rf"""["']?(?P<name>{_NAME})["']?[ \t]{{0,8}}(?::=|=>|[:=])[ \t]{{0,8}}(?![=>])""")
-_TERM = re.compile(rf"""[ \t]{{0,8}}(?:"(?P<double>[^"\\\n]{{0,4096}})"|'(?P<single>[^'\\\n]{{0,4096}})'|"""
+_STATEMENT = re.compile(rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{_NAME})["']?[ \t]*+(?::=|=>|[:=](?![=>:]))[ \t]*+""")
+_TERM = re.compile(rf"""(?:"(?P<double>(?:[^"\\\n]++|\\.)*+)"|'(?P<single>(?:[^'\\\n]++|\\.)*+)'|"""
                    rf"""(?P<ref>\$?\{{?{_NAME}\}}?))""")
-_PLUS = re.compile(r"[ \t]{0,8}[+.][ \t]{0,8}(?=[\"'$A-Za-z_])")
+_PLUS = re.compile(r"[ \t]*+[+.][ \t]*+(?=[\"'$A-Za-z_])")
+_ESCAPE = re.compile(r"\\(.)")
+#: First and last line of a key file, the only parts of it with blanks.
+_KEY_MARK = re.compile(r"-----(?:BEGIN|END) [A-Z0-9 ]++-----")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 
@@ -65,44 +69,66 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w, 0.0) for w in set(words)))
 
 
-def value_score(value: str) -> float:
-    """How much a literal looks like a secret: long, varied and no placeholder, 0 to 1."""
-    if len(value) < 8 or " " in value or PLACEHOLDER.match(value):
+class Value(NamedTuple):
+    """What the score of a value depends on. Joined values stay small, however often they repeat their parts."""
+    chars: Counter
+    edges: str  # the value, or the first and last characters of a long one
+
+    @classmethod
+    def of(cls, literal: str) -> Value:
+        if "\\" in literal:
+            literal = _ESCAPE.sub(r"\1", literal)
+        if "-----" in literal:
+            literal = _KEY_MARK.sub("", literal)
+        return cls(Counter(literal), _edges(literal))
+
+    def __add__(self, other: Value) -> Value:
+        return Value(self.chars + other.chars, _edges(self.edges + other.edges))
+
+
+def _edges(value: str) -> str:
+    return value if len(value) <= 32 else value[:16] + value[-16:]
+
+
+def value_score(value: Value) -> float:
+    """How much a value looks like a secret: long, varied and no placeholder, 0 to 1."""
+    n = value.chars.total()
+    if n < 8 or " " in value.chars or PLACEHOLDER.match(value.edges):
         return 0.0
-    n = len(value)
-    entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
+    entropy = -sum(c / n * math.log2(c / n) for c in value.chars.values())
     return min(1.0, entropy / 3.5)
 
 
-def assigned_literals(text: str) -> list[tuple[str, str, int, int]]:
+def assigned_literals(text: str) -> list[tuple[str, Value, int, int]]:
     """(name, value, start, end) of each assignment, names replaced by what they were assigned before.
 
     The range covers the literals on the right-hand side; an assignment
     without a literal of its own names its value's first place.
     """
-    constants: dict[str, tuple[str, int, int]] = {}
+    constants: dict[str, tuple[Value, int, int]] = {}
     found = []
     for statement in _STATEMENT.finditer(text):
-        at, value, start, end = statement.end(), [], None, None
+        name, at = statement["name"], statement.end()
+        value, start, end = None, None, None
         while term := _TERM.match(text, at):
-            literal = term["double"] if term["double"] is not None else term["single"]
-            if literal is not None:
-                group = "double" if term["double"] is not None else "single"
-                value.append(literal)
+            group = term.lastgroup
+            if group != "ref":
+                part = Value.of(term[group])
                 start, end = term.start(group) if start is None else start, term.end(group)
             elif known := constants.get(term["ref"].strip("${}")):
-                value.append(known[0])
+                part = known[0]
                 if start is None:
                     start, end = known[1:]
             else:
-                value = []
+                value = None
                 break
+            value = part if value is None else value + part
             if not (plus := _PLUS.match(text, term.end())):
                 break
             at = plus.end()
-        if value and start is not None:
-            constants[statement["name"]] = ("".join(value)[:4096], start, max(start, end))
-            found.append((statement["name"], *constants[statement["name"]]))
+        if value is not None:
+            constants[name] = (value, start, max(start, end))
+            found.append((name, *constants[name]))
     return found
 
 
