@@ -1,8 +1,9 @@
 """Credentials left in texts.
 
 Known formats are found by pattern. Beyond those, source code and
-configuration in a text is read as assignments: a name, and a string literal
-or an expression over literals and names assigned before. Each literal that
+configuration in a text is read as assignments: a name, and a string literal,
+an expression over literals and names assigned before, or a value without
+quotes that ends its line or stands before a comment. Each literal that
 reaches a name is scored by how sensitive the name sounds and how random the
 value looks, so ``prefix = "k9Q"; db_passphrase = prefix + "x7..."`` is found
 although neither line alone tells.
@@ -48,6 +49,12 @@ _STATEMENT = re.compile(rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{_NAME})["']?[
 _TERM = re.compile(rf"""(?:"(?P<double>(?:[^"\\\n]++|\\.)*+)"|'(?P<single>(?:[^'\\\n]++|\\.)*+)'|"""
                    rf"""(?P<ref>\$?\{{?{_NAME}\}}?))""")
 _PLUS = re.compile(r"[ \t]*+[+.][ \t]*+(?=[\"'$A-Za-z_])")
+#: After a name, what makes it a part of a longer value.
+_GLUED = re.compile(r"""[^\s;,+.)\]}"']""")
+_BARE = re.compile(r"""(?!["'])[^\s;,]++(?:[;,]++[^\s;,]++)*+""")
+_BARE_END = re.compile(r"[;,]*+[ \t\r]*+(?:\n|\Z|(?<=[ \t])(?:#|;|//))")
+#: A call or an attribute, which stands for a value that is not in the text.
+_CODE = re.compile(r"[A-Za-z_.]++\(.*\)|[A-Za-z_]++(?:\.[A-Za-z_]++)++")
 _ESCAPE = re.compile(r"\\(.)")
 #: First and last line of a key file, the only parts of it with blanks.
 _KEY_MARK = re.compile(r"-----(?:BEGIN|END) [A-Z0-9 ]++-----")
@@ -107,6 +114,9 @@ def assigned_literals(text: str) -> list[tuple[str, Value, int, int]]:
     """
     constants: dict[str, tuple[Value, int, int]] = {}
     found = []
+    # Ends of the last values without quotes: of any name, and of a sensitive one. Assignments inside the
+    # first count only for sensitive names, inside the second not at all.
+    any_end = sensitive_end = 0
     for statement in _STATEMENT.finditer(text):
         name, at = statement["name"], statement.end()
         value, start, end = None, None, None
@@ -115,7 +125,7 @@ def assigned_literals(text: str) -> list[tuple[str, Value, int, int]]:
             if group != "ref":
                 part = Value.of(term[group])
                 start, end = term.start(group) if start is None else start, term.end(group)
-            elif known := constants.get(term["ref"].strip("${}")):
+            elif (known := constants.get(term["ref"].strip("${}"))) and not _GLUED.match(text, term.end()):
                 part = known[0]
                 if start is None:
                     start, end = known[1:]
@@ -126,6 +136,15 @@ def assigned_literals(text: str) -> list[tuple[str, Value, int, int]]:
             if not (plus := _PLUS.match(text, term.end())):
                 break
             at = plus.end()
+        if value is None and statement.end() >= sensitive_end:
+            sensitive = name_score(name) >= MIN_SCORE
+            if (sensitive or statement.end() >= any_end) and (bare := _BARE.match(text, statement.end())):
+                any_end = max(any_end, bare.end())
+                if sensitive:
+                    sensitive_end = bare.end()
+                if _BARE_END.match(text, bare.end()) and not _CODE.fullmatch(bare[0]):
+                    literal = bare[0].rstrip("\"'")  # of a string around the assignment
+                    value, start, end = Value.of(literal), bare.start(), bare.start() + len(literal)
         if value is not None:
             constants[name] = (value, start, max(start, end))
             found.append((name, *constants[name]))
@@ -140,14 +159,13 @@ def find_spans(text: str | None) -> list[Span]:
     spans += [Span(*m.span(), "hex", 1.0) for m in HEX.finditer(text)]
     if ":" in text or "=" in text:
         spans += [Span(*m.span(), "assign", 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_CHARS]
-        if '"' in text or "'" in text:
-            taken = _merged(spans)
-            literals = {}
-            for name, value, start, end in assigned_literals(text):
-                if (score := name_score(name) * value_score(value)) >= MIN_SCORE:
-                    literals[start, end] = max(score, literals.get((start, end), 0.0))
-            spans += [Span(*place, "literal", score) for place, score in literals.items()
-                      if not _overlaps(taken, *place)]
+        taken = _merged(spans)
+        literals = {}
+        for name, value, start, end in assigned_literals(text):
+            if (score := name_score(name) * value_score(value)) >= MIN_SCORE:
+                literals[start, end] = max(score, literals.get((start, end), 0.0))
+        spans += [Span(*place, "literal", score) for place, score in literals.items()
+                  if not _overlaps(taken, *place)]
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
