@@ -2,7 +2,7 @@
 
 Patterns propose spans, checksums confirm them (Luhn for payment cards,
 mod-97 for bank accounts, value ranges for addresses and phone numbers), and
-words shortly before a span raise its score. Plain patterns come first and
+words shortly before or after a span raise its score. Plain patterns come first and
 always count. Stricter ones then look for what the plain ones swallow or
 miss, such as a card number right after a phone number, and count if their
 score reaches ``MIN_SCORE``.
@@ -20,6 +20,8 @@ KINDS = ("email", "ip", "card", "phone", "iban", "ssn")
 MIN_SCORE = 0.5
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARS = 40
+#: A word right before a number that says what else it is. Context then counts only if it follows the last match.
+OTHER_NUMBER = r"(?:order|invoice|parcel|ticket|serial)(?:\x20(?:no|number|id))?[\x20.:#]*$"
 
 
 class Pattern(NamedTuple):
@@ -95,26 +97,35 @@ def _confirmed(kind: str, match: Column) -> Column:
 def _matches(text: Column, pattern: Pattern, plain: bool) -> Column:
     """Confirmed matches, leftmost first and without overlaps, with positions in code points.
 
-    Positions add up from the matches and the texts between them.
+    Positions add up from the matches and the texts between them, and so does
+    the context before a match. A look ahead takes the context after it.
     """
     gaps = F.split(text, pattern.regex, -1)
     hits = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
+    context = F.regexp_extract_all(text, F.lit(f"(?:{pattern.regex})(?=((?s:.{{0,{CONTEXT_CHARS}}})))"), F.lit(1))
+
+    def last(part):
+        return F.right(part, F.lit(CONTEXT_CHARS))
 
     def add(seen, piece):
         start = seen["at"] + F.length(piece["gap"])
         end = start + F.length(piece["hit"])
-        near = F.lower(F.right(piece["gap"], F.lit(CONTEXT_CHARS))).rlike(pattern.context)
+        before = last(F.concat(seen["before"], last(piece["gap"])))
+        around = F.lower(before).rlike(pattern.context) | F.lower(piece["after"]).rlike(pattern.context)
+        gap = F.lower(last(piece["gap"]))
+        near = gap.rlike(pattern.context) | (around & ~gap.rlike(OTHER_NUMBER))
         score = F.lit(pattern.score) + F.when(near, CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(pattern.kind)).alias("kind"),
                         F.least(score, F.lit(1.0)).alias("score"), F.lit(plain).alias("plain"))
         # The text after the last match comes without one.
         keep = piece["hit"].isNotNull() & _confirmed(pattern.kind, piece["hit"]) & (F.lit(plain) | (score >= MIN_SCORE))
         return F.struct(F.coalesce(end, start).alias("at"),
+                        last(F.concat(before, F.coalesce(piece["hit"], F.lit("")))).alias("before"),
                         F.when(keep, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    pieces = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add,
-                        lambda seen: seen["spans"])
+    pieces = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), context.alias("after"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("spans"))
+    found = F.aggregate(pieces, nothing, add, lambda seen: seen["spans"])
     likely = text.contains(pattern.needs) if pattern.needs else text.rlike("[0-9]{2}")
     return F.when(likely, found).otherwise(F.array().cast(_SPANS))
 
