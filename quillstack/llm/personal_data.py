@@ -126,7 +126,7 @@ def _matches(text: Column, pattern: Pattern, plain: bool) -> Column:
     pieces = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), context.alias("after"))
     nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("spans"))
     found = F.aggregate(pieces, nothing, add, lambda seen: seen["spans"])
-    likely = text.contains(pattern.needs) if pattern.needs else text.rlike("[0-9]{2}")
+    likely = text.contains(pattern.needs) if pattern.needs else text.rlike(r"[0-9][\x20-]?[0-9]")
     return F.when(likely, found).otherwise(F.array().cast(_SPANS))
 
 
