@@ -42,6 +42,11 @@ def test_language_of_odd_texts(spark):
     assert {r.lang for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_all_documents(spark):
+    docs = spark.createDataFrame([(i, word, "en") for i, word in enumerate(PLAIN)], "doc_id long, text string, lang string")
+    assert len(language.fit(docs, 5).grams) == len(language.fit(docs).grams)
+
+
 def test_kneser_ney_sums_to_one():
     counts = {"  a": 3, " ab": 2, " ac": 1, "ab ": 2, "ac ": 1}
     probability, left = language.kneser_ney(counts)
