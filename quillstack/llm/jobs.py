@@ -1,7 +1,7 @@
 """The text operators applied to the tables of a folder.
 
 Each job takes the session and the folder that holds ``documents.parquet``
-(and ``labels.parquet`` or ``benchmark.parquet`` where named) and covers every
+(and ``labels.parquet``, ``benchmark.parquet`` or ``pages.parquet`` where named) and covers every
 document. Vocabulary files are read from the folder that the environment
 variable ``TOKENIZER_DIR`` names.
 """
@@ -24,9 +24,10 @@ from quillstack.llm import (
     simhash,
     token_counts,
     toxicity,
+    web_archive,
 )
 from quillstack.plans.inputs import read_table
-from quillstack.session import stored_copy
+from quillstack.session import checkpoint_dir, fresh_subdir, stored_copy
 
 
 def vocabulary(name: str) -> str:
@@ -121,3 +122,11 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive every page as WARC files in ``archive_dir`` (default: a new shared folder), and list what they hold."""
+    folder = archive_dir or fresh_subdir(checkpoint_dir(spark), "web-archive")
+    web_archive.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    captures = web_archive.capture_histories(web_archive.read_archive(spark, folder))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "place")
