@@ -83,6 +83,39 @@ def membership_insert(first_decls: DataFrame) -> DataFrame:
                     "tab_id", "group_id", "position", "added_at", "url"))
 
 
+def _first_seen() -> Column:
+    """Place of a group's first declaration in arrival order."""
+    return F.struct("modified_at", "path", "file_id", "group_index").alias("first_seen")
+
+
+def group_rows(first_decls: DataFrame) -> DataFrame:
+    """The rows that a batch adds to the stored ``tab_group`` table, with ``first_seen``."""
+    return first_decls.select(
+        F.col("url_hash").alias("id"), "name", "tags", "url_hash", "saved_at",
+        F.col("ingest_ts").alias("created_at"), F.col("ingest_ts").alias("updated_at"), _first_seen())
+
+
+def link_rows(first_decls: DataFrame) -> DataFrame:
+    """The rows that a batch adds to the stored ``tab_group_tab`` table, with their group's ``first_seen``."""
+    links = first_decls.select(F.col("url_hash").alias("group_id"), F.col("ingest_ts").alias("added_at"), _first_seen(),
+                               F.explode("links").alias("l"))
+    tab_id = content_id(F.col("l.url"))
+    return links.select(link_id(F.col("group_id"), tab_id).alias("id"), tab_id.alias("tab_id"), "group_id",
+                        F.col("l.position").cast("int").alias("position"), "added_at", "first_seen")
+
+
+def merged_groups(rows: DataFrame) -> DataFrame:
+    """One row per group from the rows of any batches: that of its first declaration."""
+    others = [c for c in rows.columns if c not in ("id", "first_seen")]
+    return rows.groupBy("id").agg(F.min(F.struct("first_seen", *others)).alias("g")).select("id", "g.*").select(*rows.columns)
+
+
+def merged_links(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links of each group's first declaration, from the link and group rows of any batches."""
+    first = groups.groupBy(F.col("id").alias("group_id")).agg(F.min("first_seen").alias("first_seen"))
+    return links.join(first, ["group_id", "first_seen"], "left_semi").dropDuplicates(["id"]).select(*links.columns)
+
+
 def name_key(name: Column) -> Column:
     """Names compare by lower-casing the whole name, without trimming."""
     return lower_case(name)

@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillstack.functions.fingerprint import group_hash
-from quillstack.functions.time import utc_wall_clock
-from quillstack.operators.groups import link_id
-from quillstack.operators.ranking import arrival_rank
-from quillstack.session import cut_lineage
+from quillstack.operators.edits import REPLACE, apply_edits
 
 
 def surrogate_ids(tab: DataFrame, tab_group: DataFrame, email: DataFrame) -> DataFrame:
@@ -127,82 +123,12 @@ def cascade_delete(tab: DataFrame, tab_group: DataFrame, links: DataFrame,
 
 def group_rehash(tab_group: DataFrame, links: DataFrame, first_decls: DataFrame,
                  edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply ``replace_urls`` requests in (requested_at, edit_id) order.
-
-    Each request targets the stored group first declared in its file with
-    exactly its name. It is rejected as ``no_group`` without a target,
-    ``no_urls`` for a NULL list, and ``duplicate`` when its new fingerprint is
-    the current fingerprint of another group at that point; otherwise the
-    group takes the new fingerprint (as id too), ``updated_at`` becomes the
-    request time and its links move.
-
-    Whether a request collides depends only on earlier outcomes, so the
-    outcomes are found as a fixed point: assume every request applies, find
-    collisions against the fingerprints each group holds over request order,
-    and repeat with the new outcomes until none changes. After round r every
-    request whose chain of dependencies is shorter than r is settled, so the
-    loop ends; each round is a few joins and is checkpointed.
+    """Apply only the ``replace_urls`` requests (see ``edits.apply_edits``).
 
     Returns (report, new tab_group, new links).
     """
-    requests = edits.where(F.col("action") == "replace_urls").select(
-        "edit_id", "requested_at", "file_id", F.col("group_name").alias("name"), "urls")
-    targets = first_decls.select("file_id", "name", F.col("url_hash").alias("gid"))
-    resolved = requests.join(targets, ["file_id", "name"], "left")
-    ranked = arrival_rank(resolved, ["requested_at", "edit_id"], out="k")
-    ranked = ranked.withColumn("new_hash", F.when(F.col("urls").isNotNull(), group_hash(F.col("urls"))))
-    cand = cut_lineage(
-        ranked.where(F.col("gid").isNotNull() & F.col("urls").isNotNull())
-              .select("edit_id", "k", "gid", "new_hash", "requested_at", F.lit(True).alias("applied")))
-    originals = tab_group.select(F.col("id").alias("gid"), F.col("url_hash").alias("hash"),
-                                 F.lit(0).cast("bigint").alias("start"))
-    while True:
-        events = originals.unionByName(
-            cand.where("applied").select("gid", F.col("new_hash").alias("hash"), F.col("k").alias("start")))
-        intervals = events.withColumn("end", F.lead("start").over(Window.partitionBy("gid").orderBy("start")))
-        holders = intervals.join(cand.select(F.col("new_hash").alias("hash")).distinct(), "hash", "left_semi")
-        c = cand.alias("c")
-        h = holders.alias("h")
-        clash = c.join(h, (F.col("h.hash") == F.col("c.new_hash")) & (F.col("h.gid") != F.col("c.gid"))
-                       & (F.col("h.start") < F.col("c.k"))
-                       & (F.col("h.end").isNull() | (F.col("c.k") <= F.col("h.end"))), "left_semi")
-        clashing = clash.select("edit_id", F.lit(True).alias("_clash"))
-        nxt = cut_lineage(cand.drop("applied").join(clashing, "edit_id", "left")
-                              .select("*", F.col("_clash").isNull().alias("applied")).drop("_clash"))
-        changed = nxt.alias("n").join(cand.alias("o"), "edit_id") \
-                     .where(F.col("n.applied") != F.col("o.applied")).count()
-        cand = nxt
-        if changed == 0:
-            break
-
-    # Old fingerprint of each request: the last applied fingerprint before it.
-    # Requests without a group have none, and are spread by their own id.
-    alone = F.when(F.col("gid").isNull(), F.col("edit_id"))
-    seq_w = Window.partitionBy("gid", alone).orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    timeline = (ranked.join(cand.select("edit_id", "applied"), "edit_id", "left")
-                .withColumn("applied", F.coalesce("applied", F.lit(False)))
-                .withColumn("prev", F.last(F.when(F.col("applied"), F.col("new_hash")), ignorenulls=True).over(seq_w))
-                .withColumn("old_hash", F.when(F.col("gid").isNotNull(), F.coalesce("prev", "gid"))))
-    report = timeline.select(
-        "edit_id",
-        F.when(F.col("applied"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
-        F.when(F.col("gid").isNull(), F.lit("no_group"))
-         .when(F.col("urls").isNull(), F.lit("no_urls"))
-         .when(~F.col("applied"), F.lit("duplicate")).alias("reason"),
-        "old_hash",
-        F.when(F.col("applied"), F.col("new_hash")).alias("new_hash"))
-
-    final = (cand.where("applied")
-             .groupBy("gid").agg(F.max(F.struct("k", "new_hash", "requested_at")).alias("f"))
-             .select("gid", F.col("f.new_hash").alias("final_hash"),
-                     utc_wall_clock(F.col("f.requested_at")).alias("rehashed_at")))
-    g = tab_group.join(final, tab_group["id"] == final["gid"], "left")
-    new_group = g.select(F.coalesce("final_hash", "id").alias("id"), "name", "tags",
-                         F.coalesce("final_hash", "url_hash").alias("url_hash"), "saved_at", "created_at",
-                         F.coalesce("rehashed_at", "updated_at").alias("updated_at"))
-    moved = links.join(final.withColumnRenamed("gid", "group_id"), "group_id", "left")
-    new_group_id = F.coalesce("final_hash", "group_id")
-    new_links = moved.select(link_id(new_group_id, F.col("tab_id")).alias("id"), "tab_id",
-                             new_group_id.alias("group_id"), "position", "added_at",
-                             *[c for c in links.columns if c not in ("id", "tab_id", "group_id", "position", "added_at")])
-    return report, new_group, new_links
+    no_tabs = tab_group.select(F.col("id"), F.lit("").alias("url")).limit(0)
+    requests = edits.where(F.col("action") == REPLACE)
+    done = apply_edits(no_tabs, tab_group, links, first_decls, requests, (REPLACE,))
+    report = done.report.select("edit_id", "status", "reason", F.col("old_id").alias("old_hash"), F.col("new_id").alias("new_hash"))
+    return report, done.tab_group, done.tab_group_tab

@@ -13,13 +13,15 @@ the mail is reduced map-side.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions import mail as M
 from quillstack.functions.columns import computed_once
 from quillstack.functions.fingerprint import content_id
-from quillstack.functions.time import utc_wall_clock
+from quillstack.functions.time import utc_instant, utc_wall_clock
 from quillstack.operators.ranking import arrival_rank
 
 EMAIL_FIELDS = ["sender", "recipient", "subject", "body", "date", "labels"]
@@ -77,13 +79,40 @@ def rejects(parsed: DataFrame) -> DataFrame:
                     F.when(~F.col("date_ok"), F.lit("bad_date")).otherwise(F.lit("bad_body")).alias("reason")))
 
 
+BAD_LINE = "bad_line"
+#: Column in which a JSON reader leaves the text of a line that it cannot read.
+UNREADABLE = "_corrupt_record"
+
+
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """The fields of every fetch with ``reason``, why it cannot be stored, and ``line``, the text of a line that is no message.
+
+    Reasons are ``bad_line``, ``no_id`` (a message without an id), ``bad_date``
+    and ``bad_body``, the first that applies.
+    """
+    line = F.col(UNREADABLE) if UNREADABLE in parsed.columns else F.lit(None).cast("string")
+    reason = (F.when(line.isNotNull(), BAD_LINE).when(F.col("message_id").isNull(), "no_id")
+               .when(~F.col("date_ok"), "bad_date").when(~F.col("body_ok"), "bad_body"))
+    return parsed.select("fetch_seq", "fetched_at", "message_id", *EMAIL_FIELDS, "internal_ts", reason.alias("reason"),
+                         line.alias("line"))
+
+
+def midnight(day: dt.date) -> Column:
+    """The instant at which ``day`` begins in UTC."""
+    return utc_instant(day.year, day.month, day.day)
+
+
 def with_arrival_seq(df: DataFrame) -> DataFrame:
     """Add ``seq``, the 1-based rank of each fetch in arrival order."""
     return arrival_rank(df, MESSAGE_ARRIVAL, out="seq")
 
 
 def last_fetches(normalized_fetches: DataFrame) -> DataFrame:
-    """Each message id from its last readable fetch, with that fetch's place in arrival order."""
+    """Each message id from its last readable fetch, with that fetch's place in arrival order.
+
+    The rows may be results of this function for any batches: an older fetch
+    never replaces a newer one, whatever the order of the batches.
+    """
     last = F.max(F.struct(*MESSAGE_ARRIVAL, *EMAIL_FIELDS))
     return (normalized_fetches.groupBy("message_id").agg(last.alias("e"))
             .select(content_id(F.col("message_id")).alias("id"), "message_id", "e.*"))
@@ -103,16 +132,6 @@ def upsert_counts(existing: DataFrame, batch_fetches: DataFrame) -> DataFrame:
                       F.count_if(F.col("_known").isNotNull()).cast("bigint").alias("updated"))
 
 
-def merge_emails(existing: DataFrame | None, batch_fetches: DataFrame) -> DataFrame:
-    """The email table (``last_fetches``) after a batch of readable fetches, merged by message id.
-
-    A stored row counts as the fetch it was made from, so an older fetch never
-    replaces a newer one, whatever the order of the batches.
-    """
-    fetches = batch_fetches.select("message_id", *MESSAGE_ARRIVAL, *EMAIL_FIELDS)
-    return last_fetches(fetches if existing is None else fetches.unionByName(existing.select(*fetches.columns)))
-
-
 def received_since(normalized_fetches: DataFrame, since_midnight: Column) -> DataFrame:
     """Fetches received at or after a UTC instant; undated fetches are kept.
 

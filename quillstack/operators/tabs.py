@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import content_id
-from quillstack.functions.urls import with_query_param
+from quillstack.functions.urls import with_query_param, without_query_param
 
 
 def tab_sightings(entries: DataFrame) -> DataFrame:
@@ -31,25 +31,20 @@ def tab_upsert(sightings: DataFrame) -> DataFrame:
                             "created_at", "updated_at")
 
 
-def _as_sightings(entries: DataFrame) -> DataFrame:
-    """Entries in the columns of the ``tab`` table, with ``last_seen``, their place in arrival order."""
-    return entries.select("url", "title", "favicon_url",
-                          F.struct("modified_at", "path", "file_id", "position").alias("last_seen"),
-                          F.col("ingest_ts").alias("created_at"), F.col("ingest_ts").alias("updated_at"))
+def tab_rows(entries: DataFrame) -> DataFrame:
+    """The rows that a batch of entries adds to the stored ``tab`` table, one per URL.
 
+    ``last_seen`` is the sighting that a row was made from, by its place in arrival order.
+    """
+    return merged_tabs(entries.select(
+        "url", "title", "favicon_url", F.struct("modified_at", "path", "file_id", "position").alias("last_seen"),
+        F.col("ingest_ts").alias("created_at"), F.col("ingest_ts").alias("updated_at")))
 
-def merge_tabs(existing: DataFrame | None, batch_entries: DataFrame) -> DataFrame:
-    """The ``tab`` table after the entries of a batch of files, merged by URL.
 
-    A stored row counts as the sighting it was made from (``last_seen``), so
-    the result does not depend on how files are split into batches, on the
-    order of the batches, or on a batch that comes twice.
-    """
-    seen = _as_sightings(batch_entries)
-    if existing is not None:
-        seen = seen.unionByName(existing.select(*seen.columns))
+def merged_tabs(rows: DataFrame) -> DataFrame:
+    """One row per URL from the rows of any batches, in any order, even if a batch comes twice."""
     last = F.max(F.struct("last_seen", "title", "favicon_url"))
-    return (seen.groupBy("url")
+    return (rows.groupBy("url")
             .agg(last.alias("last"), F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"))
             .select(content_id(F.col("url")).alias("id"), "last.title", "url", "last.favicon_url",
                     "created_at", "updated_at", "last.last_seen"))
@@ -89,20 +84,57 @@ def _number(small: DataFrame, order: list[Column]) -> DataFrame:
                 .select("rank", *[c for c in small.columns])
 
 
+VIDEO_PAGE = "youtube.com/watch"
+
+
+def captured_seconds(playback: DataFrame) -> DataFrame:
+    """Known playback times: ``file_id``, ``position`` and ``seconds``, once per tab."""
+    return (playback.where(F.col("seconds").isNotNull())
+            .select("file_id", F.col("tab_index").alias("position"), "seconds")
+            .dropDuplicates(["file_id", "position"]))
+
+
+def resume_url(url: Column, seconds: Column) -> Column:
+    """``url`` with query parameter ``t`` set to the floored ``seconds`` if it is a video's and they are known."""
+    is_video = url.contains(VIDEO_PAGE) & seconds.isNotNull()
+    return F.when(is_video, with_query_param(url, "t", F.floor(seconds).cast("bigint").cast("string"))).otherwise(url)
+
+
 def video_resume_urls(entries: DataFrame, playback: DataFrame) -> DataFrame:
-    """Give video tabs a resume URL at their captured playback time.
+    """Give video tabs a resume URL at their captured playback time; other URLs are unchanged."""
+    joined = entries.select("file_id", "position", "url").join(captured_seconds(playback), ["file_id", "position"], "left")
+    return joined.select("file_id", "position", "url", resume_url(F.col("url"), F.col("seconds")).alias("resume_url"))
+
+
+def with_merged_videos(parsed: DataFrame, playback: DataFrame) -> DataFrame:
+    """Parsed files whose video tabs have URLs without a playback time, and ``saved_urls``, each tab's resume URL.
+
+    The playback times of a file are brought together and joined to it, so
+    tabs are changed in place and groups stay within their file.
+    """
+    times = captured_seconds(playback).groupBy("file_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("position", "seconds"))).alias("_times"))
+    timed = parsed.join(times, "file_id", "left")
+    saved = F.transform("tabs", lambda t, i: resume_url(t["url"], F.try_element_at("_times", i)))
+
+    def merged(tab: Column, i: Column) -> Column:
+        url = F.get("saved_urls", i)
+        return tab.withField("url", F.when(url.contains(VIDEO_PAGE), without_query_param(url, "t")).otherwise(url))
+
+    return timed.withColumn("saved_urls", saved).withColumn("tabs", F.transform("tabs", merged)).drop("_times")
+
+
+def merged_video_tabs(files: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per stored tab: its latest title and saved URL, its times, and its numbers of saved URLs and groups.
 
-    A capture is a playback row for the entry's (file, position) with known
-    seconds; identical repeated rows count once. Where the URL contains
-    ``youtube.com/watch`` and a capture exists, query parameter ``t`` is set
-    to the floored seconds; other URLs are unchanged.
+    ``files`` come from ``with_merged_videos``, ``links`` from the groups they declare.
     """
-    captures = (playback.where(F.col("seconds").isNotNull())
-                .select("file_id", F.col("tab_index").alias("position"), "seconds")
-                .dropDuplicates(["file_id", "position"]))
-    joined = entries.select("file_id", "position", "url").join(captures, ["file_id", "position"], "left")
-    seconds = F.floor(F.col("seconds")).cast("bigint").cast("string")
-    is_video = F.col("url").contains("youtube.com/watch") & F.col("seconds").isNotNull()
-    return joined.select("file_id", "position", "url",
-                         F.when(is_video, with_query_param(F.col("url"), "t", seconds))
-                          .otherwise(F.col("url")).alias("resume_url"))
+    tabs = files.where("reason is null").select("seq", "ingest_ts", F.posexplode(F.transform("tabs", lambda t, i: F.struct(
+        t["url"].alias("url"), t["title"].alias("title"), F.get("saved_urls", i).alias("saved")))).alias("position", "x"))
+    seen = tabs.select("*", "x.*").groupBy("url").agg(
+        F.max(F.struct("seq", "position", "title", "saved")).alias("last"), F.min("ingest_ts").alias("created_at"),
+        F.max("ingest_ts").alias("updated_at"), F.count_distinct("saved").alias("saved_urls"))
+    groups = links.groupBy("url").agg(F.count("*").alias("groups"))
+    return seen.join(groups, "url", "left").select(
+        "url", "last.title", "created_at", "updated_at", "saved_urls", F.col("last.saved").alias("last_url"),
+        F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"))

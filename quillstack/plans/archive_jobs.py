@@ -14,21 +14,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import register_group_hash
-from quillstack.functions.time import utc_wall_clock
 from quillstack.operators import integrity as I
 from quillstack.operators import mail as ML
+from quillstack.operators.edits import apply_edits
 from quillstack.operators.size import table_size
 from quillstack.operators.tags import combined_tags, url_combined_tags
 from quillstack.operators.word_search import search_words
 from quillstack.plans import mail_jobs
 from quillstack.plans.inputs import read_table, snapshot_records, store_root
 from quillstack.plans.open_groups import open_groups
+from quillstack.plans.stored_tables import ingest_fetches, ingest_snapshots, snapshot_report, snapshot_tables
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import store_io
 from quillstack.sources.export import export_envelopes, write_exports
-from quillstack.sources.snapshot_files import ARRIVAL_ORDER, DEFAULT_LANDING, eligible_files
-from quillstack.sources.snapshot_shapes import parse_snapshots
-from quillstack.operators.ranking import arrival_rank
 
 
 def _tab_store(spark: SparkSession, tables_dir: str, shared: bool = False) -> TabStore:
@@ -48,59 +46,11 @@ def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 # --- ingest -------------------------------------------------------------------
 
-LOG_COLUMNS = ["file_id", "path", "modified_at", "shape", "reason", "saved_at", "groups", "env_tabs", "tabs"]
-
-
-def append_to_snapshot_log(records: DataFrame, log_dir: str, landing: str = DEFAULT_LANDING) -> None:
-    """Parse eligible landed files not yet in the log and append them, one row each.
-
-    A file is already ingested when the log has its path and modification
-    time; each file is one row, so it is visible whole or not at all.
-    """
-    spark = records.sparkSession
-    eligible = eligible_files(records, landing)
-    if store_io.committed(spark, log_dir):
-        seen = spark.read.parquet(log_dir).select("path", "modified_at")
-        eligible = eligible.join(seen, ["path", "modified_at"], "left_anti")
-    parsed = parse_snapshots(eligible.dropDuplicates(list(ARRIVAL_ORDER)))
-    store_io.write_table(parsed.select(*LOG_COLUMNS), log_dir, mode="append")
-
-
-def read_snapshot_log(spark: SparkSession, *log_dirs: str) -> DataFrame:
-    """Parsed files from one or more logs, once each, ranked by arrival."""
-    present = [d for d in log_dirs if store_io.committed(spark, d)]
-    logs = [spark.read.parquet(d).select(*LOG_COLUMNS) for d in present]
-    return _rank_log(reduce(DataFrame.unionByName, logs))
-
-
-def _rank_log(log_rows: DataFrame) -> DataFrame:
-    ranked = arrival_rank(log_rows.select(*LOG_COLUMNS), ARRIVAL_ORDER, out="seq", drop_copies=True)
-    return ranked.withColumn("ingest_ts", utc_wall_clock(F.col("modified_at")))
-
-
-def ingest_snapshot_records(records: DataFrame, root: str) -> DataFrame:
-    """Batch ingest: append new files to the log, rewrite the tables, report.
-
-    Returns each eligible file's outcome, computed from the whole log, so
-    running it again on the same files reports the same values.
-    """
-    spark = records.sparkSession
-    log_dir = os.path.join(root, "snapshot_log")
-    append_to_snapshot_log(records, log_dir)
-    store = TabStore(read_snapshot_log(spark, log_dir, os.path.join(root, "stream_snapshot_log")))
-    tables_dir = os.path.join(root, "tables")
-    store_io.write_store(store.tables(), tables_dir)
-    store_io.write_table(store.parsed.where(F.col("reason").isNotNull())
-                         .select("file_id", "path", "reason"), os.path.join(root, "snapshot_rejects"))
-    report_dir = os.path.join(root, "ingest_report")
-    store_io.write_table(store.report(), report_dir)
-    return spark.read.parquet(report_dir)
-
-
 def ingest_snapshots_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Ingest every landed snapshot file and report each file's outcome."""
-    root = store_dir or store_root(spark, tables_dir, "ingest_snapshots")
-    return ingest_snapshot_records(snapshot_records(spark, tables_dir), root)
+    """Store every landed snapshot file that is new, and report each file's outcome."""
+    root = os.path.join(store_dir or store_root(spark, tables_dir, "ingest_snapshots"), "tables")
+    ingest_snapshots(snapshot_records(spark, tables_dir), root)
+    return snapshot_report(spark, root)
 
 
 def daily_ingest_counts(parsed: DataFrame) -> DataFrame:
@@ -119,9 +69,10 @@ def daily_ingest_counts(parsed: DataFrame) -> DataFrame:
 
 def snapshot_ingest_counts_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write and return the counts of every day's ingest run."""
-    path = os.path.join(store_dir or store_root(spark, tables_dir, "snapshot_ingest_counts"), "ingest_counts")
-    store_io.write_version(daily_ingest_counts(_tab_store(spark, tables_dir).parsed), path)
-    return store_io.read_version(spark, path)
+    batch = store_io.Batch(spark, store_dir or store_root(spark, tables_dir, "snapshot_ingest_counts"))
+    counts = batch.write("ingest_counts", daily_ingest_counts(_tab_store(spark, tables_dir).parsed))
+    batch.commit(replaces=store_io.live_batches(spark, batch.root, "ingest_counts"))
+    return counts
 
 
 # --- persistence ----------------------------------------------------------------
@@ -129,100 +80,30 @@ def snapshot_ingest_counts_job(spark: SparkSession, tables_dir: str, store_dir:
 def persist_store_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write the four typed tables, read them back, and list their columns."""
     root = store_dir or store_root(spark, tables_dir, "persist_store")
-    store_io.write_store(stored_tables(spark, tables_dir), root)
+    tables = snapshot_tables(_tab_store(spark, tables_dir, shared=True))
+    tables["email"] = ML.last_fetches(ML.normalized(mail_jobs.parsed(spark, tables_dir)))
+    store_io.write_store(tables, root)
     return store_io.schema_listing(spark, store_io.read_store(spark, root))
 
 
 def compact_archive_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Fold the snapshot and message logs into a new base of the four tables.
+    """Take in new files and messages, merge all batches of the four tables into a new base, and count its rows.
 
-    The logs are first brought up to date from the input tables. The new base
-    goes to a fresh folder together with the list of sources it absorbed; a
-    pointer file then names it. Readers use the base plus any log rows it has
-    not absorbed (``read_archive``).
+    Readers merge later batches with the base, so a late source needs no new one.
     """
     root = store_dir or store_root(spark, tables_dir, "compact_archive")
-    snap_log = os.path.join(root, "snapshot_log")
-    mail_log = os.path.join(root, "message_log")
-    append_to_snapshot_log(snapshot_records(spark, tables_dir), snap_log)
-    _append_messages(read_table(spark, tables_dir, "mail_messages"), mail_log)
-
-    return compact_logs(spark, root)
-
-
-def compact_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Write a new base from every logged source and point ``current`` at it."""
-    snap_log = os.path.join(root, "snapshot_log")
-    mail_log = os.path.join(root, "message_log")
-    base = os.path.join(root, f"base-{uuid.uuid4().hex[:12]}")
-    # The absorbed list is taken first: a source logged while the base is
-    # being written is then simply not absorbed yet.
-    absorbed_dir = os.path.join(base, "absorbed")
-    absorbed = (spark.read.parquet(snap_log).select(F.lit("snapshot").alias("source"),
-                                                     F.col("file_id").alias("source_id"))
-                .unionByName(spark.read.parquet(mail_log).select(F.lit("message").alias("source"),
-                                                                 F.col("fetch_seq").alias("source_id")))
-                .distinct())
-    store_io.write_table(absorbed, absorbed_dir)
-    taken = spark.read.parquet(absorbed_dir)
-    snapshots = spark.read.parquet(snap_log).join(
-        taken.where("source = 'snapshot'").select(F.col("source_id").alias("file_id")), "file_id", "left_semi")
-    parsed = _rank_log(snapshots)
-    messages = spark.read.parquet(mail_log).join(
-        taken.where("source = 'message'").select(F.col("source_id").alias("fetch_seq")), "fetch_seq", "left_semi")
-    tables = TabStore(parsed).tables()
-    tables["email"] = ML.email_upsert(messages.where("date_ok AND body_ok"))
-    store_io.write_store(tables, os.path.join(base, "tables"))
-    store_io.write_table(spark.createDataFrame([(base,)], "base string"), os.path.join(root, "current"))
-    written = store_io.read_store(spark, os.path.join(base, "tables"))
+    ingest_snapshots(snapshot_records(spark, tables_dir), root)
+    raw, log = read_table(spark, tables_dir, "mail_messages"), store_io.read_rows(spark, root, "message_log")
+    if log is not None:
+        raw = raw.join(log.select("fetch_seq"), "fetch_seq", "left_anti").select(*raw.columns)
+    ingest_fetches(raw, root, f"mail-{uuid.uuid4().hex[:12]}")
+    store_io.compact(spark, root)
     counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
-                .select(F.lit(name).alias("table_name"), "row_count") for name, df in written.items()]
+                .select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in store_io.read_store(spark, root).items()]
     return reduce(DataFrame.unionByName, counts)
 
 
-def read_archive(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four stored tables: the newest base plus any log rows it has not absorbed.
-
-    When every logged source is in the base's absorbed list, the base tables
-    are read as they are. Otherwise the tables are derived again from the
-    logs, which hold every source once, so a late source with an old
-    modification time lands in arrival order and nothing is counted twice.
-    """
-    snap_log = os.path.join(root, "snapshot_log")
-    mail_log = os.path.join(root, "message_log")
-    pointer = os.path.join(root, "current")
-    if store_io.committed(spark, pointer):
-        base = spark.read.parquet(pointer).first()["base"]
-        absorbed = spark.read.parquet(os.path.join(base, "absorbed"))
-        pending = []
-        if store_io.committed(spark, snap_log):
-            pending.append(spark.read.parquet(snap_log).select(F.col("file_id").alias("source_id"))
-                           .join(absorbed.where("source = 'snapshot'"), "source_id", "left_anti"))
-        if store_io.committed(spark, mail_log):
-            pending.append(spark.read.parquet(mail_log).select(F.col("fetch_seq").alias("source_id"))
-                           .join(absorbed.where("source = 'message'"), "source_id", "left_anti"))
-        if all(p.isEmpty() for p in pending):
-            return store_io.read_store(spark, os.path.join(base, "tables"))
-    return _tables_from_logs(spark, snap_log, mail_log)
-
-
-def _tables_from_logs(spark: SparkSession, snap_log: str, mail_log: str) -> dict[str, DataFrame]:
-    tables = TabStore(read_snapshot_log(spark, snap_log)).tables()
-    messages = spark.read.parquet(mail_log)
-    tables["email"] = ML.email_upsert(messages.where("date_ok AND body_ok"))
-    return tables
-
-
-def _append_messages(raw: DataFrame, log_dir: str) -> None:
-    """Append parsed fetches not yet logged (by fetch_seq) to the message log."""
-    spark = raw.sparkSession
-    if store_io.committed(spark, log_dir):
-        raw = raw.join(spark.read.parquet(log_dir).select("fetch_seq"), "fetch_seq", "left_anti")
-    fetches = ML.parsed_messages(raw).select(
-        "fetch_seq", "fetched_at", "message_id", *ML.EMAIL_FIELDS, "date_ok", "body_ok", "internal_ts")
-    store_io.write_table(fetches, log_dir, mode="append")
-
-
 # --- audits and changes -----------------------------------------------------------
 
 def surrogate_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,9 +122,8 @@ def cascade_delete_job(spark: SparkSession, tables_dir: str, store_dir: str | No
     """Apply the delete requests; write the tables and return the remaining links."""
     root = store_dir or store_root(spark, tables_dir, "cascade_delete")
     s = _tab_store(spark, tables_dir, shared=True)
-    edits = read_table(spark, tables_dir, "archive_edits")
-    tab, group, links = I.cascade_delete(s.tab, s.tab_group, s.tab_group_tab, s.first_declarations, edits)
-    store_io.write_store({"tab": tab, "tab_group": group, "tab_group_tab": links}, root)
+    tables = I.cascade_delete(*snapshot_tables(s).values(), s.first_declarations, read_table(spark, tables_dir, "archive_edits"))
+    store_io.write_store(dict(zip(("tab", "tab_group", "tab_group_tab"), tables)), root)
     return store_io.read_store_table(spark, root, "tab_group_tab").select("tab_id", "group_id", "position")
 
 
@@ -251,11 +131,20 @@ def group_rehash_job(spark: SparkSession, tables_dir: str, store_dir: str | None
     """Apply the URL-list replacements in order; write the changed tables; report."""
     root = store_dir or store_root(spark, tables_dir, "group_rehash")
     s = _tab_store(spark, tables_dir, shared=True)
-    edits = read_table(spark, tables_dir, "archive_edits")
-    report, group, links = I.group_rehash(s.tab_group, s.tab_group_tab, s.first_declarations, edits)
+    stored = snapshot_tables(s)
+    report, group, links = I.group_rehash(stored["tab_group"], stored["tab_group_tab"], s.first_declarations,
+                                          read_table(spark, tables_dir, "archive_edits"))
     store_io.write_store({"tab_group": group, "tab_group_tab": links}, root)
-    store_io.write_table(report, os.path.join(root, "rehash_report"))
-    return spark.read.parquet(os.path.join(root, "rehash_report"))
+    return report
+
+
+def apply_archive_edits_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply all requests of ``archive_edits`` in order; write the changed tables; report every request's outcome."""
+    root = store_dir or store_root(spark, tables_dir, "apply_archive_edits")
+    s = _tab_store(spark, tables_dir, shared=True)
+    done = apply_edits(*snapshot_tables(s).values(), s.first_declarations, read_table(spark, tables_dir, "archive_edits"))
+    store_io.write_store({name: getattr(done, name) for name in ("tab", "tab_group", "tab_group_tab")}, root)
+    return done.report
 
 
 def table_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quillstack.functions.columns import computed_once
 from quillstack.functions.time import utc_instant
 from quillstack.operators import mail as ML
 from quillstack.plans.inputs import mail_messages, read_table, store_root
-from quillstack.plans.stored_tables import new_store, upsert_emails
+from quillstack.plans.stored_tables import PAGE_FETCHES, ingest_fetches, new_store, upsert_emails
 from quillstack.sources.store_io import read_store_table, write_table
 
 BLACK_FRIDAY = ("black friday", 2024)
@@ -130,24 +131,19 @@ def emails_since_job(spark: SparkSession, tables_dir: str, since: dt.date | None
 
 
 def ingest_emails_job(spark: SparkSession, tables_dir: str, since: dt.date | None = DEFAULT_SINCE,
-                      store_dir: str | None = None) -> DataFrame:
-    """Ingest fetches received since a cutoff into the stored email table.
-
-    Rejected fetches are quarantined with their reason; the readable ones are
-    upserted by message id into the email table under ``store_dir``, and the
-    inserted/updated counts are written beside it. Re-running gives the same
-    table.
+                      store_dir: str | None = None, run: str | None = None,
+                      page_fetches: int = PAGE_FETCHES) -> DataFrame:
+    """Ingest fetches received since a cutoff into the stored email table, page by page.
+
+    Unreadable fetches are quarantined with their reason; the readable ones
+    are upserted by message id. Each page is committed before the next, and
+    giving the name of a stopped run (``run``) goes on after its last page.
+    Running it twice gives the same table.
     """
     since = since or (dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1))
     root = store_dir or store_root(spark, tables_dir, "ingest_emails")
-    all_fetches = parsed(spark, tables_dir)
-    readable = ML.normalized(all_fetches)
-    midnight = utc_instant(since.year, since.month, since.day)
-    taken = ML.received_since(readable, midnight)
-    write_table(ML.rejects(all_fetches), os.path.join(root, "email_rejects"))
-    write_table(ML.upsert_counts(read_store_table(spark, root, "email"), taken),
-                os.path.join(root, "email_upsert_counts"))
-    return upsert_emails(taken, root)
+    ingest_fetches(mail_messages(spark, tables_dir), root, run or f"mail-{uuid.uuid4().hex[:12]}", since, page_fetches)
+    return read_store_table(spark, root, "email")
 
 
 def email_text_match_job(spark: SparkSession, tables_dir: str, term: str = BLACK_FRIDAY[0]) -> DataFrame:

@@ -16,11 +16,11 @@ from quillstack.operators import groups as G
 from quillstack.operators import tabs as TB
 from quillstack.operators import tags as TG
 from quillstack.plans.inputs import read_table, snapshot_records
-from quillstack.plans.stored_tables import add_groups, merge_snapshots, new_store, upsert_tabs
+from quillstack.plans.stored_tables import add_groups, merge_snapshots, new_store, snapshot_tables, upsert_tabs
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import snapshot_shapes as SH
 from quillstack.sources.snapshot_files import scan_snapshot_files
-from quillstack.sources.store_io import read_store_table
+from quillstack.sources.store_io import read_store_table, write_store
 
 READING_LIST = "reading list"
 VIDEO_PATTERN = "%youtube.com/watch%"
@@ -333,6 +333,15 @@ def video_resume_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.video_resume_urls(store(spark, tables_dir).entries, playback)
 
 
+def merge_video_tabs_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the tabs with links to one video as one URL, whatever their playback time, and describe each stored tab."""
+    root = store_dir or new_store(spark, tables_dir, "merge_video_tabs")
+    parsed = store(spark, tables_dir).parsed
+    files = TabStore(TB.with_merged_videos(parsed, read_table(spark, tables_dir, "tab_playback"))).materialized()
+    write_store(snapshot_tables(files), root)
+    return TB.merged_video_tabs(files.parsed, files.links)
+
+
 # --- tags ---------------------------------------------------------------------
 
 def group_combined_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,17 @@ STORED_TABLES = {
     "tab_group_tab": TAB_GROUP_TAB,
     "email": EMAIL,
 }
+
+# Rows of the stored tables as written, with the place in arrival order that decides between rows of one key.
+def _place(*last: T.StructField) -> T.StructType:
+    return T.StructType([T.StructField("modified_at", TS), T.StructField("path", S), T.StructField("file_id", T.LongType()), *last])
+
+
+_LAST_SEEN = T.StructField("last_seen", _place(T.StructField("position", T.IntegerType())))
+_FIRST_SEEN = T.StructField("first_seen", _place(T.StructField("group_index", T.IntegerType())))
+STORED_ROWS = {
+    "tab": T.StructType([*TAB.fields, _LAST_SEEN]),
+    "tab_group": T.StructType([*TAB_GROUP.fields, _FIRST_SEEN]),
+    "tab_group_tab": T.StructType([*TAB_GROUP_TAB.fields, _FIRST_SEEN]),
+    "email": T.StructType([*EMAIL.fields, T.StructField("fetched_at", TS), T.StructField("fetch_seq", T.LongType())]),
+}

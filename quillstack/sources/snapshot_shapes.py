@@ -35,8 +35,12 @@ TAB_ARRAY = "tab_array"
 URL_ARRAY = "url_array"
 URL_LINES = "url_lines"
 
-_TAB_TYPE = "array<struct<id:bigint,title:string,url:string,favIconUrl:string,group:string>>"
-_GROUP_TYPE = "array<struct<name:string,tags:array<string>>>"
+_TAB_TYPE = "struct<id:bigint,title:string,url:string,favIconUrl:string,group:string>"
+_GROUP_TYPE = "struct<name:string,tags:array<string>>"
+
+#: Longest text that is parsed as one VARIANT value, whose binary form Spark limits to 128 MB.
+VARIANT_BYTES = 64 * 1024 * 1024
+_LARGE_OBJECT = "tabs array<variant>, groups array<variant>, timestamp variant"
 
 _LEADING_SPACE = r"^\s+"
 _OUTER_SPACE = r"^\s+|\s+$"
@@ -65,23 +69,34 @@ def _groups_complete(groups: Column) -> Column:
 
 
 def _with_json(files: DataFrame, content: Column, when: Column) -> DataFrame:
-    """Add ``_v``, the JSON value of ``content``, NULL if it is not valid JSON.
+    """Add ``_valid``, whether ``content`` is one JSON value and nothing else, and the value itself.
+
+    ``_v`` has the value of files up to ``VARIANT_BYTES``. Larger ones are read
+    tab by tab: ``_large`` has their fields ``tabs``, ``groups`` and
+    ``timestamp``, or their ``elements``. Of a repeated key the last value counts.
 
-    Spark's parser stops after the first value, so the text is parsed inside
-    an object with a member after it: text that goes on after its value breaks
-    that object. Of a repeated key the last value counts.
+    Spark's parsers stop after the first value, so the text is also read as
+    the only element of an array and as a member of an object that has another
+    one after it. Text that goes on after its value breaks one of the two.
     """
     spark, setting = files.sparkSession, "spark.sql.variant.allowDuplicateKeys"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")  # read when the expression is resolved
+    small = F.octet_length(content) <= VARIANT_BYTES
+    as_member = F.concat(F.lit('{"value":'), content, F.lit(',"end":1}'))
+    alone = (F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))) == 1) & (
+        F.size(F.json_object_keys(as_member)) == 2)
+    strict = {"allowSingleQuotes": "false"}
     try:
-        wrapped = files.select("*", F.when(when, F.try_parse_json(
-            F.concat(F.lit('{"value":'), content, F.lit(',"end":1}')))).alias("_wrapped"))
+        read = files.select(
+            "*", F.when(when, F.coalesce(alone, F.lit(False))).alias("_alone"),
+            F.when(when & small, F.try_parse_json(content)).alias("_v"),
+            F.when(when & ~small & content.rlike(r"^\s*\{"), F.from_json(content, _LARGE_OBJECT, strict)).alias("_object"),
+            F.when(when & ~small & content.rlike(r"^\s*\["), F.from_json(content, "array<variant>", strict)).alias("_array"))
     finally:
         spark.conf.set(setting, before)
-    whole = F.try_variant_get("_wrapped", "$.end", "int").isNotNull()
-    return wrapped.select("*", F.when(whole, F.try_variant_get("_wrapped", "$.value", "variant")).alias("_v")).drop(
-        "_wrapped")
+    return read.select(*files.columns, (F.col("_alone") & (F.col("_v").isNotNull() | ~small)).alias("_valid"), "_v",
+                       F.struct("_object.*", F.col("_array").alias("elements")).alias("_large"))
 
 
 def parse_snapshots(files: DataFrame) -> DataFrame:
@@ -104,16 +119,17 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     # arrays, the shape) is computed once per row and then referenced.
     stage1 = files.select("*", first.alias("_first"))
     stage1 = _with_json(stage1, content, F.col("_first").isin("{", "["))
-    v = F.col("_v")
+    v, large, valid = F.col("_v"), F.col("_large"), F.coalesce("_valid", F.lit(False))
     json_like = F.col("_first").isin("{", "[")
     stage2 = stage1.select(
         "*",
-        F.try_variant_get(v, "$.tabs", "array<variant>").alias("_raw_tabs"),
-        F.try_variant_get(v, "$.groups", "array<variant>").alias("_raw_groups"),
-        F.when(F.col("_first") == "[", F.try_variant_get(v, "$", "array<variant>")).alias("_elements"))
+        F.coalesce(F.try_variant_get(v, "$.tabs", "array<variant>"), large["tabs"]).alias("_raw_tabs"),
+        F.coalesce(F.try_variant_get(v, "$.groups", "array<variant>"), large["groups"]).alias("_raw_groups"),
+        F.when(F.col("_first") == "[", F.coalesce(F.try_variant_get(v, "$", "array<variant>"), large["elements"])).alias(
+            "_elements"))
     raw_tabs, raw_groups, elements = F.col("_raw_tabs"), F.col("_raw_groups"), F.col("_elements")
-    is_object = json_like & (F.col("_first") == "{") & v.isNotNull()
-    is_array = json_like & (F.col("_first") == "[") & v.isNotNull()
+    is_object = json_like & (F.col("_first") == "{") & valid
+    is_array = json_like & (F.col("_first") == "[") & valid
     kinds = F.transform(elements, _kind)
     all_strings = F.forall(kinds, lambda k: F.coalesce(k == "STRING", F.lit(False)))
     all_objects = (F.size(elements) > 0) & F.forall(
@@ -125,19 +141,24 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     stage3 = stage2.select("*", shape.alias("shape"))
     shape = F.col("shape")
 
-    reason = (F.when(json_like & v.isNull(), F.lit("invalid_json"))
+    reason = (F.when(json_like & ~valid, F.lit("invalid_json"))
                .when(is_object & raw_tabs.isNull(), F.lit("no_tabs"))
                .when((shape == ENVELOPE) & ~(_tabs_complete(raw_tabs) & _groups_complete(raw_groups)),
                      F.lit("missing_field"))
                .when(shape == TAB_ARRAY, F.when(~_tabs_complete(elements), F.lit("missing_field")))
                .when(is_array & shape.isNull(), F.lit("missing_field")))
 
-    env_tabs = F.when(shape == ENVELOPE, F.try_variant_get(v, "$.tabs", _TAB_TYPE))
+    def typed(values: Column, kind: str) -> Column:
+        """Elements of an array of values, each read as ``kind``."""
+        return F.transform(values, lambda x: F.try_variant_get(x, "$", kind))
+
+    env_tabs = F.when(shape == ENVELOPE, typed(raw_tabs, _TAB_TYPE))
     groups = F.transform(
-        F.coalesce(F.try_variant_get(v, "$.groups", _GROUP_TYPE), F.array().cast(_GROUP_TYPE)),
+        F.coalesce(typed(raw_groups, _GROUP_TYPE), F.array().cast(f"array<{_GROUP_TYPE}>")),
         lambda g: F.struct(g["name"].alias("name"),
                            F.coalesce(g["tags"], F.array().cast("array<string>")).alias("tags")))
-    saved_at = iso_to_utc_wall_clock(F.try_variant_get(v, "$.timestamp", "string"))
+    saved_at = iso_to_utc_wall_clock(F.coalesce(F.try_variant_get(v, "$.timestamp", "string"),
+                                              F.try_variant_get(large["timestamp"], "$", "string")))
     stage4 = stage3.select(
         "*",
         reason.alias("reason"),
@@ -159,8 +180,8 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     lines = F.filter(F.split(F.regexp_replace(content, _OUTER_SPACE, ""), _LINE_BREAK, -1),
                      lambda line: line.rlike(r"\S"))
     tabs = (F.when(shape == ENVELOPE, from_tab_objects(F.col("env_tabs")))
-             .when(shape == TAB_ARRAY, from_tab_objects(F.try_variant_get(v, "$", _TAB_TYPE)))
-             .when(shape == URL_ARRAY, from_urls(F.try_variant_get(v, "$", "array<string>")))
+             .when(shape == TAB_ARRAY, from_tab_objects(typed(elements, _TAB_TYPE)))
+             .when(shape == URL_ARRAY, from_urls(typed(elements, "string")))
              .when(shape == URL_LINES, from_urls(lines)))
 
     keep = list(files.columns)

@@ -1,20 +1,36 @@
-"""Persisting and reading the archive's tables as Parquet.
+"""Stored tables, written in batches and merged when read.
 
-Paths go through Hadoop's FileSystem API, so the same code works on a local
-disk, HDFS or an object store.
+A store is a folder. Each batch has a folder of its own there, with the rows
+that it adds to one or more tables::
 
-A stored table is a folder of numbered versions, and its newest complete
-version is the table. A write that dies leaves the version before it in place.
-Old versions stay until the store's owner removes them.
+    <store>/batches/<batch>/<table>/*.parquet
+    <store>/commits/<batch>
+
+Readers see a batch once its commit file exists, so they see its rows of all
+tables or none, and a run that dies shows them nothing. Every stored row names
+the file or message it comes from and its place in arrival order; ``read_store_table``
+merges the rows of all batches by key. That makes writing a batch cost no more
+than the batch, and its result the same whatever came before it.
+
+A batch can replace others for the tables that it holds: ``compact`` merges
+all batches into one. Replaced batches stay on disk until the store's owner
+removes them. Paths go through Hadoop's FileSystem API, so the same code works
+on a local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quillstack.schemas import STORED_TABLES
+from quillstack.operators import groups as G
+from quillstack.operators import mail as ML
+from quillstack.operators import tabs as TB
+from quillstack.schemas import STORED_ROWS, STORED_TABLES
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -31,9 +47,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet folder holds a committed batch write or a streaming file sink."""
-    return (exists(spark, os.path.join(path, "_SUCCESS"))
-            or exists(spark, os.path.join(path, "_spark_metadata")))
+    """Whether a Parquet folder holds a committed batch write."""
+    return exists(spark, os.path.join(path, "_SUCCESS"))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -41,48 +56,136 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Folder names of a table's versions, complete or not, oldest first."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return sorted(name for name in names if name.startswith("version-"))
+class Batch:
+    """Rows for some tables of the store at ``root``, which readers see together after ``commit``.
+
+    ``name`` identifies work that may be tried again, such as a micro-batch of
+    a stream; see ``has_batch``. Every attempt gets a new folder.
+    """
 
+    def __init__(self, spark: SparkSession, root: str, name: str = "batch"):
+        self.spark, self.root = spark, root
+        self.id = f"{name}--{uuid.uuid4().hex}"
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write the rows of one table, and return them as written."""
+        folder = os.path.join(self.root, "batches", self.id, table)
+        if table in STORED_ROWS:
+            rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_ROWS[table]])
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def commit(self, replaces: Iterable[str] = ()) -> None:
+        """Show the batch to readers; for its tables they no longer see the batches it replaces."""
+        fs, commits = _fs_and_path(self.spark, os.path.join(self.root, "commits"))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs.mkdirs(commits)
+        draft = path(commits, f".{self.id}")
+        out = fs.create(draft, False)
+        out.write(bytearray("\n".join(replaces), "utf-8"))
+        out.close()
+        if not fs.rename(draft, path(commits, self.id)):
+            raise OSError(f"could not commit {self.id} in {self.root}")
+
+
+def _commits(spark: SparkSession, root: str) -> dict[str, set[str]]:
+    """Committed batches, each with those that it replaces."""
+    fs, folder = _fs_and_path(spark, os.path.join(root, "commits"))
+    if not fs.exists(folder):
+        return {}
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+    found = {}
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if not name.startswith("."):
+            found[name] = set()
+            if status.getLen():
+                file = fs.open(status.getPath())
+                found[name] = set(text(file, "UTF-8").split("\n"))
+                file.close()
+    return found
+
+
+def has_batch(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether a batch of this name is committed."""
+    return any(batch.startswith(f"{name}--") for batch in _commits(spark, root))
+
+
+def live_batches(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Committed batches with rows of ``table`` that no other such batch replaces."""
+    commits = _commits(spark, root)
+    fs, pattern = _fs_and_path(spark, os.path.join(root, "batches", "*", table))
+    holders = {status.getPath().getParent().getName() for status in fs.globStatus(pattern) or []} & commits.keys()
+    return sorted(holders.difference(*[commits[name] for name in holders]))
+
+
+def read_rows(spark: SparkSession, root: str, table: str, batches: list[str] | None = None) -> DataFrame | None:
+    """All rows of ``table`` in some batches (default: all live ones), not merged; None without a batch."""
+    batches = live_batches(spark, root, table) if batches is None else batches
+    if not batches:
+        return None
+    reader = spark.read.schema(STORED_ROWS[table]) if table in STORED_ROWS else spark.read
+    return reader.parquet(*[os.path.join(root, "batches", name, table) for name in batches])
+
+
+def merged_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """One row per key of a stored table, with its place in arrival order.
+
+    The rows of a single batch are unique already.
+    """
+    batches = live_batches(spark, root, table)
+    rows = read_rows(spark, root, table, batches)
+    if rows is None:
+        return spark.createDataFrame([], STORED_ROWS[table])
+    if len(batches) == 1:
+        return rows
+    if table == "tab":
+        return TB.merged_tabs(rows)
+    if table == "email":
+        return ML.last_fetches(rows)
+    if table == "tab_group":
+        return G.merged_groups(rows)
+    return G.merged_links(rows, read_rows(spark, root, "tab_group"))
 
-def write_version(df: DataFrame, path: str) -> None:
-    """Write ``df`` as the next version of the table at ``path``; it may be made from the current one."""
-    earlier = _versions(df.sparkSession, path)
-    number = int(earlier[-1].removeprefix("version-")) + 1 if earlier else 0
-    df.write.parquet(os.path.join(path, f"version-{number:010d}"))
 
+def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The declared columns of one stored table; a table without batches is empty."""
+    return merged_rows(spark, root, name).select(*STORED_TABLES[name].names)
 
-def read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if no version of it is complete."""
-    for name in reversed(_versions(spark, path)):
-        folder = os.path.join(path, name)
-        if committed(spark, folder):
-            return spark.read.parquet(folder)
-    return None
 
+def read_store(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {name: read_store_table(spark, root, name) for name in STORED_TABLES}
 
-def write_store(tables: dict[str, DataFrame], folder: str) -> None:
-    """Write the stored tables, each cast to its declared schema."""
-    for name, df in tables.items():
-        schema = STORED_TABLES[name]
-        typed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        write_version(typed, os.path.join(folder, name))
+
+def write_store(tables: dict[str, DataFrame], root: str) -> None:
+    """Make ``tables``, given with their places in arrival order, the whole content of these stored tables."""
+    spark = next(iter(tables.values())).sparkSession
+    earlier = {name for table in tables for name in live_batches(spark, root, table)}
+    batch = Batch(spark, root, "whole")
+    for name, rows in tables.items():
+        batch.write(name, rows)
+    batch.commit(replaces=sorted(earlier))
 
 
-def read_store_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the declared columns of one stored table; missing gives an empty table."""
-    schema = STORED_TABLES[name]
-    stored = read_version(spark, os.path.join(folder, name))
-    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.names)
+#: Tables that list the files and messages a batch took in, and the column that identifies each.
+SOURCES = {"snapshot_log": "file_id", "message_log": "fetch_seq"}
 
 
-def read_store(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: read_store_table(spark, folder, name) for name in STORED_TABLES}
+def compact(spark: SparkSession, root: str) -> None:
+    """Merge all batches of the stored tables into one, with ``absorbed``, the list of the sources in it.
+
+    Batches committed meanwhile stay live. The logs stay where they are.
+    """
+    earlier = {name for table in STORED_TABLES for name in live_batches(spark, root, table)}
+    batch = Batch(spark, root, "base")
+    for table, key in SOURCES.items():
+        logged = [name for name in live_batches(spark, root, table) if name in earlier]
+        if logged:
+            rows = read_rows(spark, root, table, logged)
+            batch.write(f"absorbed_{table}", rows.select(F.col(key).alias("source_id")).distinct())
+    for table in STORED_TABLES:
+        batch.write(table, merged_rows(spark, root, table))
+    batch.commit(replaces=sorted(earlier))
 
 
 def schema_listing(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Streaming ingestion of snapshot files into the snapshot log.
+"""Streaming ingestion of snapshot files.
 
-The stream only parses (a stateless projection) and appends one row per file
-to a Parquet log through the file sink, whose commit log makes each file
-land exactly once across stops and restarts. The stored tables are derived
-from the log on read, in arrival order, so they do not depend on batch
-boundaries, on the order files were processed, or on restarts.
+Every micro-batch of files becomes one batch of the stored tables, so a restart
+writes only what has landed since. A micro-batch that is replayed after a
+failure finds its batch committed and leaves it. The tables are merged in
+arrival order when read, so they do not depend on batch boundaries, on the
+order files were processed, or on restarts.
 
 Two sources are supported: a landing folder of real files (``binaryFile``,
 non-recursive, ``tabs*.json`` only; producers must write unique names
@@ -14,20 +14,15 @@ landed file records in Parquet.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quillstack.plans.archive_jobs import LOG_COLUMNS, read_snapshot_log
-from quillstack.plans.tab_store import TabStore
+from quillstack.plans.stored_tables import store_snapshots
 from quillstack.schemas import SNAPSHOT_FILE
-from quillstack.sources import store_io
-from quillstack.sources.snapshot_files import DEFAULT_LANDING, DEFAULT_NAME_GLOB, eligible_files, landing_records
-from quillstack.sources.snapshot_shapes import parse_snapshots
-
-STREAM_LOG = "stream_snapshot_log"
-BATCH_LOG = "snapshot_log"
+from quillstack.sources.snapshot_files import (ARRIVAL_ORDER, DEFAULT_LANDING, DEFAULT_NAME_GLOB, eligible_files,
+                                               landing_records)
+from quillstack.sources.store_io import has_batch
+from quillstack.streaming.mail import micro_batch_name
 
 
 def snapshot_file_stream(spark: SparkSession, landing_dir: str, name_glob: str = DEFAULT_NAME_GLOB,
@@ -51,28 +46,15 @@ def snapshot_record_stream(spark: SparkSession, records_dir: str,
 def start_snapshot_ingest(records: DataFrame, root: str, checkpoint: str,
                           landing: str = DEFAULT_LANDING, available_now: bool = True,
                           processing_time: str | None = None) -> StreamingQuery:
-    """Start appending parsed eligible files of a record stream to the stream log."""
-    parsed = parse_snapshots(eligible_files(records, landing)).select(*LOG_COLUMNS)
-    writer = (parsed.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    """Start storing the eligible files of a record stream in the store at ``root``."""
+    def store(files: DataFrame, batch_id: int) -> None:
+        name = micro_batch_name(checkpoint, batch_id)
+        if not has_batch(files.sparkSession, root, name):
+            store_snapshots(eligible_files(files, landing).dropDuplicates(list(ARRIVAL_ORDER)), root, name)
+
+    writer = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(os.path.join(root, STREAM_LOG))
-
-
-def snapshot_store(spark: SparkSession, root: str) -> TabStore:
-    """The tab archive over every file in the batch and stream logs, once each."""
-    return TabStore(read_snapshot_log(spark, os.path.join(root, BATCH_LOG), os.path.join(root, STREAM_LOG)))
-
-
-def refresh_snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored tables from the logs and return the per-file report."""
-    store = snapshot_store(spark, root)
-    store_io.write_store(store.tables(), os.path.join(root, "tables"))
-    store_io.write_table(store.parsed.where("reason IS NOT NULL").select("file_id", "path", "reason"),
-                         os.path.join(root, "snapshot_rejects"))
-    report_dir = os.path.join(root, "ingest_report")
-    store_io.write_table(store.report(), report_dir)
-    return spark.read.parquet(report_dir)
+    return writer.start()

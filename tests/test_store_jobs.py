@@ -15,6 +15,7 @@ from collections import Counter
 
 from quillstack.operators import integrity as I
 from quillstack.plans import archive_jobs
+from quillstack.sources import store_io
 from quillstack.schemas import EMAIL, TAB, TAB_GROUP, TAB_GROUP_TAB
 
 from helpers import assert_same, rows_of
@@ -90,7 +91,7 @@ def test_compaction_round_trip(spark, tiny):
     counts = {r["table_name"]: r["row_count"]
               for r in archive_jobs.compact_archive_job(spark, tiny, store_dir=store).collect()}
     assert counts == {name: df.count() for name, df in expected.items()}
-    archived = archive_jobs.read_archive(spark, store)
+    archived = store_io.read_store(spark, store)
     for name, df in expected.items():
         assert_same(rows_of(archived[name], df.columns), rows_of(df))
     # A second run logs nothing new and absorbs the same sources.

@@ -17,7 +17,7 @@ from quillstack.operators import mail as ML
 from quillstack.plans import archive_jobs, mail_jobs
 from quillstack.plans import snapshot_jobs as J
 from quillstack.plans.inputs import snapshot_records
-from quillstack.plans.stored_tables import add_groups, upsert_emails, upsert_tabs
+from quillstack.plans.stored_tables import add_groups, email_counts, ingest_snapshots, upsert_emails, upsert_tabs
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import store_io
 from quillstack.streaming.archive import archived_files, ingest_and_archive
@@ -65,19 +65,85 @@ def test_ingest_emails_twice(spark, odd, scratch_dir):
     cols = ["id", "message_id", "sender", "recipient", "subject", "body", "date", "labels"]
     assert_same(first, dicts_as_rows(expected.values(), cols))
     assert_same(rows_of(mail_jobs.ingest_emails_job(spark, odd, store_dir=scratch_dir)), first)
-    counts = spark.read.parquet(os.path.join(scratch_dir, "email_upsert_counts")).first()
-    assert counts.asDict() == {"inserted": 0, "updated": len(expected)}
-
-
-def test_a_failed_write_leaves_the_table(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "tab")
-    store_io.write_version(spark.range(3), path)
-    broken = spark.range(3).select(F.raise_error(F.lit("stopped for the test")).cast("bigint").alias("id"))
-    with pytest.raises(Exception, match="stopped for the test"):
-        store_io.write_version(broken, path)
-    assert store_io.read_version(spark, path).count() == 3
-    store_io.write_version(store_io.read_version(spark, path).where("id > 0"), path)
-    assert store_io.read_version(spark, path).count() == 2
+    counts = email_counts(spark, scratch_dir).select("inserted", "updated").collect()
+    assert sorted(map(tuple, counts)) == [(0, len(expected)), (len(expected), 0)]
+
+
+def test_a_run_stopped_between_two_tables_shows_nothing(spark, odd, model, scratch_dir, monkeypatch):
+    records = snapshot_records(spark, odd).where("path like '/landing/tabs/tabs%'")
+    middle = sorted(f["modified_at"] for f in model.files)[len(model.files) // 2]
+    ingest_snapshots(records.where(F.col("modified_at") < F.lit(middle)), scratch_dir)
+    before = {name: rows_of(df) for name, df in store_io.read_store(spark, scratch_dir).items()}
+    write = store_io.Batch.write
+
+    def stop(self, table, rows):
+        if table == "tab_group":
+            raise RuntimeError("stopped for the test")
+        return write(self, table, rows)
+
+    monkeypatch.setattr(store_io.Batch, "write", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        ingest_snapshots(records, scratch_dir)
+    monkeypatch.undo()
+    assert {name: rows_of(df) for name, df in store_io.read_store(spark, scratch_dir).items()} == before
+    ingest_snapshots(records, scratch_dir)
+    tables = store_io.read_store(spark, scratch_dir)
+    assert_same(rows_of(tables["tab"], TAB), dicts_as_rows(model.tab.values(), TAB))
+    assert_same(rows_of(tables["tab_group_tab"], LINK), dicts_as_rows(model.links.values(), LINK))
+
+
+def test_a_batch_writes_only_its_own_rows(spark, odd, model, scratch_dir):
+    records = snapshot_records(spark, odd)
+    late = [f for f in sorted(model.parsed.values(), key=lambda f: f["seq"]) if f["reason"] is None][-3:]
+    ids = [f["file_id"] for f in late]
+    ingest_snapshots(records.where(~F.col("file_id").isin(ids)), scratch_dir)
+    first = store_io.live_batches(spark, scratch_dir, "tab")
+    ingest_snapshots(records, scratch_dir)
+    (second,) = set(store_io.live_batches(spark, scratch_dir, "tab")) - set(first)
+    assert store_io.read_rows(spark, scratch_dir, "tab", [second]).count() == len({t["url"] for f in late for t in f["tabs"]})
+    assert store_io.read_rows(spark, scratch_dir, "snapshot_log", [second]).count() == 3
+    ingest_snapshots(records, scratch_dir)  # nothing new, so nothing is written
+    assert len(store_io.live_batches(spark, scratch_dir, "tab")) == 2
+
+
+def test_late_batches_are_merged_with_a_compacted_base(spark, odd, model, scratch_dir):
+    """The files that arrived first are taken in last, after two compactions."""
+    records = snapshot_records(spark, odd)
+    parts = [f"pmod(hash(file_id), 3) = {i}" for i in (2, 1, 0)]
+    for part in parts[:2]:
+        ingest_snapshots(records.where(part), scratch_dir)
+        store_io.compact(spark, scratch_dir)
+    assert len(store_io.live_batches(spark, scratch_dir, "tab")) == 1
+    ingest_snapshots(records.where(parts[2]), scratch_dir)
+    tables = store_io.read_store(spark, scratch_dir)
+    assert_same(rows_of(tables["tab"], TAB), dicts_as_rows(model.tab.values(), TAB))
+    assert_same(rows_of(tables["tab_group"], GROUP), dicts_as_rows(model.groups.values(), GROUP))
+    assert_same(rows_of(tables["tab_group_tab"], LINK), dicts_as_rows(model.links.values(), LINK))
+
+
+def test_mail_is_committed_page_by_page(spark, odd, scratch_dir, monkeypatch):
+    """A run stopped in its third page keeps two, and goes on after them."""
+    whole = rows_of(mail_jobs.ingest_emails_job(spark, odd, store_dir=os.path.join(scratch_dir, "whole")))
+    root, pages = os.path.join(scratch_dir, "pages"), []
+    write = store_io.Batch.write
+
+    def stop(self, table, rows):
+        pages.append(self.id)
+        if len(set(pages)) == 3 and table == "email":
+            raise RuntimeError("stopped for the test")
+        return write(self, table, rows)
+
+    monkeypatch.setattr(store_io.Batch, "write", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        mail_jobs.ingest_emails_job(spark, odd, store_dir=root, run="november", page_fetches=40)
+    monkeypatch.undo()
+    kept = store_io.live_batches(spark, root, "email")
+    assert len(kept) == 2
+    got = mail_jobs.ingest_emails_job(spark, odd, store_dir=root, run="november", page_fetches=40)
+    assert_same(rows_of(got), whole)
+    assert set(kept) < set(store_io.live_batches(spark, root, "email"))
+    fetched = pq.read_table(os.path.join(odd, "mail_messages.parquet")).num_rows
+    assert email_counts(spark, root).agg(F.sum("fetches")).first()[0] == fetched
 
 
 def test_ingest_report(spark, odd, model, scratch_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
@@ -15,6 +16,7 @@ from helpers import assert_same, dicts_as_rows, rows_of
 from quillstack.plans import archive_jobs, mail_jobs
 from quillstack.plans import snapshot_jobs as J
 from quillstack.plans.inputs import mail_messages, snapshot_records
+from quillstack.plans.stored_tables import email_rejects, snapshot_report
 from quillstack.sources import store_io
 from quillstack.streaming import mail, snapshots
 
@@ -44,14 +46,14 @@ def test_snapshot_stream(spark, odd, model, scratch_dir):
             records.where(f"pmod(hash(file_id), 2) = {half}").repartition(3).write.mode("append").parquet(landed)
         stream = snapshots.snapshot_record_stream(spark, landed, max_files_per_trigger=2)
         snapshots.start_snapshot_ingest(stream, scratch_dir, checkpoint).awaitTermination()
-    report = snapshots.refresh_snapshot_tables(spark, scratch_dir)
+    report = snapshot_report(spark, scratch_dir)
     stored = Counter(g["file_id"] for g in model.groups.values())
     tabs = Counter(e["file_id"] for e in model.entries)
     again = Counter(d["file_id"] for d in model.duplicates)
     assert_same(rows_of(report), Counter(
         (i, f["seq"], "rejected" if f["reason"] else "ingested", f["reason"], tabs[i], stored[i], again[i])
         for i, f in model.parsed.items()))
-    links = store_io.read_store_table(spark, os.path.join(scratch_dir, "tables"), "tab_group_tab")
+    links = store_io.read_store_table(spark, scratch_dir, "tab_group_tab")
     assert_same(rows_of(links, LINK), dicts_as_rows(model.links.values(), LINK))
 
 
@@ -65,7 +67,7 @@ def test_mail_stream(spark, odd, emails, scratch_dir):
         mail.start_mail_ingest(stream, scratch_dir, checkpoint).awaitTermination()
     got = mail.email_table(spark, scratch_dir)
     assert_same(rows_of(got), dicts_as_rows(emails.values(), got.columns))
-    assert_same(rows_of(mail.quarantine(spark, scratch_dir), ["fetch_seq", "reason"]),
+    assert_same(rows_of(email_rejects(spark, scratch_dir), ["fetch_seq", "reason"]),
                 rows_of(mail_jobs.email_rejects_job(spark, odd), ["fetch_seq", "reason"]))
 
 
@@ -89,7 +91,7 @@ def test_captured_videos_resume(spark, odd, model):
             return url
         page, mark, fragment = url.partition("#")
         path, _, query = page.partition("?")
-        params = [p for p in query.split("&") if p]
+        params = query.split("&") if query else []
         names = [p.partition("=")[0] for p in params]
         at = names.index("t") if "t" in names else len(params)
         kept = [p for p, name in zip(params, names) if name != "t"]
@@ -99,3 +101,29 @@ def test_captured_videos_resume(spark, odd, model):
                        for e in model.entries)
     assert any(url != to for _, _, url, to in expected)
     assert_same(rows_of(J.video_resume_urls_job(spark, odd)), expected)
+
+
+def test_broken_lines_are_quarantined(spark, odd, scratch_dir):
+    """A page in which some lines are cut off midway, one is no message and one has no id; all made up from real rows."""
+    pages = os.path.join(scratch_dir, "pages")
+    whole = mail_messages(spark, odd).limit(20).toJSON().collect()
+    os.makedirs(pages)
+    with open(os.path.join(pages, "page.json"), "w") as file:
+        file.write("\n".join([whole[0][:50], *whole, whole[3][:-1], '"text"', '{"fetch_seq": 1}']))
+    stream = mail.message_page_stream(spark, pages)
+    mail.start_mail_ingest(stream, scratch_dir, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    rejects = [r for r in email_rejects(spark, scratch_dir).collect() if r.reason not in ("bad_date", "bad_body")]
+    assert sorted((r.reason, r.line) for r in rejects if r.line) == sorted(
+        ("bad_line", line) for line in (whole[0][:50], whole[3][:-1], '"text"'))
+    assert [(r.reason, r.fetch_seq) for r in rejects if not r.line] == [("no_id", 1)]
+    assert mail.email_table(spark, scratch_dir).where("message_id is null or subject = 'No Subject' and sender is null").isEmpty()
+    read = mail.read_message_pages(spark, pages).where("id is not null")
+    assert {r.fetch_seq for r in read.select("fetch_seq").collect()} == {json.loads(line)["fetch_seq"] for line in whole}
+
+
+def test_read_messages(spark, odd):
+    rows = sorted(table(odd, "mail_messages"), key=lambda r: (r["fetched_at"], r["fetch_seq"]))
+    expected = Counter((r["fetch_seq"], i, r["id"], r["threadId"], brute_mail.normalise(r)["internal_ts"])
+                       for i, r in enumerate(rows, 1))
+    assert_same(rows_of(mail_jobs.read_messages_job(spark, odd), ["fetch_seq", "seq", "message_id", "threadId", "internal_ts"]),
+                expected)

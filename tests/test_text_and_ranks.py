@@ -52,13 +52,14 @@ def test_snapshot_files_must_be_one_json_value(spark):
     # Made-up file contents, most of them broken on purpose.
     tab = '{"title": "t", "url": "u"}'
     contents = [f'{{"tabs": [{tab}]}}', f'{{"tabs": [{tab}]}} junk', '["a"] ["b"]', '["a"]', '["a"]] x', '["a"]} x',
-                f'{{"tabs": [], "tabs": [{tab}, {tab}]}}', json.dumps(["x" * 100]) + " \n"]
+                f'{{"tabs": [], "tabs": [{tab}, {tab}]}}', json.dumps(["x" * 100]) + " \n",
+                '["a"],"x":1', f'{{"tabs": [{tab}]}},"more":[1]', '["a"],"value":["b"]', '{"tabs": []},"end":1}', "['a']"]
     files = spark.createDataFrame([(i, f"/p/{i}", dt.datetime(2024, 1, 1), c) for i, c in enumerate(contents)],
                                   "file_id long, path string, modified_at timestamp, content string")
     found = {r.file_id: (r.reason, r.n) for r in parse_snapshots(files).select(
         "file_id", "reason", F.size("tabs").alias("n")).collect()}
-    assert [found[i][0] for i in range(8)] == [None, "invalid_json", "invalid_json", None, "invalid_json",
-                                               "invalid_json", None, None]
+    assert [found[i][0] for i in range(13)] == [None, "invalid_json", "invalid_json", None, "invalid_json",
+                                                "invalid_json", None, None, *["invalid_json"] * 5]
     assert found[6][1] == 2
 
 
