@@ -1,8 +1,9 @@
 """Packing tokenised documents into fixed-length training sequences.
 
-Documents are dealt into groups at random (by a hash of their id), and each
-group is packed on its own: pieces that fill a whole sequence stand alone, the
-rest go first-fit decreasing into the group's open sequences. The first
+Each document is cut into pieces of a whole sequence and a rest. The pieces are
+dealt into groups at random (by a hash), so that a very long document fills no
+group, and each group is packed on its own: whole sequences stand alone, the
+rests go first-fit decreasing into the group's open sequences. The first
 sequence with room is found in a tournament tree of the room left in each.
 """
 
@@ -22,8 +23,9 @@ from quillstack.llm.batches import map_slices
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
-#: Documents packed together. Larger groups waste less and need more memory.
+#: Documents packed together, fewer if they are long. Larger groups waste less and need more memory.
 GROUP_DOCUMENTS = 4096
+GROUP_TEXT_BYTES = 64_000_000
 
 #: Words whose ids a worker remembers (the first it meets, so the frequent ones), and the longest such word.
 KNOWN_WORDS = 400_000
@@ -54,7 +56,8 @@ class WordTokenizer:
             if not letters.isascii():
                 letters = self.byte_letters(letters)[0][0]
             return array("I", [token.id for token in self.merge(letters)]).tobytes()
-        if word[-1] in ",." and word[-2:-1].isalpha():  # a mark after a letter is a token of its own
+        # A mark after a Latin-1 letter is a token of its own. Others may end in an accent when normalised, which takes it in.
+        if word[-1] in ",." and word[-2:-1].isalpha() and word[-2] < "\u0100":
             return (self.known.get(word[:-1]) or self.word_ids(word[:-1])) + self.known[word[-1]]
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
@@ -125,33 +128,32 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     """
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
-    def tokenised(columns):
+    def pieces(columns):
         encode = _tokenizer(tokenizer_path).encode
-        return [(doc_id, encode(text) + end) for doc_id, text in zip(*columns)]
+        for doc_id, text in zip(*columns):
+            ids = encode(text) + end
+            for start in range(0, len(ids) // 4, capacity):
+                yield doc_id, start, len(ids) // 4, ids[4 * start:4 * (start + capacity)]
 
-    groups = max(1, -(-docs.count() // group_documents))
+    size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-size[0] // group_documents), -(-size[1] // GROUP_TEXT_BYTES))
 
     def pack(table: pa.Table) -> pa.Table:
-        ids = [x.as_py() for x in table.column("ids")]
-        tokens = np.array([len(x) // 4 for x in ids], np.int64)
-        pieces = -(-tokens // capacity)
-        doc = np.repeat(np.arange(len(ids)), pieces)
-        start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
-        length = np.minimum(tokens[doc] - start, capacity)
+        length = np.array([len(ids) // 4 for ids in table.column("token_ids").to_pylist()], np.int64)
         part = length < capacity
-        sequence, offset = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
+        sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
         sequence[part], offset[part] = first_fit_decreasing(length[part], capacity)
         opened = int(sequence[part].max(initial=-1)) + 1
         sequence[~part] = opened + np.arange(int((~part).sum()))
         group = table.column("group_id")[0].as_py()
         return pa.table({
-            "doc_id": table.column("doc_id").combine_chunks().take(pa.array(doc)),
-            "start": start, "length": length, "doc_tokens": tokens[doc],
-            "sequence_id": (group << 32) + sequence, "offset": offset,
-            "token_ids": pa.array([ids[d][4 * s:4 * (s + n)] for d, s, n in zip(doc, start, length)], pa.binary())})
+            "doc_id": table.column("doc_id"), "start": table.column("start"), "length": length,
+            "doc_tokens": table.column("doc_tokens"), "sequence_id": (group << 32) + sequence, "offset": offset,
+            "token_ids": table.column("token_ids")})
 
-    encoded = map_slices(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, ids binary", tokenised)
+    cut = map_slices(docs.select(F.col("doc_id").cast("long"), "text"),
+                     "doc_id long, start long, doc_tokens long, token_ids binary", pieces)
     # The hash of the ids spreads rows that share a doc_id as well.
-    grouped = encoded.withColumn("group_id", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(groups)))
+    grouped = cut.withColumn("group_id", F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(groups)))
     return grouped.groupBy("group_id").applyInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary")

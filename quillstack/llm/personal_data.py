@@ -57,6 +57,10 @@ STRICT = (
 _SPANS = "array<struct<start: int, end: int, kind: int, score: double, plain: boolean>>"
 
 
+#: Matches whose spans are gathered in one list.
+BLOCK_MATCHES = 256
+
+
 def _luhn(digits: Column) -> Column:
     """Whether a string of digits passes the Luhn check."""
     def add(total, at):
@@ -123,9 +127,18 @@ def _matches(text: Column, pattern: Pattern, plain: bool) -> Column:
                         last(F.concat(before, F.coalesce(piece["hit"], F.lit("")))).alias("before"),
                         F.when(keep, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
+    def add_block(pieces, seen, block):
+        start = F.struct(seen["at"].alias("at"), seen["before"].alias("before"), F.array().cast(_SPANS).alias("spans"))
+        done = F.aggregate(F.slice(pieces, block * BLOCK_MATCHES + 1, BLOCK_MATCHES), start, add)
+        return F.transform(F.array(done), lambda d: F.struct(
+            d["at"].alias("at"), d["before"].alias("before"), F.array_append(seen["spans"], d["spans"]).alias("spans")))[0]
+
     pieces = F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), context.alias("after"))
-    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(_SPANS).alias("spans"))
-    found = F.aggregate(pieces, nothing, add, lambda seen: seen["spans"])
+    blocks = F.sequence(F.lit(0), F.floor(F.size(gaps) / BLOCK_MATCHES).cast("int"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+    # Each step copies the list it adds to, so spans are gathered in blocks. The array around the pieces computes them once.
+    found = F.flatten(F.transform(F.array(pieces), lambda p: F.flatten(F.aggregate(
+        blocks, nothing, lambda seen, block: add_block(p, seen, block), lambda seen: seen["spans"]))))
     likely = text.contains(pattern.needs) if pattern.needs else text.rlike(r"[0-9][\x20-]?[0-9]")
     return F.when(likely, found).otherwise(F.array().cast(_SPANS))
 

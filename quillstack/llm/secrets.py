@@ -44,11 +44,22 @@ MIN_SCORE = 0.6
 
 # Quantifiers are possessive and names start where no other character of a name stands before, so that time is linear.
 _NAME = r"[A-Za-z_][A-Za-z0-9_.-]*+"
-# name = value, name: value, "name": value, name := value, name => value, at most one per statement
-_STATEMENT = re.compile(rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{_NAME})["']?[ \t]*+(?::=|=>|[:=](?![=>:]))[ \t]*+""")
-_TERM = re.compile(rf"""(?:"(?P<double>(?:[^"\\\n]++|\\.)*+)"|'(?P<single>(?:[^'\\\n]++|\\.)*+)'|"""
-                   rf"""(?P<ref>\$?\{{?{_NAME}\}}?))""")
-_PLUS = re.compile(r"[ \t]*+[+.][ \t]*+(?=[\"'$A-Za-z_])")
+# name = value, name: value, name: type = "value", "name": value, table["name"] = value, name := value, name => value and
+# call("name", "value"), at most one per statement
+_STATEMENT = re.compile(
+    rf"""(?<![A-Za-z0-9_.-])[0-9.-]*+(?P<name>{_NAME})(?:["']?\]?[ \t]*+(?::[ \t]*+[A-Za-z_][^\s="']*+[ \t]++(?==[ \t]*+["']))?"""
+    r"""(?::=|=>|[:=](?![=>:]))|["'][ \t]*+,(?=[ \t]*+["']))[ \t]*+""")
+#: <name>value</name>
+_ELEMENT = re.compile(rf"<(?P<name>{_NAME})>[ \t]*+(?P<value>[^<\n]++)</(?P=name)>")
+_TRIPLE = r"(?:[^{0}\\]++|\\.|{0}(?!{0}{0}))*+"
+_TERM = re.compile(
+    rf"""(?:(?P<format>[fF])|[rRbBuU])?(?:\"\"\"(?P<double3>{_TRIPLE.format('"')})\"\"\"|\'\'\'(?P<single3>{_TRIPLE.format("'")})\'\'\'|"""
+    r""""(?P<double>(?:[^"\\\n]++|\\.)*+)"|'(?P<single>(?:[^'\\\n]++|\\.)*+)')|"""
+    rf"""(?P<ref>\$?\{{?{_NAME}\}}?)""", re.DOTALL)
+_PLUS = re.compile(r"[ \t]*+[+.][ \t]*+(?=[\"'$A-Za-z_])|[ \t]++(?=[\"'])")
+#: A call with a literal as its last argument, such as the default of a setting.
+_CALL = re.compile(r"""[A-Za-z_][A-Za-z0-9_.]*+\([ \t]*+(?:["'][^"'\n]*+["'][ \t]*+,[ \t]*+)++(?=["'])""")
+_INSERTED = re.compile(rf"\{{({_NAME})\}}")
 #: After a name, what makes it a part of a longer value.
 _GLUED = re.compile(r"""[^\s;,+.)\]}"']""")
 _BARE = re.compile(r"""(?!["'])[^\s;,]++(?:[;,]++[^\s;,]++)*+""")
@@ -119,11 +130,17 @@ def assigned_literals(text: str) -> list[tuple[str, Value, int, int]]:
     any_end = sensitive_end = 0
     for statement in _STATEMENT.finditer(text):
         name, at = statement["name"], statement.end()
+        if statement[0].rstrip().endswith(",") and text[max(statement.start("name") - 2, 0)] != "(":
+            continue  # an item of a list, not the first argument of a call
         value, start, end = None, None, None
+        if call := _CALL.match(text, at):
+            at = call.end()
         while term := _TERM.match(text, at):
-            group = term.lastgroup
+            group = next(g for g in ("double3", "single3", "double", "single", "ref") if term[g] is not None)
             if group != "ref":
                 part = Value.of(term[group])
+                if term["format"] and "{" in term[group]:
+                    part = _with_inserted(term[group], constants)
                 start, end = term.start(group) if start is None else start, term.end(group)
             elif (known := constants.get(term["ref"].strip("${}"))) and not _GLUED.match(text, term.end()):
                 part = known[0]
@@ -148,16 +165,27 @@ def assigned_literals(text: str) -> list[tuple[str, Value, int, int]]:
         if value is not None:
             constants[name] = (value, start, max(start, end))
             found.append((name, *constants[name]))
+    found += [(element["name"], Value.of(element["value"]), *element.span("value")) for element in _ELEMENT.finditer(text)]
     return found
 
 
+def _with_inserted(literal: str, constants: dict[str, tuple[Value, int, int]]) -> Value:
+    """Value of a literal that takes in constants by name; unknown names stand for nothing."""
+    parts = _INSERTED.split(literal)
+    value = Value.of("".join(parts[::2]))
+    for name in parts[1::2]:
+        if name in constants:
+            value += constants[name][0]
+    return value
+
+
 def find_spans(text: str | None) -> list[Span]:
     """Secrets of a text by position; known formats score 1."""
     if not text:
         return []
     spans = [Span(*m.span(), "access", 1.0) for m in ACCESS.finditer(text)]
     spans += [Span(*m.span(), "hex", 1.0) for m in HEX.finditer(text)]
-    if ":" in text or "=" in text:
+    if ":" in text or "=" in text or "</" in text or "(" in text:
         spans += [Span(*m.span(), "assign", 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_CHARS]
         taken = _merged(spans)
         literals = {}

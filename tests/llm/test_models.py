@@ -122,3 +122,8 @@ def test_quality_rules_learn_the_labels(spark, sf001):
     assert sum(r.kept == bool(r.quality) for r in judged) >= 0.9 * len(judged)
     assert quality.learn_rules(described, labels.limit(0)) == []
     assert quality.learn_rules(described, labels.where("quality = 1")) == []
+
+
+def test_number_signs_are_no_letters():
+    assert language.letter_words("\u00bd \u00b2 \u2460 7_") == []
+    assert language.letter_words("Stra\u00dfe x\u00b2y") == ["stra\u00dfe", "x", "y"]

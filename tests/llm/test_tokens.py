@@ -90,3 +90,25 @@ def test_checksums(spark, tmp_path):
     assert rows[2].ids_crc32 == zlib.crc32(b"\x01\0\0\0") and rows[2].doc_tokens == 1
     counts = {r.doc_id: r.n_tokens for r in jobs.token_counts_job(spark, str(tmp_path)).collect()}
     assert counts == {1: 1, 2: 0}
+
+
+def test_a_mark_after_any_letter_has_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [chr(i) for i in range(0x20000) if chr(i).isalpha() and not 0x3400 <= i <= 0xD7A3]
+    exact, ours = Tokenizer.from_file(path), packing._tokenizer(path)
+    words = [letter + mark for letter in letters for mark in ",."] + ["DEN\u0130ZL\u0130,", "\u0130ZM\u0130R."]
+    wrong = [w for w, ids in zip(words, exact.encode_batch(words, add_special_tokens=False))
+             if np.frombuffer(ours.encode(w), "<u4").tolist() != ids.ids]
+    assert wrong == []
+
+
+def test_long_documents_fill_no_group(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_TEXT_BYTES", 10_000)
+    docs = spark.createDataFrame([(1, "word " * 40_000), (2, "short")], "doc_id long, text string")
+    packed = packing.pack_documents(docs, jobs.vocabulary("word_bpe_49k.json"), capacity=64).collect()
+    groups = [r.sequence_id >> 32 for r in packed]
+    assert max(groups.count(g) for g in set(groups)) < 100 and len(packed) == -(-40_001 // 64) + 1
+    pieces = sorted((r.start, r.length) for r in packed if r.doc_id == 1)
+    assert all(a + n == b for (a, n), (b, _) in zip(pieces, pieces[1:])) and sum(n for _, n in pieces) == 40_001
