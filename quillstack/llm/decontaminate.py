@@ -27,14 +27,15 @@ from quillstack.llm.batches import keep_rows, map_slices
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.7
-#: Words compared at once, and the share of an item's that a passage must repeat.
-SHINGLE_WORDS = 5
+#: Words compared at once, and the share of an item's words that a passage must repeat. With three words at once,
+#: an item is still found if one or two of its words are changed.
+SHINGLE_WORDS = 3
 MIN_OVERLAP = 0.8
 #: Items whose highest weights are kept together.
 BLOCK_ITEMS = 32
 #: Characters of benchmark text indexed in one pass over the documents; a
-#: larger benchmark is taken in several passes.
-INDEX_CHARS = 20_000_000
+#: larger benchmark is taken in several passes. Such an index takes about 200 MB.
+INDEX_CHARS = 4_000_000
 
 #: What separates words: ASCII marks and controls, and any other character that is no word character.
 _ASCII_MARKS = bytes(c if chr(c).isalnum() or c > 127 or c == 95 else 32 for c in range(256))
@@ -68,10 +69,7 @@ class ItemIndex:
                  for item_id, text, *answer in items]
         parts = [p for p in parts if p[1] or p[2]]
         self.ids = [p[0] for p in parts]
-        self.parts = []
-        for _, *pair in parts:
-            sizes = [min(SHINGLE_WORDS, max(len(words), 1)) for words in pair]
-            self.parts.append([(size, _shingles(words, size)) for words, size in zip(pair, sizes)])
+        self.parts = [pair for _, *pair in parts]
         words = [question + answer for _, question, answer in parts]
         self.passage = 2 * max(map(len, words), default=1)  # each item is whole in one of two half-overlapping ones
         counts = [Counter(w) for w in words]
@@ -131,7 +129,7 @@ class ItemIndex:
                 passage = set(terms[start:start + self.passage])
                 passage.discard(None)
                 for item, score in self.retrieve(passage):
-                    question, answer = (self._overlap(words[start:start + self.passage], *part)
+                    question, answer = (self._overlap(words[start:start + self.passage], part)
                                         for part in self.parts[item])
                     if min(question, answer) >= MIN_OVERLAP:
                         leak = Leak(self.ids[item], round(score, 6), question, answer)
@@ -139,8 +137,18 @@ class ItemIndex:
         return [found[item] for item in sorted(found)]
 
     @staticmethod
-    def _overlap(words: list[bytes], size: int, shingles: set) -> float:
-        return len(shingles & _shingles(words, size)) / len(shingles) if shingles else 1.0
+    def _overlap(passage: list[bytes], item: list[bytes]) -> float:
+        """Share of an item's words that stand in shingles it has in common with the passage."""
+        size = min(SHINGLE_WORDS, len(item))
+        if not size:
+            return 1.0
+        common = _shingles(passage, size)
+        covered, upto = 0, 0
+        for i, shingle in enumerate(zip(*(item[i:] for i in range(size)))):
+            if shingle in common:
+                covered += i + size - max(i, upto)
+                upto = i + size
+        return covered / len(item)
 
 
 def _indexes(benchmark: DataFrame, index_chars: int) -> Iterator[ItemIndex]:

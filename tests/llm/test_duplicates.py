@@ -10,6 +10,7 @@ import numpy as np
 import xxhash
 
 from quillstack.llm import decontaminate, line_dedup, simhash
+from quillstack.plans.inputs import read_table
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -182,3 +183,21 @@ def test_one_changed_word_does_not_hide_an_item():
     index = decontaminate.ItemIndex([(1, question, answer), (2, "Another item.", None)])
     assert index.leaks(near) == []
     assert [leak.item_id for leak in index.leaks(f"{text} another item")] == [1, 2]
+
+
+def test_edited_items_are_found(spark, tiny):
+    """Nine of ten items are found with one or two changed words, and none in texts of the same words."""
+    items = [(r.item_id, r.text) for r in read_table(spark, tiny, "benchmark").collect()]
+    texts = [r.text for r in read_table(spark, tiny, "documents").where("text is not null").limit(200).collect()]
+    words = " ".join(texts).split()
+    index, rng = decontaminate.ItemIndex(items), random.Random(8)
+    for changes in (1, 2):
+        found = 0
+        for item_id, text in items * 5:
+            edited = text.split()
+            for at in rng.sample(range(len(edited)), changes):
+                edited[at] = rng.choice(words)
+            around = rng.choices(words, k=60)
+            found += item_id in [leak.item_id for leak in index.leaks(" ".join(around[:30] + edited + around[30:]))]
+        assert found >= 0.9 * 5 * len(items)
+    assert not any(index.leaks(" ".join(rng.choices(words, k=2000))) for _ in range(50))
