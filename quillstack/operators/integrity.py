@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillstack.functions.fingerprint import content_id
 from quillstack.operators.edits import REPLACE, apply_edits
 
 
@@ -132,3 +133,28 @@ def group_rehash(tab_group: DataFrame, links: DataFrame, first_decls: DataFrame,
     done = apply_edits(no_tabs, tab_group, links, first_decls, requests, (REPLACE,))
     report = done.report.select("edit_id", "status", "reason", F.col("old_id").alias("old_hash"), F.col("new_id").alias("new_hash"))
     return report, done.tab_group, done.tab_group_tab
+
+
+def snapshot_changes(entries: DataFrame, first_decls: DataFrame) -> DataFrame:
+    """One row per stored row that a file changes, with its new values as JSON in ``row``.
+
+    A URL's first file inserts its tab, later ones update it. A file inserts
+    the groups first declared in it and their links. Applied in ``seq`` order,
+    the changes give the stored tables.
+    """
+    last = F.max(F.struct("position", "title", "favicon_url"))
+    seen = entries.groupBy("url", "file_id", "seq").agg(last.alias("last"), F.max("ingest_ts").alias("updated_at"))
+    first = entries.groupBy("url").agg(F.min("seq").alias("first_seq"))
+    none = F.lit(None).cast("string")
+    tabs = seen.join(first, "url").select(
+        "file_id", "seq", F.lit("tab").alias("table_name"), content_id(F.col("url")).alias("tab_id"), none.alias("group_id"),
+        F.when(F.col("seq") == F.col("first_seq"), "insert").otherwise("update").alias("change"),
+        F.to_json(F.struct("url", "last.title", "last.favicon_url", "updated_at")).alias("row"))
+    groups = first_decls.select(
+        "file_id", "seq", F.lit("tab_group").alias("table_name"), none.alias("tab_id"), F.col("url_hash").alias("group_id"),
+        F.lit("insert").alias("change"), F.to_json(F.struct("name", "tags", "saved_at", "ingest_ts")).alias("row"))
+    links = first_decls.select("file_id", "seq", "url_hash", F.explode("links").alias("link")).select(
+        "file_id", "seq", F.lit("tab_group_tab").alias("table_name"), content_id(F.col("link.url")).alias("tab_id"),
+        F.col("url_hash").alias("group_id"), F.lit("insert").alias("change"),
+        F.to_json(F.struct("link.position")).alias("row"))
+    return reduce(DataFrame.unionByName, [tabs, groups, links])

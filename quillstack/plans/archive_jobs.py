@@ -23,7 +23,7 @@ from quillstack.operators.word_search import search_words
 from quillstack.plans import mail_jobs
 from quillstack.plans.inputs import read_table, snapshot_records, store_root
 from quillstack.plans.open_groups import open_groups
-from quillstack.plans.stored_tables import ingest_fetches, ingest_snapshots, snapshot_report, snapshot_tables
+from quillstack.plans.stored_tables import ingest_fetches, ingest_snapshots, new_store, snapshot_report, snapshot_tables
 from quillstack.plans.tab_store import TabStore
 from quillstack.sources import store_io
 from quillstack.sources.export import export_envelopes, write_exports
@@ -53,6 +53,15 @@ def ingest_snapshots_job(spark: SparkSession, tables_dir: str, store_dir: str |
     return snapshot_report(spark, root)
 
 
+def snapshot_changes_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write and return the stored rows that each snapshot file inserts or updates, for copies that follow the archive."""
+    s = _tab_store(spark, tables_dir, shared=True)
+    batch = store_io.Batch(spark, store_dir or new_store(spark, tables_dir, "snapshot_changes"))
+    changes = batch.write("changes", I.snapshot_changes(s.entries, s.first_declarations))
+    batch.commit()
+    return changes.select("file_id", "seq", "table_name", "tab_id", "group_id", "change")
+
+
 def daily_ingest_counts(parsed: DataFrame) -> DataFrame:
     """What an ingest run at the end of each day meets: new, already ingested and rejected files.
 
@@ -156,9 +165,7 @@ def table_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_snapshots_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every usable snapshot back out as an envelope file."""
     target = out_dir or os.path.join(store_root(spark, tables_dir, "export_snapshots"), "files")
-    exports = export_envelopes(_tab_store(spark, tables_dir).parsed)
-    write_exports(exports, target)
-    return exports
+    return write_exports(export_envelopes(_tab_store(spark, tables_dir).parsed), target)
 
 
 def open_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,16 +207,17 @@ def sql_query(spark: SparkSession, tables: dict[str, DataFrame], sql: str, args:
     return spark.sql(query, args=args) if args else spark.sql(query)
 
 
-GROUP_URLS_BY_NAME_SQL = """
-SELECT t.url, g.name, tgt.position, calculate_group_hash(array(t.url)) AS single_url_hash
-FROM tab t
-JOIN tab_group_tab tgt ON t.id = tgt.tab_id
-JOIN tab_group g ON g.id = tgt.group_id
-WHERE lower(g.name) = lower(:name)
+# How a group name grew: its saved versions and their links by month, and the fingerprint of the month's tags.
+GROUP_GROWTH_SQL = """
+SELECT date_trunc('MONTH', version.created_at) AS month, count(DISTINCT version.id) AS versions,
+       count(link.id) AS links, calculate_group_hash(array_distinct(flatten(collect_set(version.tags)))) AS tags_hash
+FROM tab_group AS version LEFT JOIN tab_group_tab AS link ON link.group_id = version.id
+WHERE version.name ILIKE :name
+GROUP BY ALL
 """
 
 
-def sql_query_job(spark: SparkSession, tables_dir: str, sql: str = GROUP_URLS_BY_NAME_SQL,
+def sql_query_job(spark: SparkSession, tables_dir: str, sql: str = GROUP_GROWTH_SQL,
                   args: dict | None = None) -> DataFrame:
-    """A parameterised read over the stored tables (default: URLs of a named group)."""
+    """A parameterised read over the stored tables (default: how a named group grew by month)."""
     return sql_query(spark, stored_tables(spark, tables_dir), sql, args or {"name": "reading list"})

@@ -8,13 +8,15 @@ file row with ``to_json``; nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions.text import strip_outer_space
+from quillstack.session import stored_copy
 from quillstack.sources.snapshot_shapes import usable
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -39,24 +41,31 @@ def export_envelopes(parsed: DataFrame) -> DataFrame:
                         F.to_json(envelope, {"ignoreNullFields": "false"}).alias("json"))
 
 
-def write_exports(exports: DataFrame, folder: str) -> None:
-    """Write each snapshot as one text file in ``folder``, named after its group.
+#: File systems limit names to so many bytes.
+NAME_BYTES = 255
 
-    Names repeat, so the file's id follows the name, as in ``tabs_trip (17).json``.
-    On disk ``/`` becomes ``_`` and long names are cut, as file systems ask.
-    Tasks write their own rows; a task that runs again writes the same files.
-    """
-    stem = F.left(F.regexp_replace(F.regexp_replace("file_name", r"\.json$", ""), r"[/\x00]", "_"), F.lit(50))
-    on_disk = F.concat(stem, F.lit(" ("), F.col("file_id").cast("string"), F.lit(").json"))
-    exports.select(on_disk.alias("name"), "json").foreachPartition(_file_writer(folder))
+
+def name_on_disk(file_name: str, file_id: int) -> str:
+    """``tabs_trip.json`` of file 17 as ``tabs_trip (17).json``, without characters that no file name can have."""
+    stem = file_name.removesuffix(".json").replace("/", "_").replace("\0", "_")
+    end = f" ({file_id}).json"
+    return stem.encode()[:NAME_BYTES - len(end)].decode(errors="ignore") + end
 
 
-def _file_writer(folder: str) -> Callable[[Iterator[Row]], None]:
-    def write(rows: Iterator[Row]) -> None:
+def write_exports(exports: DataFrame, folder: str) -> DataFrame:
+    """Write each snapshot as one text file in ``folder``, named after its group, and return the rows of ``exports``.
+
+    Names repeat, so the file's id follows the name. Tasks write their own
+    rows and pass them on, so the snapshots are parsed once; a task that runs
+    again writes the same files.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(folder)
         files.create_dir(base)
-        for row in rows:
-            with files.open_output_stream(f"{base}/{row['name']}") as out:
-                out.write(row["json"].encode())
+        for batch in batches:
+            for row in batch.to_pylist():
+                with files.open_output_stream(f"{base}/{name_on_disk(row['file_name'], row['file_id'])}") as out:
+                    out.write(row["json"].encode())
+            yield batch
 
-    return write
+    return stored_copy(exports.mapInArrow(write, exports.schema), "exports")

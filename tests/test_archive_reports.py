@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute_mail
-from brute_tabs import Model, byte_key
+from brute_tabs import Model, byte_key, sha
 from helpers import assert_same, rows_of
 from quillstack.operators.word_search import search_words
 from quillstack.plans import archive_jobs
@@ -111,3 +111,16 @@ def test_search_words(spark):
     searches = spark.createDataFrame([(1, "fish%RED"), (2, "fish fish"), (3, "%"), (4, None), (5, "red blue")],
                                      "search_id long, term string")
     assert rows_of(search_words(texts, searches)) == Counter({(1, "a", "1", 5): 1, (2, "a", "1", 3): 1})
+
+
+def test_snapshot_changes(spark, odd, model, scratch_dir):
+    expected, seen = Counter(), set()
+    for f in sorted(model.parsed.values(), key=lambda f: f["seq"]):
+        if f["reason"] is None:
+            urls = {t["url"] for t in f["tabs"]}
+            expected.update((f["file_id"], f["seq"], "tab", sha(u), None, "update" if u in seen else "insert") for u in urls)
+            seen |= urls
+    place = {h: (g["file_id"], model.parsed[g["file_id"]]["seq"]) for h, g in model.groups.items()}
+    expected.update((*place[h], "tab_group", None, h, "insert") for h in model.groups)
+    expected.update((*place[k["group_id"]], "tab_group_tab", k["tab_id"], k["group_id"], "insert") for k in model.links.values())
+    assert_same(rows_of(archive_jobs.snapshot_changes_job(spark, odd, scratch_dir)), expected)
