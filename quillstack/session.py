@@ -42,8 +42,7 @@ def build_session(master: str = "local[*]", app_name: str = "quillstack",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs cut lineage with ``DataFrame.checkpoint()``, which writes there. The
-    folder is taken from ``spark.checkpoint.dir``. Only a session on one machine
+    Jobs cut lineage by writing tables there (``stored_copy``). The folder is taken from ``spark.checkpoint.dir``. Only a session on one machine
     may leave that unset; it uses a folder under its warehouse.
     """
     current = spark.sparkContext.getCheckpointDir()
@@ -73,12 +72,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return target
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stored_copy(df: DataFrame, prefix: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
