@@ -42,6 +42,26 @@ def ilike_contains(text: Column, term: Column) -> Column:
     return F.like(lower_case(text), lower_case(contains_pattern(term)))
 
 
+def pieces(text: Column) -> Column:
+    """Every three neighbouring characters of a text in lower case, repeats included."""
+    return F.regexp_extract_all(lower_case(text), F.lit("(?s)(?=(...))"), F.lit(1))
+
+
+#: The characters that English text has most of.
+_COMMON = " etaoinsrhl"
+
+
+def telling_piece(term: Column) -> Column:
+    """A piece (``pieces``) that every text containing the LIKE term has, or ``''`` if the term implies none.
+
+    It is the one with the fewest common characters, which few other texts are likely to have.
+    """
+    literal = F.regexp_extract_all(like_term(term), F.lit(r"(?s)(?:\\.|[^\\%_])+"), F.lit(0))
+    written = F.transform(literal, lambda run: pieces(F.regexp_replace(run, r"(?s)\\(.)", "$1")))
+    ranked = F.transform(F.flatten(written), lambda p: F.struct(F.length(F.translate(p, _COMMON, "")), p.alias("piece")))
+    return F.coalesce(F.array_max(ranked)["piece"], F.lit(""))
+
+
 def split_name_words(name: Column) -> Column:
     """Split a name at every run of white space; outer white space gives ``''``."""
     return F.split(name, NAME_SPACE_RUN, -1)

@@ -46,3 +46,18 @@ def without_query_param(url: Column, name: str) -> Column:
 def web_domain(url: Column) -> Column:
     """Lower-case host of a web address with its port, if any; null for other URLs."""
     return lower_case(F.nullif(F.regexp_extract(url, "^(?i:https?)://([^/?#]+)", 1), F.lit("")))
+
+
+def without_port(domain: Column) -> Column:
+    return F.regexp_replace(domain, ":[0-9]*$", "")
+
+
+def within_domain(domain: Column, parent: str) -> Column:
+    """Whether ``domain`` is ``parent`` or one of its subdomains."""
+    return (domain == parent) | domain.endswith("." + parent)
+
+
+def parent_domains(domain: Column) -> Column:
+    """``domain`` and every domain above it: ``a.b.c``, ``b.c``, ``c``."""
+    labels = F.split(domain, r"\.", -1)
+    return F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))

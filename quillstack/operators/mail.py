@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from quillstack.functions import mail as M
 from quillstack.functions.columns import computed_once
 from quillstack.functions.fingerprint import content_id
+from quillstack.functions.text import pieces, telling_piece
 from quillstack.functions.time import utc_instant, utc_wall_clock
+from quillstack.functions.urls import parent_domains, web_domain
 from quillstack.operators.ranking import arrival_rank
 
 EMAIL_FIELDS = ["sender", "recipient", "subject", "body", "date", "labels"]
@@ -205,19 +207,44 @@ def search(email: DataFrame, term: str, year: int, full_year: bool = False,
 def search_params(email: DataFrame, params: DataFrame) -> DataFrame:
     """Run the per-domain newest-match search for every (term, year) parameter row.
 
-    A message can only match searches of its own UTC year, so the join is on
-    the year and each message is compared with that year's terms alone. The
-    parameter table is broadcast after a check of its size; a larger one is
-    joined by a shuffle on the year.
+    A message is compared with a term only if it is of the search's year and
+    has three neighbouring characters that the term calls for
+    (``telling_piece``), so its cost doesn't grow with the number of searches.
+    Terms too short for that are compared with all messages of their year. The
+    parameter table is broadcast after a check of its size.
     """
     valid = params.where(F.col("term").isNotNull() & F.col("target_year").isNotNull()) \
-                  .select("search_id", "term", "target_year")
+                  .select("search_id", "term", "target_year", telling_piece(F.col("term")).alias("piece"))
     searches = F.broadcast(valid) if valid.count() <= MAX_BROADCAST_PARAMS else valid
-    dated = email.withColumn("_year", F.year(utc_wall_clock(F.col("date"))))
-    hits = dated.join(searches, (F.col("_year") == F.col("target_year"))
-                      & in_year(F.col("date"), F.col("target_year"))
-                      & M.text_matches(F.col("subject"), F.col("body"), F.col("term")))
+    year = F.year(utc_wall_clock(F.col("date")))
+    dated = email.where(in_year(F.col("date"), year))
+    held = F.array_append(F.array_distinct(pieces(F.concat_ws("", "subject", "body"))), F.lit(""))
+    # Only ids travel with the pieces. The messages join back on the key that they are already partitioned by.
+    likely = (dated.select("message_id", year.alias("target_year"), F.explode(held).alias("piece"))
+              .join(searches, ["target_year", "piece"]).drop("piece"))
+    hits = dated.join(likely, "message_id").where(M.text_matches(F.col("subject"), F.col("body"), F.col("term")))
     hits = hits.select("search_id", "target_year", "message_id", "date",
                        M.sender_domain(F.col("sender")).alias("sender_domain"))
     return (newest_per_domain(hits, ["search_id", "target_year", "sender_domain"])
             .select("search_id", "target_year", "sender_domain", "message_id", "date"))
+
+
+def sender_usage(email: DataFrame, tab: DataFrame) -> DataFrame:
+    """Each sender domain's messages, unread messages, latest date and saved tabs.
+
+    Tabs count for the domains they belong to, above and below: pages of
+    ``shop.example`` for ``mail.shop.example`` and the other way round. Both
+    sides are counted per domain before they meet.
+    """
+    unread = F.coalesce(F.array_contains("labels", "UNREAD"), F.lit(False))
+    senders = (email.groupBy(M.clean_sender_domain(F.col("sender")).alias("sender_domain"))
+               .agg(F.count(F.lit(1)).alias("messages"), F.count_if(unread).alias("unread"), F.max("date").alias("last_date"))
+               .where("sender_domain <> ''"))
+    pages = (tab.groupBy(F.regexp_replace(web_domain(F.col("url")), r"^www\.", "").alias("domain"))
+             .agg(F.count(F.lit(1)).alias("n")).where("domain is not null"))
+    below = pages.select(F.explode(parent_domains(F.col("domain"))).alias("sender_domain"), "n")
+    parents = senders.select("sender_domain", F.explode(parent_domains(F.col("sender_domain"))).alias("domain"))
+    above = parents.where("domain <> sender_domain").join(pages, "domain").select("sender_domain", "n")
+    saved = below.unionByName(above).groupBy("sender_domain").agg(F.sum("n").alias("saved_tabs"))
+    return senders.join(saved, "sender_domain", "left").withColumn(
+        "saved_tabs", F.coalesce("saved_tabs", F.lit(0).cast("bigint")))

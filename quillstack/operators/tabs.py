@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import content_id
-from quillstack.functions.urls import with_query_param, without_query_param
+from quillstack.functions.urls import web_domain, with_query_param, within_domain, without_port, without_query_param
+from quillstack.sources.snapshot_shapes import usable
 
 
 def tab_sightings(entries: DataFrame) -> DataFrame:
@@ -138,3 +142,37 @@ def merged_video_tabs(files: DataFrame, links: DataFrame) -> DataFrame:
     return seen.join(groups, "url", "left").select(
         "url", "last.title", "created_at", "updated_at", "saved_urls", F.col("last.saved").alias("last_url"),
         F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"))
+
+
+def without_blocked_tabs(parsed: DataFrame, urls: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """Parsed files whose blocked tabs are null, so that all others keep their positions.
+
+    A tab is blocked if its URL is in ``urls`` (column ``url``) or belongs to
+    one of ``domains``. ``blocked_groups`` has the group name of each blocked
+    tab of the file.
+    """
+    listed = (usable(parsed).select("file_id", F.posexplode("tabs").alias("position", "tab"))
+              .select("file_id", "position", F.col("tab.url").alias("url")).join(urls.select("url").distinct(), "url", "left_semi")
+              .groupBy("file_id").agg(F.collect_list("position").alias("_listed")))
+
+    def blocked(tab: Column, i: Column) -> Column:
+        domain = without_port(web_domain(tab["url"]))
+        hits = [within_domain(domain, d) for d in domains] + [F.array_contains("_listed", i)]
+        return reduce(Column.__or__, [F.coalesce(hit, F.lit(False)) for hit in hits])
+
+    groups = F.transform(F.filter("tabs", blocked), lambda t: t["group_name"])
+    kept = F.transform("tabs", lambda t, i: F.when(~blocked(t, i), t))
+    return (parsed.join(listed, "file_id", "left").withColumn("blocked_groups", groups).withColumn("tabs", kept)
+            .drop("_listed"))
+
+
+def unblocked_groups(files: DataFrame, first_decls: DataFrame) -> DataFrame:
+    """Each stored group with its first file, its number of tabs, and how many were blocked there.
+
+    ``files`` come from ``without_blocked_tabs``, ``first_decls`` from the groups they declare.
+    """
+    blocked = (files.select("file_id", F.explode("blocked_groups").alias("name")).groupBy("file_id", "name")
+               .agg(F.count(F.lit(1)).alias("blocked")))
+    groups = first_decls.select(F.col("url_hash").alias("id"), "name", "file_id", F.size("links").cast("bigint").alias("tabs"))
+    return groups.join(blocked, ["file_id", "name"], "left").select(
+        "id", "name", "file_id", "tabs", F.coalesce("blocked", F.lit(0).cast("bigint")).alias("blocked"))

@@ -183,6 +183,11 @@ def search_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_words(tabs.unionByName(mail), read_table(spark, tables_dir, "mail_searches"))
 
 
+def sender_usage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each sender domain's mail is unread, and how many of its pages are saved."""
+    return ML.sender_usage(mail_jobs.email_table(spark, tables_dir), _tab_store(spark, tables_dir).tab)
+
+
 # --- SQL ------------------------------------------------------------------------
 
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:

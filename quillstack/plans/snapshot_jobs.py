@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import register_group_hash
+from quillstack.operators import group_similarity
 from quillstack.operators import groups as G
 from quillstack.operators import tabs as TB
 from quillstack.operators import tags as TG
 from quillstack.plans.inputs import read_table, snapshot_records
 from quillstack.plans.stored_tables import add_groups, merge_snapshots, new_store, snapshot_tables, upsert_tabs
 from quillstack.plans.tab_store import TabStore
+from quillstack.session import stored_copy
 from quillstack.sources import snapshot_shapes as SH
 from quillstack.sources.snapshot_files import scan_snapshot_files
 from quillstack.sources.store_io import read_store_table, write_store
@@ -272,6 +274,13 @@ def group_tab_weights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.tab_weights(G.group_versions(s.tab_group), s.group_links)
 
 
+def similar_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of stored groups that share at least half of their tabs."""
+    groups = store(spark, tables_dir).first_declarations.select(
+        F.col("url_hash").alias("id"), "name", F.transform("links", lambda l: l["url"]).alias("urls"))
+    return group_similarity.similar_groups(stored_copy(groups, "group-urls"))
+
+
 def groups_by_name_job(spark: SparkSession, tables_dir: str, name: str = READING_LIST) -> DataFrame:
     """Stored groups whose name matches ``name`` ignoring case."""
     return G.groups_by_name(store(spark, tables_dir).tab_group, name).select("id", "name", "saved_at")
@@ -342,6 +351,25 @@ def merge_video_tabs_job(spark: SparkSession, tables_dir: str, store_dir: str |
     return TB.merged_video_tabs(files.parsed, files.links)
 
 
+#: Domains that ``block_tabs_job`` blocks unless told otherwise.
+BLOCKED_DOMAINS = ("quilpad.example",)
+
+
+def block_tabs_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                   domains: tuple[str, ...] = BLOCKED_DOMAINS) -> DataFrame:
+    """Store the archive without blocked tabs, and list its groups.
+
+    Blocked are the tabs of ``domains`` and every URL that a request in ``archive_edits`` deletes.
+    """
+    root = store_dir or new_store(spark, tables_dir, "block_tabs")
+    deleted = read_table(spark, tables_dir, "archive_edits").where("action = 'delete_tab' and url is not null")
+    # Two readers need the parsed files: the search for blocked URLs, and the files themselves.
+    parsed = store(spark, tables_dir, shared=True).parsed
+    files = TabStore(TB.without_blocked_tabs(parsed, deleted, domains)).materialized()
+    write_store(snapshot_tables(files), root)
+    return TB.unblocked_groups(files.parsed, files.first_declarations)
+
+
 # --- tags ---------------------------------------------------------------------
 
 def group_combined_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:

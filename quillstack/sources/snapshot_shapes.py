@@ -204,11 +204,13 @@ def entries(parsed: DataFrame) -> DataFrame:
     """One row per tab of every usable file, with its 0-based position in the file.
 
     Columns: file_id, seq, ingest_ts, position, title, url, favicon_url,
-    group_name (plus ``modified_at`` and ``path`` for arrival ordering).
+    group_name (plus ``modified_at`` and ``path`` for arrival ordering). Tabs
+    that a step before has set to null are left out.
     """
     return (usable(parsed)
             .select("file_id", "seq", "path", "modified_at", "ingest_ts",
                     F.posexplode("tabs").alias("position", "tab"))
+            .where("tab is not null")
             .select("file_id", "seq", "path", "modified_at", "ingest_ts",
                     F.col("position").cast("int").alias("position"),
                     "tab.title", "tab.url", "tab.favicon_url", "tab.group_name"))
