@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -42,17 +43,42 @@ def test_language_of_odd_texts(spark):
     assert {r.lang for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
-def test_languages_are_learned_from_all_documents(spark):
-    docs = spark.createDataFrame([(i, word, "en") for i, word in enumerate(PLAIN)], "doc_id long, text string, lang string")
-    assert len(language.fit(docs, 5).grams) == len(language.fit(docs).grams)
+def _grams(text):
+    """Every four characters that end in a letter of a word or the space after it."""
+    for word in re.findall(r"[^\W\d_]+", (text or "").lower()):
+        padded = "   " + word + " "
+        yield from (padded[i:i + 4] for i in range(len(word) + 1))
 
 
-def test_kneser_ney_sums_to_one():
-    counts = {"  a": 3, " ab": 2, " ac": 1, "ab ": 2, "ac ": 1}
-    probability, left = language.kneser_ney(counts)
-    seen = sum(p for gram, p in probability.items() if gram.startswith(" a") and len(gram) == 3)
-    unseen = left[" a"] * (1 - sum(probability["a" + c] for c in "bc"))
-    assert seen + unseen == pytest.approx(1, abs=0.01)
+def _probability(levels, gram):
+    """Interpolated Kneser-Ney by its definition; ``levels`` counts the sequences of each length."""
+    if not gram:
+        return 1 / 2000
+    level = levels[len(gram)]
+    following = [n for other, n in level.items() if other[:-1] == gram[:-1]]
+    below = _probability(levels, gram[1:])
+    if not following:
+        return below
+    return (max(level[gram] - 0.75, 0) + 0.75 * len(following) * below) / sum(following)
+
+
+def test_language_scores_are_kneser_neys(spark):
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(PLAIN[i % 2::2], k=9)) + (" \u6f22\u5b57 \U00020000" if i % 2 else " na\u00efve"),
+             "xy"[i % 2]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, 5)  # the limit of doubt comes from fewer documents, the counts from all
+    levels = {}
+    for lang in "xy":
+        counts = {4: Counter(gram for _, text, own in rows if own == lang for gram in _grams(text))}
+        for length in (3, 2, 1):
+            counts[length] = Counter(gram[1:] for gram in counts[length + 1])
+        levels[lang] = counts
+    assert model.languages == ["x", "y"]
+    for text in ("terdin", "lanvel mopur", "naive na\u00efve", "\u6f22\u5b57\u5b57", "zzz q", "\U00020000"):
+        expected = [-sum(math.log(_probability(levels[lang], gram)) for gram in _grams(text)) / len(list(_grams(text)))
+                    for lang in "xy"]
+        assert list(model.entropies([text])[0]) == pytest.approx(expected, rel=1e-5)
 
 
 def _labelled(spark, n=600):
