@@ -99,9 +99,8 @@ def token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def languages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language, learned from three of four folds of the documents."""
-    docs = read_table(spark, tables_dir, "documents")
-    model = language.fit(docs.where(_fold(4) != 2))
-    found = language.identify_language(docs, model)
+    docs = read_table(spark, tables_dir, "documents").withColumn("trained", (_fold(4) != 2) & F.col("lang").isNotNull())
+    found = language.with_doubt(language.identify_language(docs, language.fit(docs.where("trained"))))
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), F.col("lang").alias("lang_pred"), "score",
                         "in_doubt")
 

@@ -28,11 +28,11 @@ from quillstack.session import stored_copy
 #: Letters of a sequence: the longest context and the letter it predicts.
 ORDER = 4
 DISCOUNT = 0.75
-#: Documents of each language that set the limit of doubt, at most about (chosen by a hash of their id).
-LIMIT_DOCUMENTS = 1500
 UNKNOWN = "und"
 #: Share of training documents whose text the model may reject as none of its languages.
 REJECTED_SHARE = 0.002
+#: The limit of doubt is off by at most one in as many training documents.
+LIMIT_ACCURACY = 100_000
 #: Turns differences of cross-entropy (in nats per letter) into log odds.
 SHARPNESS = 20.0
 
@@ -139,7 +139,6 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], files: list[str]):
         self.languages, self.files = languages, tuple(files)
-        self.limit = float("inf")
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, len(languages)), np.float32)
 
@@ -189,17 +188,12 @@ class LanguageModel:
         return self.__dict__ | {"known": {}, "scores": self.scores[:0]}
 
 
-def fit(labelled: DataFrame, limit_documents: int = LIMIT_DOCUMENTS) -> LanguageModel | None:
-    """Learn every language in ``lang`` from ``text``; ``labelled`` also has ``doc_id``.
+def fit(labelled: DataFrame) -> LanguageModel | None:
+    """Learn every language in ``lang`` from ``text``.
 
     Letters are counted in all rows with a language and text. None if there is none.
     """
-    known = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    # One row per language, as many as the model holds side by side.
-    shares = known.groupBy("lang").agg((F.lit(limit_documents) / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = stored_copy(known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text"),
-                    "language-sample")
+    known = labelled.where("lang is not null and text is not null").select("lang", "text")
 
     def sequences(columns):
         found: dict[str, Counter] = defaultdict(Counter)
@@ -217,44 +211,48 @@ def fit(labelled: DataFrame, limit_documents: int = LIMIT_DOCUMENTS) -> Language
         grams, contexts, shares = columns
         return zip(_gram_hashes(grams).view(np.int64).tolist(), contexts, np.log(np.array(shares)).tolist())
 
-    found = map_slices(known.select("lang", "text"), "lang string, gram string, n long", sequences)
+    found = map_slices(known, "lang string, gram string, n long", sequences)
     counts = stored_copy(found.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-counts")
     languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
     if not languages:
         return None
     tables = map_slices(smoothed(counts, languages), "hash long, context boolean, logs array<float>", stored)
-    model = LanguageModel(languages, sorted(stored_copy(tables, "language-model").inputFiles()))
-
-    def lowest(columns):
-        best = np.min(model.entropies(columns[1]), axis=1)
-        return [(float(x),) for x in best if x == x]
-
-    limit = map_slices(sample, "entropy double", lowest).agg(
-        F.percentile_approx("entropy", 1 - REJECTED_SHARE)).first()[0]
-    model.limit = float("inf") if limit is None else limit
-    return model
+    return LanguageModel(languages, sorted(stored_copy(tables, "language-model").inputFiles()))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id``, ``lang``, ``score`` (0 to 1) and ``in_doubt`` of every row.
+    """``doc_id``, ``lang``, ``score`` (0 to 1) and ``entropy`` of every row, and ``trained`` if ``docs`` has it.
 
-    A null text or one without letters is ``UNKNOWN`` with score 0. A text is
-    in doubt if even its best language fits it worse than nearly all training
-    documents; its closest language is still named.
+    A null text or one without letters is ``UNKNOWN`` with score 0. ``entropy``
+    is the text's cross-entropy per letter in its language, null without letters.
     """
     def rows(columns):
-        ids, texts = columns
+        ids, texts, trained = columns
         if model is None:
-            return [(doc_id, UNKNOWN, 0.0, True) for doc_id in ids]
+            return [(doc_id, UNKNOWN, 0.0, None, own) for doc_id, own in zip(ids, trained)]
         out = []
-        for doc_id, entropy in zip(ids, model.entropies(texts)):
+        for doc_id, own, entropy in zip(ids, trained, model.entropies(texts)):
             if np.isnan(entropy[0]):
-                out.append((doc_id, UNKNOWN, 0.0, True))
+                out.append((doc_id, UNKNOWN, 0.0, None, own))
                 continue
             best = int(np.argmin(entropy))
             score = 1 / np.exp(SHARPNESS * (entropy[best] - entropy)).sum()
-            out.append((doc_id, model.languages[best], float(score), bool(entropy[best] > model.limit)))
+            out.append((doc_id, model.languages[best], float(score), float(entropy[best]), own))
         return out
 
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"),
-                      "doc_id long, lang string, score double, in_doubt boolean", rows)
+    trained = F.col("trained") if "trained" in docs.columns else F.lit(None).cast("boolean").alias("trained")
+    found = map_slices(docs.select(F.col("doc_id").cast("long"), "text", trained),
+                       "doc_id long, lang string, score double, entropy double, trained boolean", rows)
+    return found if "trained" in docs.columns else found.drop("trained")
+
+
+def with_doubt(found: DataFrame) -> DataFrame:
+    """Add ``in_doubt`` to identified texts, of which those marked ``trained`` taught the model.
+
+    A text is in doubt if even its best language fits it worse than nearly all
+    of the training texts, or if it has no letters. Its closest language stays named.
+    """
+    found = stored_copy(found, "languages")
+    limit = found.where("trained").agg(F.percentile_approx("entropy", 1 - REJECTED_SHARE, LIMIT_ACCURACY)).first()[0]
+    worse = F.lit(False) if limit is None else F.col("entropy") > limit
+    return found.withColumn("in_doubt", F.col("entropy").isNull() | worse)

@@ -67,7 +67,7 @@ def test_language_scores_are_kneser_neys(spark):
     rows = [(i, " ".join(rng.choices(PLAIN[i % 2::2], k=9)) + (" \u6f22\u5b57 \U00020000" if i % 2 else " na\u00efve"),
              "xy"[i % 2]) for i in range(12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    model = language.fit(docs, 5)  # the limit of doubt comes from fewer documents, the counts from all
+    model = language.fit(docs)
     levels = {}
     for lang in "xy":
         counts = {4: Counter(gram for _, text, own in rows if own == lang for gram in _grams(text))}
@@ -81,6 +81,14 @@ def test_language_scores_are_kneser_neys(spark):
         assert list(model.entropies([text])[0]) == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_limit_of_doubt_comes_from_all_training_texts(spark):
+    """Of 4000 texts the worst 8 are in doubt, and what is worse than those; texts that taught nothing set no limit."""
+    rows = [(i, "en", i / 1000, True) for i in range(4000)] + [(-i, "en", 90.0 + i, False) for i in range(1, 100)]
+    found = spark.createDataFrame([*rows, (9999, "und", None, True)], "doc_id long, lang string, entropy double, trained boolean")
+    doubted = {r.doc_id for r in language.with_doubt(found).where("in_doubt").collect()}
+    assert doubted == {*range(3992, 4000), *range(-99, 0), 9999}
+
+
 def _labelled(spark, n=600):
     rng = random.Random(4)
     rows, labels = [], []
