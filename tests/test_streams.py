@@ -16,7 +16,7 @@ from helpers import assert_same, dicts_as_rows, rows_of
 from quillstack.plans import archive_jobs, mail_jobs
 from quillstack.plans import snapshot_jobs as J
 from quillstack.plans.inputs import mail_messages, snapshot_records
-from quillstack.plans.stored_tables import email_rejects, snapshot_report
+from quillstack.plans.stored_tables import email_counts, email_rejects, snapshot_report
 from quillstack.sources import store_io
 from quillstack.streaming import mail, snapshots
 
@@ -121,6 +121,43 @@ def test_broken_lines_are_quarantined(spark, odd, scratch_dir):
     assert {r.fetch_seq for r in read.select("fetch_seq").collect()} == {json.loads(line)["fetch_seq"] for line in whole}
 
 
+def test_many_pages_are_written_at_once_and_committed_in_order(spark, odd, emails, scratch_dir, monkeypatch):
+    """A run over 40 pages stopped after the 25th commit keeps 25 pages and goes on after them, in few writes."""
+    lines = mail_messages(spark, odd).orderBy("fetched_at", "fetch_seq").toJSON().collect()
+    fetches = sorted(map(brute_mail.normalise, table(odd, "mail_messages")), key=lambda r: (r["fetched_at"], r["fetch_seq"]))
+    size, pages, root = -(-len(lines) // 40), [], os.path.join(scratch_dir, "store")
+    for at in range(0, len(lines), size):
+        pages.append(os.path.join(scratch_dir, f"a page {at:05d}"))
+        with open(pages[-1], "w") as file:
+            file.write("\n".join([lines[at][:40], *lines[at:at + size]]))
+    writes, write, commit = [], store_io.Batch.write, store_io.Batch.commit_page
+
+    def stop(self, page):
+        if page == 26:
+            raise RuntimeError("stopped for the test")
+        commit(self, page)
+
+    monkeypatch.setattr(store_io.Batch, "write", lambda self, *a: writes.append(a[0]) or write(self, *a))
+    monkeypatch.setattr(store_io.Batch, "commit_page", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        mail.ingest_pages(spark, pages, root)
+    monkeypatch.setattr(store_io.Batch, "commit_page", commit)
+
+    def ids(upto):
+        return {r["message_id"] for r in fetches[:upto * size] if r["date_ok"] and r["body_ok"]}
+
+    assert {r.message_id for r in mail.email_table(spark, root).select("message_id").collect()} == ids(25)
+    for _ in range(2):  # the second run finds nothing to do
+        mail.ingest_pages(spark, pages, root)
+    assert len(writes) == 6
+    got = mail.email_table(spark, root)
+    assert_same(rows_of(got), dicts_as_rows(emails.values(), got.columns))
+    counts = sorted(email_counts(spark, root).collect())
+    assert [r.page for r in counts] == [os.path.basename(page) for page in pages] and all(r.broken == 1 for r in counts)
+    stored = [len(ids(i)) for i in range(len(pages) + 1)]
+    assert [r.inserted for r in counts] == [b - a for a, b in zip(stored, stored[1:])]
+
+
 def test_read_messages(spark, odd):
     rows = sorted(table(odd, "mail_messages"), key=lambda r: (r["fetched_at"], r["fetch_seq"]))
     expected = Counter((r["fetch_seq"], i, r["id"], r["threadId"], brute_mail.normalise(r)["internal_ts"])
