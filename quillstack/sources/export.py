@@ -52,6 +52,12 @@ def name_on_disk(file_name: str, file_id: int) -> str:
     return stem.encode()[:NAME_BYTES - len(end)].decode(errors="ignore") + end
 
 
+def single_rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch, each made when it is its turn: a batch can hold thousands of whole files."""
+    for i in range(batch.num_rows):
+        yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+
 def write_exports(exports: DataFrame, folder: str) -> DataFrame:
     """Write each snapshot as one text file in ``folder``, named after its group, and return the rows of ``exports``.
 
@@ -63,7 +69,7 @@ def write_exports(exports: DataFrame, folder: str) -> DataFrame:
         files, base = FileSystem.from_uri(folder)
         files.create_dir(base)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in single_rows(batch):
                 with files.open_output_stream(f"{base}/{name_on_disk(row['file_name'], row['file_id'])}") as out:
                     out.write(row["json"].encode())
             yield batch

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from quillstack.plans import snapshot_jobs as J
 from quillstack.plans.inputs import snapshot_records
 from quillstack.plans.stored_tables import add_groups, email_counts, ingest_snapshots, upsert_emails, upsert_tabs
 from quillstack.plans.tab_store import TabStore
-from quillstack.sources import store_io
+from quillstack.sources import export, store_io
 from quillstack.streaming.archive import archived_files, ingest_and_archive
 
 TAB = ["id", "title", "url", "favicon_url", "created_at", "updated_at"]
@@ -161,6 +163,17 @@ def test_ingest_report(spark, odd, model, scratch_dir):
     assert_same(rows_of(tables["tab"], TAB), dicts_as_rows(model.tab.values(), TAB))
 
 
+def test_exports_hold_one_file_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"file_id": list(range(200)), "json": [str(i) * 50_000 for i in range(200)]})
+    tracemalloc.start()
+    try:
+        assert [(r["file_id"], len(r["json"])) for r in export.single_rows(batch)] == [
+            (i, 50_000 * len(str(i))) for i in range(200)]
+        assert tracemalloc.get_traced_memory()[1] < 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_exports_read_back(spark, odd, model, scratch_dir):
     out = os.path.join(scratch_dir, "files")
     rows = {r["file_id"]: r for r in archive_jobs.export_snapshots_job(spark, odd, out_dir=out).collect()}
