@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,6 +38,16 @@ def map_slices(frame: DataFrame, schema: str, rows: Callable[[list[list]], Itera
     return frame.mapInArrow(run, struct)
 
 
+def text_slices(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``most_bytes`` of the column ``text`` each, one row at least."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype("int64")
+        slices = (sizes.cumsum() - sizes) // most_bytes
+        starts = np.flatnonzero(np.diff(slices, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
 def hashed_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of ``frame`` (all, if it has no more), chosen by a hash of ``key``."""
     share = rows / max(frame.count(), 1)

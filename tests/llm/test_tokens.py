@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quillstack.llm import jobs, packing, token_counts
@@ -104,6 +105,21 @@ def test_a_mark_after_any_letter_has_the_tokenizers_ids():
     assert wrong == []
 
 
+def test_a_word_is_encoded_once_for_all_its_forms(texts):
+    """Case and marks don't make another word, and texts encoded together have the tokenizer's ids."""
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    exact, ours, merged = Tokenizer.from_file(path), packing.WordTokenizer(path), []
+    merge, ours.merge = ours.merge, lambda part: merged.append(part) or merge(part)
+    forms = ["Überzeugend", "überzeugend%%%", "(ÜBERZEUGEND).", "überzeugend,\rüberzeugend%%%", "5überzeugend5"]
+    found = ours.encode_all(pa.array([*forms, *texts]))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        exact.encode(text or "", add_special_tokens=False).ids for text in [*forms, *texts]]
+    assert sum("berzeugend" in part for part in merged) == 1
+    assert ours.encode_all(pa.array([None, ""], pa.string())) == [b"", b""]
+
+
 def test_long_documents_fill_no_group(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_TEXT_BYTES", 10_000)
     docs = spark.createDataFrame([(1, "word " * 40_000), (2, "short")], "doc_id long, text string")
