@@ -10,6 +10,7 @@ import pytest
 
 import brute_mail as B
 from helpers import assert_same, dicts_as_rows, rows_of
+from quillstack.operators import mail as ML
 from quillstack.plans import mail_jobs as J
 
 
@@ -105,3 +106,21 @@ def test_search_params(spark, case):
                                  message_id=e["message_id"], date=e["date"]))
     cols = ["search_id", "target_year", "sender_domain", "message_id", "date"]
     assert_same(rows_of(J.email_search_params_job(spark, folder), cols), dicts_as_rows(expected, cols))
+
+
+@pytest.mark.parametrize("compared", [0, 1000])
+def test_few_and_many_searches_find_the_same(spark, monkeypatch, compared):
+    """A few searches are plain string searches; no message is cut into pieces for them."""
+    monkeypatch.setattr(ML, "MAX_COMPARED_PARAMS", compared)
+    day = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    texts = ["BLACK friday", "black\\friday", "50% off", "500 offers", "Gr\u00d6\u00dfe", None]
+    email = spark.createDataFrame([(f"m{i}", day, f"a@d{i}.example", text, "!") for i, text in enumerate(texts)],
+                                  "message_id string, date timestamp, sender string, subject string, body string")
+    terms = {1: "black friday", 2: "black_friday", 3: "50\\% OFF", 4: "50%off", 5: "gr\u00f6\u00dfe!", 6: "", 7: "k\\\\f", 8: None, 9: "%"}
+    params = spark.createDataFrame([(i, term, 2024) for i, term in terms.items()], "search_id long, term string, target_year int")
+    found = ML.search_params(email, params)
+    assert ("explode" in found._jdf.queryExecution().analyzed().toString()) == (compared == 0)
+    hits = {(r.search_id, int(r.message_id[1:])) for r in found.collect()}
+    every = set(range(len(texts)))
+    expected = {1: {0}, 2: {0, 1}, 3: {2}, 4: {2, 3}, 5: {4}, 6: every, 7: {1}, 9: every}
+    assert hits == {(search, i) for search, messages in expected.items() for i in messages}
