@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillstack.functions.fingerprint import content_id
@@ -40,62 +40,83 @@ def _rule_name(kind: str, columns: list[str]) -> str:
     return f"{kind}({','.join(columns)})"
 
 
-def _facts(name: str, df: DataFrame) -> DataFrame:
-    """One fact row per (row, rule) of a table, from a single pass over it.
+def _value_set(table: str, columns: list[str]) -> str:
+    """Name of the values that a rule compares; those of a foreign key belong to the ids of its parent."""
+    parent = PARENTS.get(",".join(columns))
+    return f"{parent}.id" if parent else f"{table}.{','.join(columns)}"
 
-    A fact has the rule it belongs to, a key (the UNIQUE or foreign-key
-    value, NULL for NOT NULL rules), whether it is a violation by itself (a
-    NULL in a NOT NULL column), and whether the row is a referencing child or
-    a referenced parent of a foreign key.
+
+def _rule_columns(table: str) -> list[list[str]]:
+    """The columns, or sets of columns, of a table that rules read, each once."""
+    return [list(c) for c in dict.fromkeys(tuple(cols) for t, _, cols in RULES if t == table)]
+
+
+def _rule_rows(table: str, df: DataFrame) -> DataFrame:
+    """What rules read of a table, in columns that all tables share; of texts that only must not be NULL, just whether they are."""
+    read = {c for cols in _rule_columns(table) for c in cols}
+    compared = {c for t, kind, cols in RULES if t == table and kind != "not_null" for c in cols}
+
+    def column(c: str) -> Column:
+        if c in compared:
+            return F.col(c)
+        return (F.when(F.col(c).isNotNull(), F.lit("")) if c in read else F.lit(None).cast("string")).alias(c)
+
+    return df.select(F.lit(table).alias("table_name"), *[column(c) for c in dict.fromkeys(c for _, _, cols in RULES for c in cols)])
+
+
+def _row_values(table: str) -> Column:
+    """The values of one row that rules read: the set each belongs to, its key, and whether it refers to a parent."""
+    values = []
+    for cols in _rule_columns(table):
+        present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        key = F.col(cols[0]) if len(cols) == 1 else F.when(present, F.to_json(F.array(*cols)))
+        values.append(F.struct(F.lit(_value_set(table, cols)).alias("value_set"), key.alias("key"),
+                               F.lit(",".join(cols) in PARENTS).alias("child")))
+    return F.array(*values)
+
+
+def rule_values(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every value that a rule reads, from a single pass over each table.
+
+    A row has up to four values, most of them long ids. The narrow rows are
+    dealt evenly over all shuffle partitions first, so that a task which
+    derives many rows from few bytes, such as the links of large groups, need
+    not hold all of their values while it counts them.
     """
-    facts = []
-    for table, kind, cols in RULES:
-        rule = _rule_name(kind, cols)
-        if table == name:
-            if kind == "not_null":
-                facts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                      F.lit(None).cast("string").alias("key"),
-                                      F.col(cols[0]).isNull().alias("null_value"), F.lit("row").alias("role")))
-            else:
-                present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-                key = F.when(present, F.to_json(F.array(*[F.col(c) for c in cols])))
-                role = F.lit("child") if kind == "foreign_key" else F.lit("row")
-                facts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                      key.alias("key"), F.lit(False).alias("null_value"), role.alias("role")))
-        if kind == "foreign_key" and PARENTS[cols[0]] == name:
-            facts.append(F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                  F.to_json(F.array(F.col("id"))).alias("key"),
-                                  F.lit(False).alias("null_value"), F.lit("parent").alias("role")))
-    return df.select(F.explode(F.array(*facts)).alias("f")).select("f.*")
+    rows = reduce(DataFrame.unionByName, [_rule_rows(table, df) for table, df in tables.items()])
+    rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    values = F.coalesce(*[F.when(F.col("table_name") == table, _row_values(table)) for table in tables])
+    return rows.select(F.explode(values).alias("v")).select("v.*")
 
 
 def constraint_violations(tab: DataFrame, tab_group: DataFrame, links: DataFrame,
                           email: DataFrame) -> DataFrame:
     """One row per NOT NULL, UNIQUE and foreign-key rule of the store, zero counts included.
 
-    Every table is read once: its rows become rule facts, and one partial
-    aggregate over (rule, key) counts them. A NOT NULL rule has a single NULL
-    key (reduced map-side), a UNIQUE violation is every row of a key seen more
-    than once, and a foreign-key violation is every child row of a key with
-    no parent row.
+    Every table is read once, and one partial aggregate counts how many rows
+    have each value and how many refer to it (a frequent value is reduced
+    map-side). A NOT NULL violation is every row of the NULL key, a UNIQUE
+    violation every row of a key seen more than once, and a foreign-key
+    violation every child row of a key with no parent row.
     """
-    facts = reduce(DataFrame.unionByName, [_facts("tab", tab), _facts("tab_group", tab_group),
-                                           _facts("tab_group_tab", links), _facts("email", email)])
-    per_key = facts.groupBy("table_name", "rule", "key").agg(
-        F.count_if(F.col("role") == "row").alias("rows"),
-        F.count_if(F.col("role") == "child").alias("children"),
-        F.count_if(F.col("role") == "parent").alias("parents"),
-        F.count_if(F.col("null_value")).alias("nulls"))
-    violations = (F.when(F.col("rule").startswith("not_null"), F.col("nulls"))
-                   .when(F.col("key").isNull(), F.lit(0))
-                   .when(F.col("rule").startswith("unique"), F.when(F.col("rows") > 1, F.col("rows")).otherwise(0))
-                   .otherwise(F.when(F.col("parents") == 0, F.col("children")).otherwise(0)))
-    counted = per_key.groupBy("table_name", "rule").agg(F.sum(violations).cast("bigint").alias("violations"))
-    spark = tab.sparkSession
-    all_rules = spark.createDataFrame([(t, _rule_name(k, c)) for t, k, c in RULES],
-                                      "table_name string, rule string")
-    return (all_rules.join(F.broadcast(counted), ["table_name", "rule"], "left")
-            .select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")))
+    values = rule_values({"tab": tab, "tab_group": tab_group, "tab_group_tab": links, "email": email})
+    per_key = values.groupBy("value_set", "key").agg(
+        F.count_if(~F.col("child")).alias("rows"), F.count_if("child").alias("children"))
+    null = F.col("key").isNull()
+    counts = {"null_rows": F.when(null, F.col("rows")), "null_children": F.when(null, F.col("children")),
+              "unique": F.when(~null & (F.col("rows") > 1), F.col("rows")),
+              "foreign_key": F.when(~null & (F.col("rows") == 0), F.col("children"))}
+    counted = per_key.groupBy("value_set").agg(*[F.sum(n).alias(name) for name, n in counts.items()])
+
+    def count_of(kind: str, cols: list[str]) -> str:
+        return kind if kind != "not_null" else "null_children" if ",".join(cols) in PARENTS else "null_rows"
+
+    all_rules = tab.sparkSession.createDataFrame(
+        [(t, _rule_name(k, c), _value_set(t, c), count_of(k, c)) for t, k, c in RULES],
+        "table_name string, rule string, value_set string, count_of string")
+    violations = F.coalesce(*[F.when(F.col("count_of") == name, F.col(name)) for name in counts], F.lit(0))
+    return (all_rules.join(F.broadcast(counted), "value_set", "left")
+            .select("table_name", "rule", violations.cast("bigint").alias("violations")))
 
 
 def cascade_delete(tab: DataFrame, tab_group: DataFrame, links: DataFrame,

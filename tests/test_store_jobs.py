@@ -13,6 +13,8 @@ import os
 import tempfile
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from quillstack.operators import integrity as I
 from quillstack.plans import archive_jobs
 from quillstack.sources import store_io
@@ -78,6 +80,22 @@ def test_constraint_violations_counts(spark):
     assert_same(rows_of(got, ["table_name", "rule", "violations"]), _brute_violations(tables))
 
 
+def test_rule_values_are_dealt_evenly(spark):
+    """The links of one task's large groups become audited values in many tasks."""
+    one = spark.range(0, 4000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("id"))
+    text = F.lit("a")
+    tables = {
+        "tab": one.select("id", text.alias("title"), F.col("id").alias("url")).limit(1),
+        "tab_group": one.select("id", text.alias("name"), F.col("id").alias("url_hash")).limit(1),
+        "tab_group_tab": one.select("id", F.col("id").alias("tab_id"), text.alias("group_id")),
+        "email": one.select("id", F.col("id").alias("message_id")).limit(1),
+    }
+    tasks = I.rule_values(tables).groupBy(F.spark_partition_id()).count().collect()
+    total = sum(r["count"] for r in tasks)
+    assert total == 4 * 4000 + 3 + 3 + 2
+    assert max(r["count"] for r in tasks) < total / 4
+
+
 def test_constraint_violations_clean_store(spark, tiny):
     got = archive_jobs.constraint_violations_job(spark, tiny).collect()
     assert len(got) == len(I.RULES)
